@@ -66,3 +66,30 @@ def work_dir(spark: SparkSession, job: str) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None) or ensure_checkpoint_dir(spark)
     root = root.removeprefix("file:")
     return os.path.join(root, "claimsift-work", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Functions that Arrow UDFs and ``applyInPandas`` call by reference must be
+    importable where the tasks run; the package is zipped on the driver and
+    handed to ``addPyFile``, which distributes it with the job's files.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="claimsift-pkg-"), "claimsift.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
