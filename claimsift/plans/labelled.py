@@ -186,3 +186,17 @@ WITH {_SPLIT}, {_IDS.replace("WHERE text IS NOT NULL", "WHERE text IS NOT NULL A
 SELECT p.example_id, s.split, u.target_class AS labels, p.input_ids, p.attention_mask
 FROM padded p JOIN split s USING (example_id) JOIN u USING (example_id)
 """
+
+
+def tokenize_bpe(spark: SparkSession, tables: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of each labelled text, plus the 256-long padded input and mask."""
+    from claimsift.operators import bpe
+
+    rows = ops.distinct_examples(_labelled(spark, tables)).filter(F.col("text").isNotNull())
+    ids = rows.select("example_id", bpe.bpe_ids(spark, F.col("text"), tokenizer_path).alias("token_ids"))
+    enc = ops.pad_and_mask(F.col("token_ids"), ops.MAX_LENGTH, bpe.BPE_BOS_ID, bpe.BPE_PAD_ID, bpe.BPE_EOS_ID)
+    return ids.select(
+        "example_id", "token_ids", F.size("token_ids").cast("int").alias("n_tokens"),
+        enc["input_ids"].alias("input_ids"), enc["attention_mask"].alias("attention_mask"),
+        enc["truncated"].alias("truncated"),
+    )

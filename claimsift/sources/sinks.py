@@ -44,8 +44,13 @@ def append_table(df: DataFrame, target: str, partition_by: list[str] | None = No
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay untouched."""
+    """Replace only the partitions present in ``df``; other partitions stay untouched.
+
+    An empty ``df`` names no partition, so nothing is written.
+    """
     spark = df.sparkSession
+    if df.isEmpty():
+        return
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -90,6 +95,8 @@ def merge_latest(
     instead (for example the versions seen per key).
     """
     spark = incoming.sparkSession
+    if incoming.isEmpty():
+        return
     cols = incoming.columns
     inc = incoming.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
     merged = inc
