@@ -151,18 +151,27 @@ class LinearTextModel:
     def local_arrays(self) -> tuple[dict[str, int], np.ndarray]:
         """The vocabulary as a dict and the weights as an (ids x classes) matrix.
 
-        Refuses a model larger than ``MAX_MODEL_CELLS`` weights.
+        Each table is fetched through Arrow with a row limit one above the
+        bound, so an oversized model is refused without being collected.
         """
         k = self.num_classes
-        n_ids = self.vocabulary.agg(F.max("token_id")).first()[0] or 0
-        n_ids = max(n_ids, self.weights.agg(F.max("token_id")).first()[0] or 0,
-                    self.settings.bos_id, self.settings.eos_id, self.settings.unk_id) + 1
-        if n_ids * k > MAX_MODEL_CELLS:
+        vocab_pdf = self.vocabulary.limit(MAX_MODEL_CELLS + 1).toPandas()
+        weights_pdf = self.weights.limit(MAX_MODEL_CELLS + 1).toPandas()
+        s = self.settings
+        n_ids = 1 + max(
+            int(vocab_pdf["token_id"].max()) if len(vocab_pdf) else 0,
+            int(weights_pdf["token_id"].max()) if len(weights_pdf) else 0,
+            s.bos_id, s.eos_id, s.unk_id,
+        )
+        if max(len(vocab_pdf), len(weights_pdf), n_ids * k) > MAX_MODEL_CELLS:
             raise ModelTooLarge(f"{n_ids} ids x {k} classes exceeds {MAX_MODEL_CELLS} weights")
-        vocab = {r["token"]: int(r["token_id"]) for r in self.vocabulary.collect()}
+        vocab = dict(zip(vocab_pdf["token"].tolist(), vocab_pdf["token_id"].astype(int).tolist()))
         w = np.zeros((n_ids, k), dtype=np.float64)
-        for r in self.weights.collect():
-            w[int(r["token_id"]), int(r["class_id"])] += float(r["weight"])
+        np.add.at(
+            w,
+            (weights_pdf["token_id"].to_numpy(dtype=np.int64), weights_pdf["class_id"].to_numpy(dtype=np.int64)),
+            weights_pdf["weight"].to_numpy(dtype=np.float64),
+        )
         return vocab, w
 
     def predict_text(self, spark: SparkSession):

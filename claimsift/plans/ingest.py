@@ -58,7 +58,7 @@ def ingest_claim_feed(spark: SparkSession, tables: str, out: str | None = None)
     return stored
 
 
-def upsert_claims(feed: DataFrame, target: str, buckets: int = 256) -> None:
+def upsert_claims(feed: DataFrame, target: str, buckets: int = 64) -> None:
     """Merge feed rows into the current-claims table keyed by claim_id.
 
     The stored row is the claim's latest version; ``versions`` keeps the set

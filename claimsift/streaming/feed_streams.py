@@ -49,7 +49,7 @@ def start_dedupe(stream: DataFrame, output: str, checkpoint: str, available_now:
     return q.start(output)
 
 
-def start_upsert(stream: DataFrame, target: str, checkpoint: str, buckets: int = 256, available_now: bool = True):
+def start_upsert(stream: DataFrame, target: str, checkpoint: str, buckets: int = 64, available_now: bool = True):
     """Merge every micro-batch into the current-claims table by claim_id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
