@@ -151,7 +151,7 @@ SHARD_RESULT = T.StructType(
 
 
 def _shard_trainer(shipped, settings: TrainSettings, epoch: int):
-    def train(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def train(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(key[0])
         flat = shipped.value
         p = LinearParams.from_flat(np.asarray(flat), settings.vocab_size, settings.num_classes)
