@@ -1,10 +1,14 @@
 """The linear hazard-type model: class scores from vocabulary-id counts.
 
 A model version is a vocabulary (token -> id), a weight table (id, class ->
-weight, id 0 carrying the class bias) and its length settings. A text is split
-into word tokens, mapped to ids (unknown tokens to ``unk_id``), cut to
-``max_length - 2`` ids and framed by the start and end ids; the logit of class
-c is the sum of the sequence's weights for c.
+weight) and its length settings. A text is split into word tokens, mapped to
+ids (unknown tokens to ``unk_id``), cut to ``max_length - 2`` ids and framed by
+the start and end ids. Two feature modes turn that sequence into logits:
+
+* ``sum``: the logit of class c is the sum of the sequence's weights for c
+  (the start id's weights act as the class bias);
+* ``l2_counts``: the sequence's id counts are L2-normalised, multiplied by the
+  weights and a separate bias is added (the mode the trainer fits).
 
 Two execution paths compute the same numbers:
 
@@ -55,6 +59,11 @@ class ModelSettings:
     pad_id: int
     eos_id: int
     unk_id: int
+    features: str = "sum"
+    bias: tuple[float, ...] | None = None
+
+
+FEATURE_MODES = ("sum", "l2_counts")
 
 
 def read_settings(versions: DataFrame, model_uri: str) -> ModelSettings:
@@ -123,6 +132,8 @@ class LinearTextModel:
 
         ``df`` must be unique on ``key``; rows with NULL text are skipped.
         """
+        if self.settings.features == "l2_counts":
+            return self._l2_logits(df, key, text_col)
         s, k = self.settings, self.num_classes
         special = self.special_weights()
         body = F.slice(word_tokens(text_col), 1, s.max_length - 2)
@@ -146,6 +157,38 @@ class LinearTextModel:
         z = F.array(*[F.coalesce(F.col(f"_z{c}"), F.lit(0.0)) + F.lit(frame[c]) for c in range(k)])
         return sums.select(*key, z.alias("logits"), (F.col("_n") + 2).cast("int").alias("n_positions"))
 
+    def _l2_logits(self, df: DataFrame, key: list[str], text_col: str) -> DataFrame:
+        """Logits of the ``l2_counts`` mode: counts per (key, id), then one weighted sum per key.
+
+        Both aggregations group by the key (the first also by the id), so on
+        input hash-partitioned by the key neither adds a shuffle.
+        """
+        s, k = self.settings, self.num_classes
+        body = F.slice(word_tokens(text_col), 1, s.max_length - 2)
+        framed = F.concat(F.array(F.lit(None).cast("string")), body, F.array(F.lit(None).cast("string")))
+        toks = df.filter(F.col(text_col).isNotNull()).select(
+            *key, F.posexplode(framed).alias("pos", "token"), F.size(framed).alias("_len")
+        )
+        vocab = bounded_broadcast(self.vocabulary, BROADCAST_MAX_ROWS)
+        ids = toks.join(vocab, "token", "left").select(
+            *key,
+            F.when(F.col("pos") == 0, F.lit(s.bos_id))
+            .when(F.col("pos") == F.col("_len") - 1, F.lit(s.eos_id))
+            .otherwise(F.coalesce("token_id", F.lit(s.unk_id)))
+            .alias("id"),
+        )
+        counts = ids.groupBy(*key, "id").agg(F.count(F.lit(1)).cast("double").alias("c"))
+        weights = bounded_broadcast(self.weight_vectors().withColumnRenamed("token_id", "id"), BROADCAST_MAX_ROWS)
+        joined = counts.join(weights, "id", "left")
+        sums = joined.groupBy(*key).agg(
+            *[F.sum(F.col("c") * F.coalesce(F.col("w")[c], F.lit(0.0))).alias(f"_z{c}") for c in range(k)],
+            F.sum(F.col("c") * F.col("c")).alias("_sq"),
+            F.sum("c").alias("_n"),
+        )
+        bias = list(s.bias or [0.0] * k)
+        z = F.array(*[F.col(f"_z{c}") / F.sqrt(F.col("_sq")) + F.lit(float(bias[c])) for c in range(k)])
+        return sums.select(*key, z.alias("logits"), F.col("_n").cast("int").alias("n_positions"))
+
     # ---- Arrow path ----------------------------------------------------
 
     def local_arrays(self) -> tuple[dict[str, int], np.ndarray]:
@@ -182,7 +225,10 @@ class LinearTextModel:
         """
         s = self.settings
         vocab, w = self.local_arrays()
-        shipped = spark.sparkContext.broadcast((vocab, w, s.bos_id, s.eos_id, s.unk_id, s.max_length))
+        bias = np.asarray(s.bias if s.bias is not None else [0.0] * self.num_classes, dtype=np.float64)
+        shipped = spark.sparkContext.broadcast(
+            (vocab, w, s.bos_id, s.eos_id, s.unk_id, s.max_length, s.features, bias)
+        )
         return make_text_predictor(shipped)
 
 
@@ -191,7 +237,7 @@ def make_text_predictor(shipped):
 
     @F.pandas_udf("label int, score double")
     def predict_text(texts: pd.Series) -> pd.DataFrame:
-        vocab, w, bos, eos, unk, max_length = shipped.value
+        vocab, w, bos, eos, unk, max_length, features, bias = shipped.value
         splitter = re.compile(ASCII_WS_RUN_PY)
         n = len(texts)
         labels = np.full(n, SENTINEL_LABEL, dtype=np.int32)
@@ -205,7 +251,16 @@ def make_text_predictor(shipped):
                 seq = [bos, *[vocab.get(t, unk) for t in toks], eos]
                 seqs.extend(seq)
                 pos += len(seq)
-            z = np.add.reduceat(w[np.asarray(seqs, dtype=np.int64)], np.asarray(starts), axis=0)
+            ids = np.asarray(seqs, dtype=np.int64)
+            if features == "l2_counts":
+                rows = np.repeat(np.arange(len(present)), np.diff([*starts, len(ids)]))
+                uniq, cnt = np.unique(rows * w.shape[0] + ids, return_counts=True)
+                r, i = uniq // w.shape[0], uniq % w.shape[0]
+                z = np.zeros((len(present), w.shape[1]))
+                np.add.at(z, r, w[i] * cnt[:, None])
+                z = z / np.sqrt(np.bincount(r, cnt.astype(np.float64) ** 2, minlength=len(present)))[:, None] + bias
+            else:
+                z = np.add.reduceat(w[ids], np.asarray(starts), axis=0)
             m = z.max(axis=1, keepdims=True)
             labels[present] = z.argmax(axis=1)
             scores[present] = 1.0 / np.exp(z - m).sum(axis=1)

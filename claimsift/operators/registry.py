@@ -37,6 +37,17 @@ def version_path(registry: str, uri: str) -> str:
     return f"{registry.rstrip('/')}/{name}/{version}"
 
 
+def next_version(spark: SparkSession, registry: str, name: str) -> int:
+    """One above the highest version saved under ``name`` (1 for a new name)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{registry.rstrip('/')}/{name}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return 1
+    found = [int(st.getPath().getName()) for st in fs.listStatus(root) if st.getPath().getName().isdigit()]
+    return max(found, default=0) + 1
+
+
 def save_model(
     spark: SparkSession, model: LinearTextModel, registry: str, name: str, version: int,
     input_example: str | None = None,
@@ -57,7 +68,12 @@ def save_model(
         [(uri, name, version, s.num_classes, s.max_length, s.bos_id, s.pad_id, s.eos_id, s.unk_id, None,
           input_example)],
         MODEL_VERSIONS,
-    ).withColumn("registered_at", F.localtimestamp())
+    ).withColumns({
+        "registered_at": F.localtimestamp(),
+        "features": F.lit(s.features),
+        "bias": F.lit(None).cast("array<double>") if s.bias is None
+        else F.array(*[F.lit(float(b)) for b in s.bias]),
+    })
     write_once(settings, f"{root}/settings")
     return saved_summary(spark, registry, uri)
 
@@ -82,7 +98,8 @@ def load_model(spark: SparkSession, registry: str, uri: str) -> LinearTextModel:
     rows = spark.read.parquet(f"{root}/settings").collect()
     if len(rows) != 1:
         raise KeyError(f"{uri}: incomplete version at {root}")
-    r = rows[0]
+    r = rows[0].asDict()
+    bias = r.get("bias")
     settings = ModelSettings(uri, r["num_classes"], r["max_length"], r["bos_id"], r["pad_id"], r["eos_id"],
-                             r["unk_id"])
+                             r["unk_id"], r.get("features") or "sum", tuple(bias) if bias is not None else None)
     return LinearTextModel(settings, spark.read.parquet(f"{root}/vocabulary"), spark.read.parquet(f"{root}/weights"))

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from claimsift.operators import metrics
 from claimsift.operators import prepare as prep
 from claimsift.operators.fitting import fit_linear, fit_logistic
+from claimsift.operators.model import LinearTextModel, ModelSettings
+from claimsift.operators.registry import model_uri, next_version, save_model
 from claimsift.operators.train import LinearParams, TrainSettings, shard_count, train_epoch as run_epoch
 from claimsift.operators.train import unmasked_sequence
 from claimsift.session import work_dir
@@ -83,7 +85,8 @@ def train_hazard_classifier(spark: SparkSession, tables: str, out: str | None =
 
     Writes under ``out`` (default: a new folder under the shared checkpoint
     folder): ``run_params``, ``run_metrics``, ``test_report``, ``quarantine``
-    and the fitted model under ``models/<name>/<version>``. Returns the run's
+    and the fitted model as the next version in the registry ``models``,
+    loadable for scoring with ``registry.load_model``. Returns the run's
     metric rows.
     """
     out = out or work_dir(spark, "training")
@@ -111,27 +114,27 @@ def train_hazard_classifier(spark: SparkSession, tables: str, out: str | None =
     rows = [(run_name, key, step, value) for key, step, value in fit.history]
     history = spark.createDataFrame(rows, RUN_METRICS_SCHEMA).withColumn("logged_at", F.localtimestamp())
     sinks.append_table(history, f"{out}/run_metrics")
-    save_fitted(spark, fit.params, settings, f"{out}/models/{MODEL_NAME}/1", run_name)
+    registry = f"{out}/models"
+    version = next_version(spark, registry, MODEL_NAME)
+    model = fitted_model(spark, fit.params, settings, vocab, model_uri(MODEL_NAME, version))
+    save_model(spark, model, registry, MODEL_NAME, version, input_example=run_name)
     prepared.examples.unpersist()
     return spark.read.parquet(f"{out}/run_metrics").filter(F.col("run_name") == run_name).select(
         "run_name", "key", "step", "value"
     )
 
 
-def save_fitted(spark: SparkSession, params: LinearParams, settings: TrainSettings, path: str, run_name: str) -> None:
-    """Write a fitted model once: non-zero weights, the bias and its settings."""
+def fitted_model(spark: SparkSession, params: LinearParams, settings: TrainSettings, vocabulary: DataFrame,
+                 uri: str) -> LinearTextModel:
+    """The fitted weights as a scoring model in the ``l2_counts`` feature mode."""
     w = params.w
     ids, classes = w.nonzero()
     weights = spark.createDataFrame(
-        [(int(i), int(c), float(w[i, c])) for i, c in zip(ids, classes)], "token_id int, class_id int, weight double"
+        [(uri, int(i), int(c), float(w[i, c])) for i, c in zip(ids, classes)],
+        "model_uri string, token_id int, class_id int, weight double",
     )
-    bias = spark.createDataFrame([(c, float(v)) for c, v in enumerate(params.b)], "class_id int, bias double")
-    sinks.write_once(weights, f"{path}/weights")
-    sinks.write_once(bias, f"{path}/bias")
-    sinks.write_once(
-        spark.createDataFrame(
-            [(run_name, "normalized_id_counts", settings.num_classes, settings.vocab_size, prep.MAX_LENGTH)],
-            "run_name string, features string, num_classes int, vocab_size int, max_length int",
-        ),
-        f"{path}/settings",
+    model_settings = ModelSettings(
+        uri, settings.num_classes, prep.MAX_LENGTH, prep.BOS_ID, prep.PAD_ID, prep.EOS_ID, prep.UNK_ID,
+        features="l2_counts", bias=tuple(float(b) for b in params.b),
     )
+    return LinearTextModel(model_settings, vocabulary, weights)

@@ -123,3 +123,37 @@ def test_fit_classifier_beats_majority_and_repeats(spark, medium):
     b = fit_classifier(spark, medium)
     cols = ["example_id", "split", "label", "prediction", "score"]
     assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
+
+
+def test_fitted_model_saves_loads_and_scores_like_training(spark, small):
+    import tempfile
+
+    from claimsift.operators import prepare as prep
+    from claimsift.operators.fitting import fit_linear
+    from claimsift.operators.registry import load_model, save_model
+    from claimsift.operators.train import TrainSettings
+    from claimsift.plans.training import fitted_model
+
+    labelled, vocab = read_table(spark, small, "labelled_claims"), read_table(spark, small, "vocabulary")
+    prepared = prep.prepare_training_examples(labelled, vocab)
+    size = int(vocab.agg(F.max("token_id")).first()[0]) + 1
+    settings = TrainSettings(num_classes=prep.require_valid_classes(labelled), vocab_size=size)
+    fit = fit_linear(spark, prepared.examples, settings, max_epochs=3, patience=2)
+    losses = [v for k, _, v in fit.history if k == "train_loss"]
+    assert losses[-1] < losses[0]
+    registry = tempfile.mkdtemp(prefix="claimsift-registry-")
+    uri = "models:/trained/1"
+    save_model(spark, fitted_model(spark, fit.params, settings, vocab, uri), registry, "trained", 1)
+    loaded = load_model(spark, registry, uri)
+    assert loaded.settings.features == "l2_counts"
+    expected = {r["example_id"]: (r["prediction"], r["score"]) for r in fit.test_pairs.collect()}
+    examples = prep.usable_examples(labelled)
+    arrow = examples.select("example_id", loaded.predict_text(spark)(F.col("text")).alias("p")).collect()
+    jvm = {r["example_id"]: r["logits"] for r in loaded.logits(examples, ["example_id"], "text").collect()}
+    for r in arrow:
+        if r["example_id"] in expected:
+            label, score = expected[r["example_id"]]
+            assert r["p"]["label"] == label and r["p"]["score"] == pytest.approx(score, rel=1e-9)
+            z = np.asarray(jvm[r["example_id"]])
+            assert int(z.argmax()) == label
+            assert 1.0 / np.exp(z - z.max()).sum() == pytest.approx(score, rel=1e-9)
