@@ -144,12 +144,16 @@ def seeded_hash(seed: int, *parts) -> F.Column:
 def split_train_val_test(
     examples: DataFrame, seed: int = SEED, holdout_fraction: float = HOLDOUT_FRACTION, id_col: str = "example_id"
 ) -> DataFrame:
-    """Add ``split``: exact train/val/test sizes by rank of a seeded hash of the id."""
-    n = examples.count()
-    train_n, val_n, _ = split_sizes(n, holdout_fraction)
+    """Add ``split``: exact train/val/test sizes by rank of a seeded hash of the id.
+
+    The row count comes from the ranked (checkpointed) rows, so the source
+    plan runs once.
+    """
     ranked = global_rank(
         examples.withColumn("_h", seeded_hash(seed, F.col(id_col))), [F.col("_h"), F.col(id_col)], name="_r"
     )
+    n = ranked.agg(F.max("_r")).first()[0] or 0
+    train_n, val_n, _ = split_sizes(n, holdout_fraction)
     split = (
         F.when(F.col("_r") <= train_n, F.lit("train"))
         .when(F.col("_r") <= train_n + val_n, F.lit("val"))
