@@ -1,7 +1,7 @@
 """Fitting a classifier on prepared examples: the epoch loop, early stopping and evaluation.
 
 ``fit_linear`` drives the distributed epochs of ``operators.train`` with the
-patience rule on validation loss; ``fit_logistic`` is the same contract on
+patience rule on validation loss; ``fit_logistic`` is the same interface on
 MLlib's multinomial logistic regression. Both take examples with a ``split``
 column and return predictions for the val and test rows, so callers can swap
 model families.

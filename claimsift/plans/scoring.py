@@ -196,7 +196,7 @@ def publish_model_version(spark: SparkSession, tables: str, registry: str | None
     return save_model(spark, model, registry, "hazard_type_classifier", 17)
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- the same results in SQL ----------------------------------------------
 
 
 def _logits_sql(source: str, key: str, text: str, uri: str = PINNED_MODEL) -> str:

@@ -96,6 +96,7 @@ def test_one_shard_epoch_equals_plain_numpy_loop(spark):
     from claimsift.operators.prepare import seeded_hash
 
     rng = np.random.default_rng(0)
+    # Made-up id sequences and labels.
     rows = [(i, int(rng.integers(0, 3)), [0, *map(int, rng.integers(4, 30, size=int(rng.integers(0, 8)))), 2])
             for i in range(50)]
     df = spark.createDataFrame(rows, "example_id long, label long, seq array<int>")

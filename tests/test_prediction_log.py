@@ -55,6 +55,7 @@ def test_latest_prediction_prefers_date_then_version_then_ingest(spark):
     from claimsift.sources.tables import PREDICTION_LOG
 
     ts1, ts2 = d.datetime(2026, 1, 1, 8), d.datetime(2026, 1, 2, 8)
+    # Made-up log rows: two claims, several runs and model versions.
     rows = [
         (1, "warranty", "A", "DE", ts1, 3, 0.5, d.date(2026, 1, 5), "models:/m/9"),
         (1, "warranty", "A", "DE", ts1, 4, 0.6, d.date(2026, 1, 5), "models:/m/10"),

@@ -52,6 +52,7 @@ def test_score_recent_keeps_lookback_rows_and_sentinel(spark, scratch):
 
 def test_rescore_twice_gives_same_table_and_keeps_other_partitions(spark, small, scratch):
     target = os.path.join(scratch, "rescored")
+    # A made-up row of an earlier claim date that the rescoring must leave alone.
     other = spark.createDataFrame(
         [(1, "s", "m", None, "DE", 1, "t", d.datetime(2026, 1, 1), d.date(2025, 1, 1), d.date(2026, 6, 30), 0,
           0.5, scoring.PINNED_MODEL)],
