@@ -88,3 +88,30 @@ def test_stream_scoring_scores_each_version_once(spark, small):
     versions = feed.select("claim_id", "ingest_ts").distinct().count()
     assert scored.select("claim_id", "ingest_ts").distinct().count() == scored.count()
     assert scored.count() + late.count() == versions
+
+
+def test_watermark_drops_versions_dated_too_far_behind(spark, odd):
+    import datetime as d
+
+    from claimsift.operators.predictions import latest_prediction_per_claim
+
+    feed, landing = _feed_in_files(spark, odd)
+    out = tempfile.mkdtemp(prefix="claimsift-stream-")
+    latest = latest_prediction_per_claim(read_table(spark, odd, "prediction_log"))
+    _land_files(spark, feed, landing, 3, range(0, 3))
+    stream = folder_stream(spark, landing, "claim_narratives", max_files_per_trigger=1)
+    fs._run(fs.start_windowed_hazard_counts(stream, latest, f"{out}/daily", f"{out}/ck", delay="7 days"))
+    got = spark.read.parquet(f"{out}/daily")
+    assert got.count() > 0
+    # Every emitted day is closed by the final watermark, and its count never exceeds the batch count.
+    hazards = latest.filter(F.col("label").between(1, 7)).select("claim_id", "label")
+    batch = (
+        feed.filter(F.col("rec_create_date").isNotNull()).dropDuplicates(["claim_id", "ingest_ts"])
+        .join(hazards, "claim_id").groupBy(F.col("rec_create_date").alias("day"), "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    full = {(r["day"], r["label"]): r["n"] for r in batch.collect()}
+    max_day = feed.agg(F.max("rec_create_date")).first()[0]
+    for r in got.collect():
+        assert r["day"] < max_day - d.timedelta(days=6)
+        assert 0 < r["n_versions"] <= full[(r["day"], r["label"])]
