@@ -31,17 +31,23 @@ def lag_days() -> F.Column:
     return F.datediff(F.to_date("ingest_ts"), F.col("rec_create_date")).cast("int")
 
 
-def current_claims(feed: DataFrame) -> DataFrame:
+def current_claims(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of each claim with its number of distinct versions.
 
     The row with the greatest ``ingest_ts`` wins; rows tied on it are copies.
+    ``columns`` limits the carried columns (claim_id and ingest_ts always
+    come along): Parquet pruning cannot reach inside the struct the latest
+    row travels in, so callers that need a few columns should name them.
     """
-    others = [c for c in FEED_COLUMNS if c not in ("claim_id", "ingest_ts")]
+    wanted = FEED_COLUMNS if columns is None else [c for c in FEED_COLUMNS if c in columns or c in VERSION_KEY]
+    others = [c for c in wanted if c not in ("claim_id", "ingest_ts")]
     latest = F.max(F.struct(F.col("ingest_ts"), *[F.col(c) for c in others]))
+    # A claim's versions are few, so their set is small: counting it keeps the
+    # whole reduction in one hash aggregate and one shuffle.
     agg = feed.groupBy("claim_id").agg(
-        latest.alias("_l"), F.count_distinct("ingest_ts").alias("n_versions")
+        latest.alias("_l"), F.size(F.collect_set("ingest_ts")).cast("long").alias("n_versions")
     )
-    return agg.select(*[F.col(f"_l.{c}").alias(c) if c != "claim_id" else F.col(c) for c in FEED_COLUMNS], "n_versions")
+    return agg.select(*[F.col(f"_l.{c}").alias(c) if c != "claim_id" else F.col(c) for c in wanted], "n_versions")
 
 
 def unscored_claims(feed: DataFrame, log: DataFrame, start: str, end: str) -> DataFrame:
@@ -99,7 +105,7 @@ def claims_per_model_code_daily(feed: DataFrame, window_days: int = 7) -> DataFr
 def claim_revision_history(feed: DataFrame) -> DataFrame:
     """Claims delivered in two or more versions: counts, span and narrative change."""
     agg = feed.groupBy("claim_id").agg(
-        F.count_distinct("ingest_ts").alias("n_versions"),
+        F.size(F.collect_set("ingest_ts")).cast("long").alias("n_versions"),
         F.count(F.lit(1)).alias("_rows"),
         F.min(F.struct("ingest_ts", "Narrative")).alias("_first"),
         F.max(F.struct("ingest_ts", "Narrative")).alias("_last"),

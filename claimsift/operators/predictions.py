@@ -46,8 +46,10 @@ def latest_prediction_per_claim(log: DataFrame) -> DataFrame:
             *[F.col(c) for c in rest],
         )
     )
+    # A claim's run dates are bounded by its days in the log; counting their
+    # set keeps the reduction in one hash aggregate and one shuffle.
     agg = log.groupBy("claim_id").agg(
-        best.alias("_b"), F.count_distinct("rec_create_date").alias("n_runs")
+        best.alias("_b"), F.size(F.collect_set("rec_create_date")).cast("long").alias("n_runs")
     )
     return agg.select(
         "claim_id",

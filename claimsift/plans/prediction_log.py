@@ -94,7 +94,7 @@ def hazard_claims_by_dealer(spark: SparkSession, tables: str) -> DataFrame:
     """Dealers ranked by claims whose latest prediction is fire or fuel leak."""
     from claimsift.operators.feed import current_claims
 
-    claims = current_claims(read_table(spark, tables, "claim_narratives"))
+    claims = current_claims(read_table(spark, tables, "claim_narratives"), ["dealer_code"])
     return ops.hazard_claims_by_dealer(_latest(spark, tables), claims)
 
 
