@@ -99,57 +99,71 @@ def metric_value(clean: DataFrame, key: str, alias: str) -> DataFrame:
     )
 
 
+def _int_value(value: F.Column) -> F.Column:
+    trimmed = F.trim(value)
+    return F.when(F.regexp_like(trimmed, F.lit("^[+-]?[0-9]+$")), trimmed.try_cast("int"))
+
+
+def params_wide(params: DataFrame) -> DataFrame:
+    """One row per run with every setting this library reads, in one conditional aggregation."""
+    p = params.select("run_name", "key", "value", "logged_at")
+
+    def pick(key: str) -> F.Column:
+        return F.max(F.when(F.col("key") == key, F.col("value")))
+
+    return p.groupBy("run_name").agg(
+        *[pick(k).alias(k) for k in ("batch_size", "num_epochs", "early_stopping_patience", "optimizer",
+                                     "tokenizer_type", "loss_fn", "termination_reason")],
+        F.min("logged_at").alias("started_at"),
+    )
+
+
 def run_summary(clean: DataFrame, params: DataFrame) -> DataFrame:
-    """One line per run: epochs, best val loss, test metrics, termination and status."""
-    names = clean.select("run_name").union(params.select("run_name")).distinct()
-    epochs = clean.filter(F.col("key") == "train_loss").groupBy("run_name").agg(
-        F.count_distinct("step").alias("n_epochs")
-    )
-    reason = distinct_params(params).filter(F.col("key") == "termination_reason").select(
-        "run_name", F.col("value").alias("termination_reason")
-    )
-    out = (
-        names.join(epochs, "run_name", "left")
-        .join(best_val_loss(clean), "run_name", "left")
-        .join(metric_value(clean, "test_accuracy", "test_accuracy"), "run_name", "left")
-        .join(metric_value(clean, "test_f1_score", "test_f1"), "run_name", "left")
-        .join(reason, "run_name", "left")
-    )
-    has_test = F.col("test_accuracy").isNotNull() | F.col("test_f1").isNotNull()
+    """One line per run: epochs, best val loss, test metrics, termination and status.
+
+    Metrics are reduced per run in one conditional aggregation and joined
+    once to the settings (full outer, so runs found in either table count).
+    """
+    key, value, step = F.col("key"), F.col("value"), F.col("step")
+    per_run = clean.groupBy("run_name").agg(
+        F.size(F.collect_set(F.when(key == "train_loss", step))).cast("long").alias("n_epochs"),
+        F.min(F.when((key == "val_loss") & ~F.isnan(value), F.struct(value.alias("v"), step.alias("s")))).alias("_b"),
+        F.max(F.when(key == "test_accuracy", F.struct(step.alias("s"), value.alias("v")))).alias("_ta"),
+        F.max(F.when(key == "test_f1_score", F.struct(step.alias("s"), value.alias("v")))).alias("_tf"),
+    )
+    settings = params_wide(params).select("run_name", "termination_reason")
+    out = per_run.join(settings, "run_name", "full_outer")
+    has_test = F.col("_ta").isNotNull() | F.col("_tf").isNotNull()
     status = (
         F.when(F.col("termination_reason").isNotNull(), F.lit("stopped_early"))
         .when(has_test, F.lit("completed"))
         .otherwise(F.lit("crashed"))
     )
     return out.select(
-        "run_name", F.coalesce("n_epochs", F.lit(0)).alias("n_epochs"), "best_val_loss", "best_epoch",
-        "test_accuracy", "test_f1", "termination_reason", status.alias("status"),
+        "run_name",
+        F.coalesce("n_epochs", F.lit(0)).cast("long").alias("n_epochs"),
+        F.col("_b.v").alias("best_val_loss"),
+        F.col("_b.s").cast("int").alias("best_epoch"),
+        F.col("_ta.v").alias("test_accuracy"),
+        F.col("_tf.v").alias("test_f1"),
+        "termination_reason",
+        status.alias("status"),
     )
 
 
 def run_params_wide(params: DataFrame) -> DataFrame:
     """Each run's settings as typed columns, with the learning rate parsed from the optimizer text."""
-    p = distinct_params(params)
-    started = params.groupBy("run_name").agg(F.min("logged_at").alias("started_at"))
-
-    def text(key: str) -> DataFrame:
-        return p.filter(F.col("key") == key).select("run_name", F.col("value").alias(key))
-
-    lr = p.filter(F.col("key") == "optimizer").select(
+    wide = params_wide(params)
+    lr = F.regexp_extract("optimizer", r"lr:\s*([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)", 1)
+    return wide.select(
         "run_name",
-        F.regexp_extract("value", r"lr:\s*([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)", 1)
-        .try_cast("double")
-        .alias("learning_rate"),
-    )
-    out = started
-    for key in ("batch_size", "num_epochs", "early_stopping_patience"):
-        out = out.join(int_param(params, key), "run_name", "left")
-    out = out.join(lr, "run_name", "left").join(text("tokenizer_type"), "run_name", "left").join(
-        text("loss_fn"), "run_name", "left"
-    )
-    return out.select(
-        "run_name", "batch_size", "num_epochs", "early_stopping_patience", "learning_rate",
-        "tokenizer_type", "loss_fn", "started_at",
+        _int_value(F.col("batch_size")).alias("batch_size"),
+        _int_value(F.col("num_epochs")).alias("num_epochs"),
+        _int_value(F.col("early_stopping_patience")).alias("early_stopping_patience"),
+        F.when(lr != "", lr.try_cast("double")).alias("learning_rate"),
+        "tokenizer_type",
+        "loss_fn",
+        "started_at",
     )
 
 
