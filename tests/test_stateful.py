@@ -138,3 +138,55 @@ def test_incremental_failed_run_keeps_mark(spark, small, scratch):
     with pytest.raises(Exception):
         scorer.run(broken, lo + d.timedelta(days=400))
     assert scorer.high_water_mark() == mark
+
+
+def _keyword_predictor_factory():
+    """A made-up predictor factory: answers by keyword, with the odd answers real predictors give.
+
+    Built inside a function so the closure is shipped to the workers by value.
+    """
+
+    def make():
+        def predict(texts):
+            out = []
+            for t in texts:
+                if "fire" in t:
+                    out.append({"label": "LABEL_1", "score": 0.9})
+                elif "brake" in t:
+                    out.append({"label": " 2 ", "score": 0.8})
+                elif "weird" in t:
+                    out.append({"label": "NEGATIVE", "score": 0.7})
+                elif "nokey" in t:
+                    out.append({"label": "LABEL_3"})
+                elif "boom" in t:
+                    raise RuntimeError("predictor crashed")
+                else:
+                    out.append({"label": "LABEL_0", "score": 0.5})
+            return out
+
+        return predict
+
+    return make
+
+
+def test_batch_predictor_fallbacks_and_retry(spark):
+    from claimsift.operators.external_predictor import batch_predictor_udf
+    from claimsift.operators.model import with_prediction
+
+    # Made-up narratives.
+    texts = ["smoke and fire", "brake soft", "weird noise", "nokey here", None, "", "rattle"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, Narrative string")
+    out = {r["id"]: (r["label"], r["score"]) for r in
+           with_prediction(df, batch_predictor_udf(_keyword_predictor_factory(), batch_size=3, spark=spark),
+                           "Narrative").collect()}
+    assert out[0] == (1, pytest.approx(0.9)) and out[1] == (2, pytest.approx(0.8))
+    assert out[2] == (99, 0.0) and out[3] == (99, 0.0) and out[4] == (99, 0.0)
+    assert out[5] == (0, 0.5) and out[6] == (0, 0.5)
+
+
+def test_batch_predictor_other_errors_fail_the_job(spark):
+    from claimsift.operators.external_predictor import batch_predictor_udf
+
+    df = spark.createDataFrame([(1, "boom")], "id long, Narrative string")
+    with pytest.raises(Exception):
+        df.select(batch_predictor_udf(_keyword_predictor_factory(), spark=spark)(F.col("Narrative"))).collect()
