@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.operators import metrics
 from claimsift.operators import prepare as prep
 from claimsift.operators.feed import VERSION_KEY, distinct_versions
 from claimsift.plans import scoring
@@ -80,22 +79,29 @@ def save_load_model(spark: SparkSession, tables: str, registry: str | None = Non
 
 
 def evaluate_split(spark: SparkSession, tables: str) -> DataFrame:
-    """The pinned model on each split of the labelled table: rows, accuracy, losses."""
+    """The pinned model on each split of the labelled table: rows, accuracy, losses.
+
+    Batches of 16 follow example id order within each split (one ranking for
+    all splits); ``loss`` is the mean of batch means, ``row_loss`` the mean per row.
+    """
+    from claimsift.functions.distributed import global_rank
+
     labelled = read_table(spark, tables, "labelled_claims")
     split = prep.split_train_val_test(prep.usable_examples(labelled)).select("example_id", "split")
     preds = scoring.example_predictions(labelled, scoring.pinned_model(spark, tables)).join(split, "example_id")
-    preds = preds.persist()
-    out = []
-    for name in ("train", "val", "test"):
-        part = preds.filter(F.col("split") == name)
-        head = metrics.accuracy_and_micro(part, "target_class", "predicted")
-        losses = metrics.epoch_loss(metrics.batches_in_order(part, "example_id", scoring.EVAL_BATCH))
-        row = head.unionByName(losses, allowMissingColumns=True).agg(
-            F.max("n").alias("n"), F.max("accuracy").alias("accuracy"), F.max("loss").alias("loss"),
-            F.max("row_loss").alias("row_loss"),
-        )
-        out.append(row.select(F.lit(name).alias("split"), "*"))
-    return out[0].unionByName(out[1]).unionByName(out[2])
+    ranked = global_rank(preds, [F.col("example_id")], name="_r", within=["split"])
+    batched = ranked.withColumn("batch_id", F.floor((F.col("_r") - 1) / scoring.EVAL_BATCH))
+    per_batch = batched.groupBy("split", "batch_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("predicted") == F.col("target_class")).alias("_hit"),
+        F.sum("loss").alias("_loss"),
+    )
+    return per_batch.groupBy("split").agg(
+        F.sum("_n").alias("n"),
+        (F.sum("_hit") / F.sum("_n")).alias("accuracy"),
+        F.avg(F.col("_loss") / F.col("_n")).alias("loss"),
+        (F.sum("_loss") / F.sum("_n")).alias("row_loss"),
+    )
 
 
 def write_run_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -167,3 +173,19 @@ v AS (SELECT DISTINCT claim_id, ingest_ts FROM claim_narratives)
 SELECT v.claim_id, v.ingest_ts, coalesce(p.label, 99) AS label, coalesce(p.score, 0.0) AS score
 FROM v LEFT JOIN p ON v.claim_id = p.claim_id AND v.ingest_ts = p.ingest_ts
 """
+
+
+def _evaluate_split_sql() -> str:
+    from claimsift.plans.labelled import _SPLIT
+
+    return f"""{scoring._EXAMPLE_PREDICTIONS}, {_SPLIT},
+b AS (SELECT s.split, p.*, (row_number() OVER (PARTITION BY s.split ORDER BY p.example_id) - 1) // 16 AS batch
+      FROM pred p JOIN split s USING (example_id)),
+pb AS (SELECT split, batch, count(*) AS n, count(*) FILTER (WHERE predicted = target_class) AS hit,
+              sum(loss) AS l FROM b GROUP BY split, batch)
+SELECT split, sum(n)::BIGINT AS n, sum(hit) / sum(n) AS accuracy, avg(l / n) AS loss, sum(l) / sum(n) AS row_loss
+FROM pb GROUP BY split
+"""
+
+
+EVALUATE_SPLIT_SQL = _evaluate_split_sql()
