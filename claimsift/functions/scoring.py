@@ -21,10 +21,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def max_logit(logits: Column | str) -> Column:
-    return F.array_max(_col(logits))
-
-
 def exp_sum(logits: Column | str) -> Column:
     """Sum over classes of exp(z - max z); at least 1 for a non-empty array."""
     z = _col(logits)

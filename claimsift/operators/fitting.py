@@ -29,8 +29,6 @@ from claimsift.operators.train import (
     LinearParams, TrainSettings, linear_scorer, shard_count, train_epoch, unmasked_sequence,
 )
 
-SPLITS = ("train", "val", "test")
-
 
 def improves(loss: float, best: float | None) -> bool:
     """A loss improves when it is a number strictly below the best so far."""

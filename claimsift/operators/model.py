@@ -32,9 +32,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimsift.functions.distributed import BROADCAST_MAX_ROWS, bounded_broadcast
 from claimsift.functions.scoring import SENTINEL_LABEL, SENTINEL_SCORE
@@ -82,6 +81,8 @@ class LinearTextModel:
     """A pinned model version: settings, vocabulary and weight vectors per id."""
 
     def __init__(self, settings: ModelSettings, vocabulary: DataFrame, weights: DataFrame):
+        if settings.features not in FEATURE_MODES:
+            raise ValueError(f"unknown feature mode {settings.features!r}; expected one of {FEATURE_MODES}")
         self.settings = settings
         self.vocabulary = vocabulary.select("token", "token_id")
         self.weights = weights.filter(F.col("model_uri") == settings.model_uri).select(
@@ -279,12 +280,3 @@ def with_prediction(df: DataFrame, predictor, text_col: str, label_col: str = "l
         {label_col: F.col("_pred.label"), score_col: round_score(F.col("_pred.score"))}
     ).drop("_pred")
 
-
-LOGITS_SCHEMA = T.ArrayType(T.DoubleType())
-
-
-def logit_columns(logits: Column | str) -> dict[str, Column]:
-    """Label and unrounded score from a logits column."""
-    from claimsift.functions.scoring import argmax_class, top_probability
-
-    return {"label": argmax_class(logits), "score": top_probability(logits)}

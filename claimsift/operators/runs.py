@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from claimsift.functions.distributed import global_rank
 
 DEFAULT_PATIENCE = 2
-SPLITS = ["train", "val", "test"]
 
 
 def clean_run_history(metrics: DataFrame) -> DataFrame:

@@ -103,9 +103,6 @@ SELECT s.run_name, s.patience::INTEGER AS patience, s.n_epochs, s.stop_epoch::IN
 FROM s LEFT JOIN b USING (run_name) LEFT JOIN l ON l.run_name = s.run_name AND l.step = b.best_epoch
 """
 
-_BEST = """best AS (SELECT run_name, arg_min(step, value) AS best_epoch, min(value) AS best_val_loss FROM (
-             SELECT run_name, step, value FROM clean WHERE key = 'val_loss' AND NOT (lower(CAST(value AS VARCHAR)) = 'nan')
-             ORDER BY step) GROUP BY run_name)"""
 _TEST = """tst AS (SELECT run_name,
                   arg_max(value, step) FILTER (WHERE key = 'test_accuracy') AS test_accuracy,
                   arg_max(value, step) FILTER (WHERE key = 'test_f1_score') AS test_f1

@@ -295,9 +295,6 @@ g AS (SELECT bin, count(*) AS n, avg(score) AS mean_score, avg(hit) AS accuracy,
 SELECT bin, n, mean_score, accuracy, gap, sum(n * gap) OVER () / sum(n) OVER () AS ece FROM g
 """
 
-_RECENT_SRC = f"""SELECT claim_id, ingest_ts, Narrative FROM claim_narratives
-                  WHERE rec_create_date >= DATE '{RUN_DATE}' - INTERVAL 7 DAY AND Narrative IS NOT NULL"""
-
 SCORE_RECENT_CLAIMS_SQL = f"""
 WITH {_logits_sql("SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL", "claim_id, ingest_ts", "Narrative")},
 p AS (SELECT claim_id, ingest_ts, {_ARGMAX} AS label, (1.0 / {_EXPSUM}) AS score FROM z)

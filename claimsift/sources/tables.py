@@ -171,6 +171,3 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
         check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
 
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
