@@ -64,6 +64,18 @@ def evaluate_linear(spark: SparkSession, rows: DataFrame, params: LinearParams,
     ).drop("_p")
 
 
+def validation_metrics(scored: DataFrame) -> tuple[float, float]:
+    """(accuracy, mean of batch-mean losses) of scored rows with ``batch_id``, in one job."""
+    per_batch = scored.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("_hit"),
+        F.avg("loss").alias("_bl"),
+    )
+    row = per_batch.agg((F.sum("_hit") / F.sum("_n")).alias("acc"), F.avg("_bl").alias("loss")).first()
+    loss = float("nan") if row["loss"] is None else float(row["loss"])
+    return float(row["acc"] or 0.0), loss
+
+
 def _micro(prefix: str, acc: float) -> list[tuple[str, float]]:
     return [(f"{prefix}_accuracy", acc), (f"{prefix}_precision", acc), (f"{prefix}_recall", acc),
             (f"{prefix}_f1_score", acc)]
@@ -96,13 +108,9 @@ def fit_linear(
         params = ep.params
         conf = ep.train_confusion
         train_acc = float(np.trace(conf)) / max(int(conf.sum()), 1)
-        scored = evaluate_linear(spark, val, params, settings.vocab_size).persist()
-        head = metrics.accuracy_and_micro(scored, "label", "prediction").first()
-        losses = metrics.epoch_loss(scored).first()
-        scored.unpersist()
-        val_loss = float("nan") if losses["loss"] is None else float(losses["loss"])
+        val_acc, val_loss = validation_metrics(evaluate_linear(spark, val, params, settings.vocab_size))
         for key, value in [*_micro("train", train_acc), ("train_loss", ep.train_loss),
-                           *_micro("val", float(head["accuracy"])), ("val_loss", val_loss)]:
+                           *_micro("val", val_acc), ("val_loss", val_loss)]:
             result.history.append((key, epoch, value))
         result.last_epoch = epoch
         if improves(val_loss, best):

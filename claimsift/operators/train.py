@@ -196,28 +196,36 @@ def train_epoch(
     )
     results = rows.groupBy("shard").applyInPandas(_shard_trainer(shipped, settings, epoch), SHARD_RESULT)
     results = results.persist()
-    # Row-weighted mean of every parameter position, folded in shard order.
-    cells = results.select("shard", "n", F.posexplode("params").alias("pos", "val"))
-    averaged = cells.groupBy("pos").agg(
-        F.array_sort(F.collect_list(F.struct("shard", (F.col("val") * F.col("n")).alias("wv"), "n"))).alias("_v")
-    ).select(
-        "pos",
-        (F.aggregate("_v", F.lit(0.0), lambda acc, s: acc + s["wv"])
-         / F.aggregate("_v", F.lit(0.0), lambda acc, s: acc + s["n"].cast("double"))).alias("val"),
-    )
-    flat = np.zeros(len(params.flat()), dtype=np.float64)
-    for r in averaged.collect():
-        flat[r["pos"]] = r["val"]
-    totals = results.agg(F.sum("n").alias("n"), F.sum("n_batches").alias("nb"), F.sum("loss_sum").alias("ls")).first()
+    # Per-shard totals: one small row per shard.
+    summary = sorted(results.select("shard", "n", "n_batches", "loss_sum", "confusion").collect(),
+                     key=lambda r: r["shard"])
     k = settings.num_classes
     conf = np.zeros(k * k, dtype=np.int64)
-    for r in results.select("confusion").collect():
+    for r in summary:
         conf += np.asarray(r["confusion"], dtype=np.int64)
+    if len(summary) == 1:
+        # A single shard's parameters are the average; no averaging shuffle needed.
+        flat = np.asarray(results.select("params").first()[0], dtype=np.float64)
+    else:
+        # Row-weighted mean of every parameter position, folded in shard order.
+        cells = results.select("shard", "n", F.posexplode("params").alias("pos", "val"))
+        averaged = cells.groupBy("pos").agg(
+            F.array_sort(F.collect_list(F.struct("shard", (F.col("val") * F.col("n")).alias("wv"), "n"))).alias("_v")
+        ).select(
+            "pos",
+            (F.aggregate("_v", F.lit(0.0), lambda acc, s: acc + s["wv"])
+             / F.aggregate("_v", F.lit(0.0), lambda acc, s: acc + s["n"].cast("double"))).alias("val"),
+        )
+        flat = np.zeros(len(params.flat()), dtype=np.float64)
+        for r in averaged.toLocalIterator():
+            flat[r["pos"]] = r["val"]
+    n_rows = sum(int(r["n"]) for r in summary)
+    n_batches = sum(int(r["n_batches"]) for r in summary)
+    loss_sum = sum(float(r["loss_sum"]) for r in summary)
     results.unpersist()
     shipped.unpersist()
     new = LinearParams.from_flat(flat, settings.vocab_size, k)
-    loss = float(totals["ls"]) / max(int(totals["nb"] or 0), 1)
-    return EpochResult(new, loss, conf.reshape(k, k), int(totals["n"] or 0))
+    return EpochResult(new, loss_sum / max(n_batches, 1), conf.reshape(k, k), n_rows)
 
 
 def linear_scorer(spark: SparkSession, params: LinearParams, vocab_size: int):
