@@ -106,6 +106,37 @@ def rescore_range(
     )
 
 
+def score_table(
+    spark: SparkSession,
+    model: LinearTextModel,
+    source: str,
+    target: str,
+    text_col: str = "Narrative",
+    date_col: str = "rec_create_date",
+    lookback_days: int = LOOKBACK_DAYS,
+    as_of: str | None = None,
+    label_col: str = "label",
+    score_col: str = "score",
+) -> DataFrame:
+    """Score the recent rows of a table and append them to another table.
+
+    ``source`` and ``target`` are catalog table names or storage paths. Rows
+    dated on or after ``as_of`` (default: today, UTC) minus ``lookback_days``
+    are kept; every input column passes through, the prediction lands in
+    ``label_col`` and ``score_col``, the date column is stamped with
+    ``as_of`` and ``rec_create_by`` with the model URI. One ``as_of`` serves
+    both the cut-off and the stamp. Returns the rows appended by this run.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date().isoformat()
+    rows = sinks.read_target(spark, source)
+    out = score_recent(rows, model, as_of, lookback_days, date_col, text_col)
+    if label_col != "label" or score_col != "score":
+        out = out.withColumnsRenamed({"label": label_col, "score": score_col})
+    out = out.persist()
+    sinks.append_table(out, target)
+    return out
+
+
 # ---- jobs over a folder of tables ----------------------------------------
 
 

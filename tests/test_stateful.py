@@ -190,3 +190,18 @@ def test_batch_predictor_other_errors_fail_the_job(spark):
     df = spark.createDataFrame([(1, "boom")], "id long, Narrative string")
     with pytest.raises(Exception):
         df.select(batch_predictor_udf(_keyword_predictor_factory(), spark=spark)(F.col("Narrative"))).collect()
+
+
+def test_score_table_between_catalog_tables_honours_column_names(spark, small):
+    feed = read_table(spark, small, "claim_narratives").withColumnRenamed("Narrative", "complaint_text")
+    feed.write.mode("overwrite").saveAsTable("claims_in")
+    model = scoring.pinned_model(spark, small)
+    first = scoring.score_table(spark, model, "claims_in", "claims_scored", text_col="complaint_text",
+                                as_of="2026-06-30", label_col="hazard_class", score_col="confidence")
+    n = first.count()
+    assert n > 0 and {"hazard_class", "confidence", "complaint_text", "rec_create_by"} <= set(first.columns)
+    scoring.score_table(spark, model, "claims_in", "claims_scored", text_col="complaint_text",
+                        as_of="2026-06-30", label_col="hazard_class", score_col="confidence")
+    assert spark.table("claims_scored").count() == 2 * n
+    expected = scoring.score_recent(read_table(spark, small, "claim_narratives"), model, "2026-06-30")
+    assert sorted(r["label"] for r in expected.collect()) == sorted(r["hazard_class"] for r in first.collect())
