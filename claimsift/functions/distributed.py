@@ -61,7 +61,11 @@ def global_rank(
         "_gr_pos", F.col("_gr_before") + F.col("_gr_tag") - F.col("_gr_first")
     )
     if within:
+        # One row per group. Few groups (the usual case, e.g. split x epoch) are
+        # broadcast so that a group holding most rows is not shuffled into one task.
         starts = pos.groupBy(*within).agg(F.min("_gr_pos").alias("_gr_start"))
-        pos = pos.join(starts, list(within)).withColumn("_gr_pos", F.col("_gr_pos") - F.col("_gr_start"))
+        pos = pos.join(bounded_broadcast(starts), list(within)).withColumn(
+            "_gr_pos", F.col("_gr_pos") - F.col("_gr_start")
+        )
     out = pos.withColumn(name, (F.col("_gr_pos") + 1).cast("long"))
     return out.drop("_gr_part", "_gr_tag", "_gr_n", "_gr_first", "_gr_before", "_gr_pos", "_gr_start")
