@@ -13,8 +13,8 @@ from claimsift.operators import prepare as prep
 from claimsift.operators.fitting import fit_linear, fit_logistic
 from claimsift.operators.model import LinearTextModel, ModelSettings
 from claimsift.operators.registry import model_uri, next_version, save_model
-from claimsift.operators.train import LinearParams, TrainSettings, shard_count, train_epoch as run_epoch
-from claimsift.operators.train import unmasked_sequence
+from claimsift.operators.train import LinearParams, TrainSettings, shard_count, unmasked_sequence
+from claimsift.operators.train import train_epoch as run_epoch
 from claimsift.session import work_dir
 from claimsift.sources import sinks
 from claimsift.sources.tables import read_table
@@ -124,6 +124,28 @@ def train_hazard_classifier(spark: SparkSession, tables: str, out: str | None =
     )
 
 
+def retrain_and_score_recent_claims(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Train and register a new model version, load it by URI and score the last seven days.
+
+    The whole workflow in one job: the training run of
+    ``train_hazard_classifier`` writes its version to ``<out>/models``, the
+    version is loaded back through the registry, and the recent claims are
+    scored with it and appended to ``<out>/predictions``.
+    """
+    from claimsift.operators.registry import load_model
+    from claimsift.plans.scoring import RUN_DATE, score_recent
+    from claimsift.operators.feed import FEED_COLUMNS
+
+    out = out or work_dir(spark, "retrain_and_score")
+    train_hazard_classifier(spark, tables, out)
+    registry = f"{out}/models"
+    uri = model_uri(MODEL_NAME, next_version(spark, registry, MODEL_NAME) - 1)
+    model = load_model(spark, registry, uri)
+    scored = score_recent(read_table(spark, tables, "claim_narratives"), model, RUN_DATE)
+    sinks.append_table(scored.select(*FEED_COLUMNS, "label", "score", "rec_create_by"), f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
 def fitted_model(spark: SparkSession, params: LinearParams, settings: TrainSettings, vocabulary: DataFrame,
                  uri: str) -> LinearTextModel:
     """The fitted weights as a scoring model in the ``l2_counts`` feature mode."""
