@@ -127,10 +127,21 @@ class SchemaMismatch(ValueError):
     """A table's files do not carry the declared columns and types."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` in a folder of Parquet tables."""
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` in a folder of Parquet tables.
+
+    A table is either one file ``<name>.parquet`` or a folder ``<name>``; the
+    file form wins when it exists. With a session, existence is asked through
+    Hadoop's file system, so object stores and HDFS work too.
+    """
     direct = os.path.join(root, f"{name}.parquet")
-    return direct if os.path.exists(direct.removeprefix("file:")) or "://" in root else os.path.join(root, name)
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(direct)
+        exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    else:
+        exists = os.path.exists(direct.removeprefix("file:"))
+    return direct if exists else os.path.join(root, name)
 
 
 def _same_type(found: T.DataType, declared: T.DataType) -> bool:
@@ -163,7 +174,7 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
     read; otherwise the declared schema is applied directly, which also prunes
     unknown columns.
     """
-    path = table_path(root, name)
+    path = table_path(root, name, spark)
     declared = SCHEMAS.get(name)
     if declared is None:
         return spark.read.parquet(path)
