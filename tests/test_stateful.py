@@ -205,3 +205,11 @@ def test_score_table_between_catalog_tables_honours_column_names(spark, small):
     assert spark.table("claims_scored").count() == 2 * n
     expected = scoring.score_recent(read_table(spark, small, "claim_narratives"), model, "2026-06-30")
     assert sorted(r["label"] for r in expected.collect()) == sorted(r["hazard_class"] for r in first.collect())
+
+
+def test_tables_stored_as_folders_read_the_same(spark, small, scratch):
+    for name in ("claim_narratives", "vocabulary", "model_weights", "model_versions"):
+        read_table(spark, small, name).write.parquet(os.path.join(scratch, name))
+    a = scoring.class_logits(spark, small)
+    b = scoring.class_logits(spark, scratch)
+    assert _rows(a, ["claim_id", "ingest_ts", "logits"]) == _rows(b, ["claim_id", "ingest_ts", "logits"])
