@@ -158,3 +158,34 @@ def test_fitted_model_saves_loads_and_scores_like_training(spark, small):
             z = np.asarray(jvm[r["example_id"]])
             assert int(z.argmax()) == label
             assert 1.0 / np.exp(z - z.max()).sum() == pytest.approx(score, rel=1e-9)
+
+
+def test_estimator_in_a_pipeline_fits_transforms_and_saves(spark, medium):
+    import tempfile
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import SQLTransformer
+
+    from claimsift.operators import prepare as prep
+    from claimsift.operators.estimator import HazardClassifier
+    from claimsift.operators.registry import load_model
+
+    labelled = read_table(spark, medium, "labelled_claims")
+    vocab = read_table(spark, medium, "vocabulary")
+    rows = prep.usable_examples(labelled).select("example_id", "text", "target_class")
+    clean = SQLTransformer(statement="SELECT example_id, text, target_class FROM __THIS__")
+    clf = HazardClassifier(vocabulary=vocab, maxEpochs=6, predictionCol="hazard", scoreCol="p")
+    model = Pipeline(stages=[clean, clf]).fit(rows)
+    fitted = model.stages[-1]
+    assert [k for k, _, _ in fitted.history].count("val_loss") <= 6
+    split = prep.split_train_val_test(rows).select("example_id", "split")
+    scored = model.transform(rows).join(split, "example_id").filter("split = 'test'")
+    acc = scored.agg(F.avg((F.col("hazard") == F.col("target_class")).cast("double"))).first()[0]
+    assert acc >= 0.75
+    registry = tempfile.mkdtemp(prefix="claimsift-registry-")
+    summary = fitted.save(registry, "hazard_type_classifier").first()
+    loaded = load_model(spark, registry, summary["model_uri"])
+    again = rows.select("example_id", loaded.predict_text(spark)(F.col("text")).alias("q"))
+    mine = model.transform(rows).select("example_id", "hazard", "p")
+    pairs = mine.join(again, "example_id").collect()
+    assert all(r["hazard"] == r["q"]["label"] and r["p"] == pytest.approx(r["q"]["score"]) for r in pairs)
