@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.functions.distributed import spread_small_input
 from claimsift.functions.scoring import argmax_class, cross_entropy, probabilities, top_probability
 from claimsift.operators import metrics
 from claimsift.operators.feed import FEED_COLUMNS, distinct_versions
@@ -77,10 +78,11 @@ def score_recent(
 
     The date predicate compares the bare column with a literal, so it reaches
     the Parquet scan (and partition pruning) unchanged. Every kept row is
-    scored, repeats included; the claim date is replaced by the run date.
+    scored, repeats included; the claim date is replaced by the run date. The
+    plan has no shuffle unless the input is too small to occupy every core.
     """
     cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=lookback_days)).isoformat()
-    recent = feed.filter(F.col(date_col) >= F.lit(cutoff).cast("date"))
+    recent = spread_small_input(feed.filter(F.col(date_col) >= F.lit(cutoff).cast("date")))
     predictor = model.predict_text(feed.sparkSession)
     scored = with_prediction(recent, predictor, text_col)
     return scored.withColumns(
