@@ -162,3 +162,20 @@ def test_stop_rule_fixtures(spark, losses, stop, best):
     assert row["stop_epoch"] == stop and row["best_epoch"] == best
     assert row["best_loss"] == pytest.approx(losses[best])
     assert not math.isnan(row["best_loss"])
+
+
+def test_training_refuses_classes_that_are_not_zero_to_k_minus_one(spark):
+    from claimsift.operators.estimator import HazardClassifier
+    from claimsift.sources.tables import LABELLED_CLAIMS
+
+    t = d.datetime(2026, 1, 1)
+    # Made-up labelled rows whose classes are {1, 2, 3}: K = 3 but class 3 would be out of range.
+    rows = [(i, None, f"text {i}", 1 + i % 3, "a", t) for i in range(12)]
+    labelled = spark.createDataFrame(rows, LABELLED_CLAIMS)
+    check = prepare.validate_training_table(labelled).first()
+    assert check["classes_ok"] is False and check["num_classes"] == 3 and check["min_class"] == 1
+    with pytest.raises(prepare.InvalidTrainingTable):
+        prepare.require_valid_classes(labelled)
+    vocab = spark.createDataFrame([("text", 4)], "token string, token_id int")
+    with pytest.raises(prepare.InvalidTrainingTable):
+        HazardClassifier(vocabulary=vocab).fit(labelled)
