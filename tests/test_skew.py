@@ -55,3 +55,31 @@ def test_global_rank_with_many_ties_on_the_first_key(spark):
     ranked = global_rank(df, [F.col("v"), F.col("id")]).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 3001))
     assert [r["id"] for r in ranked][:3] == [0, 1, 3]
+
+
+def test_row_scoring_plan_is_narrow_with_pushed_date_filter(spark, small):
+    from claimsift.plans import scoring
+    from claimsift.sources.tables import read_table
+
+    feed = read_table(spark, small, "claim_narratives").repartition(32)  # plenty of partitions: no spreading
+    model = scoring.pinned_model(spark, small)
+    plan = _plan(scoring.score_recent(feed.filter("claim_id IS NOT NULL"), model, "2026-06-30"))
+    assert "ArrowEvalPython" in plan
+    # The only exchange is the test's own repartition; scoring adds none.
+    assert plan.count("Exchange") == 1
+    direct = _plan(scoring.score_recent(read_table(spark, small, "claim_narratives"), model, "2026-06-30",
+                                        ).limit(1))
+    assert "PushedFilters: [IsNotNull(rec_create_date), GreaterThanOrEqual(rec_create_date,2026-06-23)]" in direct
+
+
+def test_logits_plan_shuffles_once_and_broadcasts_the_model(spark, small):
+    from claimsift.plans import scoring
+
+    plan = _plan(scoring.class_logits(spark, small))
+    assert "BroadcastHashJoin" in plan
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    # One shuffle of the claims (the de-duplication the aggregate then reuses);
+    # the other pivots the small weight table per token id before broadcasting it.
+    data_side = [line for line in shuffles if "claim_id" in line]
+    assert len(data_side) == 1 and "ingest_ts" in data_side[0]
+    assert all("token_id" in line for line in shuffles if line not in data_side)
