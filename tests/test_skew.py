@@ -83,3 +83,13 @@ def test_logits_plan_shuffles_once_and_broadcasts_the_model(spark, small):
     data_side = [line for line in shuffles if "claim_id" in line]
     assert len(data_side) == 1 and "ingest_ts" in data_side[0]
     assert all("token_id" in line for line in shuffles if line not in data_side)
+
+
+def test_report_plans_reduce_before_shuffling(spark, small):
+    from claimsift.plans import feed, labelled, prediction_log
+
+    latest = _plan(prediction_log.latest_prediction_per_claim(spark, small))
+    assert latest.count("Exchange hashpartitioning") == 1 and "partial_max" in latest
+    for job in (prediction_log.top_model_codes_per_class, feed.vocabulary_coverage, labelled.top_tokens_by_class):
+        # Per-group top-k keeps only the local top rows before the window's shuffle.
+        assert "WindowGroupLimit" in _plan(job(spark, small))
