@@ -115,3 +115,40 @@ def test_watermark_drops_versions_dated_too_far_behind(spark, odd):
     for r in got.collect():
         assert r["day"] < max_day - d.timedelta(days=6)
         assert 0 < r["n_versions"] <= full[(r["day"], r["label"])]
+
+
+def test_hazard_alerts_equal_batch_result_and_fire_once(spark, medium):
+    log = read_table(spark, medium, "prediction_log")
+    landing = tempfile.mkdtemp(prefix="claimsift-log-")
+    out = tempfile.mkdtemp(prefix="claimsift-stream-")
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    pdf = log.toPandas().sort_values(["rec_create_date", "claim_id"], kind="stable").reset_index(drop=True)
+    parts = np.array_split(np.arange(len(pdf)), 4)
+    schema = to_arrow_schema(log.schema)
+
+    def land(i):
+        table = pa.Table.from_pandas(pdf.iloc[parts[i]], schema=schema, preserve_index=False)
+        pq.write_table(table, os.path.join(landing, f"log{i:03d}.parquet"))
+
+    def run():
+        stream = folder_stream(spark, landing, "prediction_log", max_files_per_trigger=1)
+        fs._run(fs.start_hazard_alerts(stream, out, threshold=2))
+
+    land(0), land(1)
+    run()
+    land(2), land(3)
+    run()
+    run()
+    key = ["model_code", "rec_create_date", "label"]
+    expect = (
+        log.filter(F.col("label").isin(1, 7)).groupBy(*key)
+        .agg(F.count_distinct("claim_id").alias("n_claims")).filter("n_claims >= 2")
+    )
+    got = sinks.read_merged(spark, f"{out}/alerts").select(*key, "n_claims")
+    assert _rows(got, [*key, "n_claims"]) == _rows(expect, [*key, "n_claims"])
+    events = spark.read.parquet(f"{out}/alert_events")
+    assert events.count() == events.select(*key).distinct().count() == expect.count()
