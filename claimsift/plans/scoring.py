@@ -190,6 +190,18 @@ def calibration_by_score_bin(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.calibration_bins(preds, "target_class", "predicted", "score")
 
 
+def label_noise_audit(spark: SparkSession, tables: str, min_score: float = 0.9) -> DataFrame:
+    """Labelled examples whose class disagrees with a confident prediction of the pinned model.
+
+    Candidates for relabelling before training: the model gives another class
+    a probability of at least ``min_score``.
+    """
+    preds = example_predictions(read_table(spark, tables, "labelled_claims"), pinned_model(spark, tables))
+    return preds.filter((F.col("predicted") != F.col("target_class")) & (F.col("score") >= min_score)).select(
+        "example_id", "target_class", "predicted", "score"
+    )
+
+
 def score_recent_claims(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Score the last seven days of claims and append them to the predictions table.
 
@@ -359,3 +371,7 @@ SELECT 'models:/hazard_type_classifier/17' AS model_uri, 17 AS version, num_clas
        (SELECT count(*) FROM vocabulary) AS n_tokens
 FROM model_versions WHERE model_uri = '{PINNED_MODEL}'
 """
+
+LABEL_NOISE_AUDIT_SQL = f"""{_EXAMPLE_PREDICTIONS}
+SELECT example_id, target_class, predicted, score FROM pred WHERE predicted <> target_class AND score >= 0.9
+"""
