@@ -13,9 +13,12 @@ import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -34,6 +37,11 @@ HAS_CHECKSUMS = 0x80
 NULL_KEY = np.iinfo(np.int64).min
 
 
+# A word of letters with the space that belongs to it; and what has to be encoded as a whole: runs of white space,
+# apostrophes, which may start a contraction, and what may be a special token.
+WORDS, WHOLE = regex.compile(r"( ?\p{L}+)"), regex.compile(r"\s\s|['<]")
+
+
 class FrameError(ValueError):
     """A file is not in the expected format or fails a checksum."""
 
@@ -102,20 +110,64 @@ class FrameReader:
         return [np.frombuffer(self._frame(int(i)), "<u4") for i in np.flatnonzero(self.keys == key)]
 
 
-def make_encoder(tokenizer: str, end_id: int | None = 0):
-    """A function from texts to id arrays, equal to encoding each whole text and appending ``end_id``.
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it is visible, else one from U+0100 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    ``tokenizer`` is the JSON of a byte-level tokenizer whose words start at a space.
-    """
+
+@lru_cache(maxsize=1)
+def _unit_cache(tokenizer: str) -> UnitCache:
+    """The cache of this Python worker; later tasks find the words of earlier ones in it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cluster already uses every core
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     model = Tokenizer.from_str(tokenizer)
+    letters, pieces = _byte_letters(), model.model.tokenize
+    # A word of letters alone is one piece of text to such a tokenizer, and its model can be asked directly.
+    plain = (
+        model.normalizer is None and isinstance(model.pre_tokenizer, pre_tokenizers.ByteLevel)
+        and not any(t.content.strip().isalpha() for t in model.get_added_tokens_decoder().values())
+        and [t[0] for t in model.pre_tokenizer.pre_tokenize_str(" ab.")] == ["Ġab", "."]
+    )
+
+    def word(unit: str) -> list[int]:
+        if unit.isascii():
+            unit = "Ġ" + unit[1:] if unit[0] == " " else unit
+        else:
+            unit = unit.encode().decode("latin-1").translate(letters)
+        return [t.id for t in pieces(unit)]
 
-    def solve(new: list[str]) -> tuple[list, np.ndarray]:
-        return [e.ids for e in model.encode_batch_fast(new, add_special_tokens=False)], np.zeros(len(new))
+    @lru_cache(maxsize=1 << 16)
+    def other(part: str) -> list[int]:
+        return model.encode(part, add_special_tokens=False).ids
 
-    cache, end = UnitCache(solve), np.array([] if end_id is None else [end_id], np.int32)
+    def encode(unit: str) -> list[int]:
+        if not plain:
+            return other(unit)
+        bare = unit[1:] if unit[:1] == " " else unit
+        if bare.isalpha():
+            return word(unit)
+        if bare[-1:] in (".", ",") and bare[:-1].isalpha():
+            return word(unit[:-1]) + other(unit[-1])
+        parts = (unit,) if WHOLE.search(unit) else WORDS.split(unit)
+        return [i for n, part in enumerate(parts) if part for i in (word(part) if n % 2 else other(part))]
+
+    def solve(new: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids = [encode(u) for u in new]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes, np.zeros(len(new))
+
+    return UnitCache(solve)
+
+
+def make_encoder(tokenizer: str, end_id: int | None = 0):
+    """A function from texts to id arrays, equal to encoding each whole text and appending ``end_id``.
+
+    ``tokenizer`` is the JSON of a byte-level tokenizer whose words start at a space.
+    """
+    cache, end = _unit_cache(tokenizer), np.array([] if end_id is None else [end_id], np.int32)
 
     def encode(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
         for some in text_groups(texts):

@@ -2,7 +2,7 @@
 
 Both tokenizers used here never join a character with a space that follows it,
 so a text can be cut before such spaces. Most units repeat, and each distinct
-one is encoded once per task and cache generation.
+one is encoded once per Python worker, until its cache is full and starts anew.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ import numpy as np
 
 _SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
 _DOUBLE = tuple(c + " " for c in _SPACES)
+_DOUBLE_ASCII = tuple(pair for pair in _DOUBLE if pair.isascii())
 # Characters cut off a long text at once, and units kept before the cache starts anew.
-SLICE, MOST_UNITS = 1 << 20, 200_000
+SLICE, MOST_UNITS = 1 << 21, 500_000
 
 
 def slices(text: str) -> Iterator[str]:
@@ -36,7 +37,9 @@ def units(text: str) -> list[str | tuple[str]]:
     """The units of a text: a word stands for itself after one space, a tuple holds any other unit as it is."""
     if not text:
         return []
-    if not any(pair in text for pair in _DOUBLE) and text[0] != " ":
+    if not any(pair in text for pair in (_DOUBLE_ASCII if text.isascii() else _DOUBLE)):
+        if text[0] == " ":
+            return text[1:].split(" ")
         words: list = text.split(" ")
         words[0] = (words[0],)
         return words
@@ -59,16 +62,20 @@ def text_groups(texts: Iterable[bytes | None], most: int = SLICE) -> Iterator[li
 
 
 class UnitCache:
-    """Ids per unit in one flat array; ``solve`` maps new unit strings to one id sequence and one number each."""
+    """Ids per unit in one flat array.
 
-    def __init__(self, solve: Callable[[list[str]], tuple[list, np.ndarray]]):
+    ``solve`` gets new unit strings and returns all their ids in one array, the
+    number of ids of each and one more figure for each.
+    """
+
+    def __init__(self, solve: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]):
         self.solve = solve
         self._clear()
 
     def _clear(self) -> None:
         self.index: dict = {}
         self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids, self.number = np.zeros(0, np.int32), np.zeros(0)
+        self.ids, self.figure = np.zeros(0, np.int32), np.zeros(0)
 
     def find(self, many: list[list]) -> list[np.ndarray]:
         """Numbers of the units of several texts; valid until the next call."""
@@ -76,13 +83,12 @@ class UnitCache:
             self._clear()
         new = list(set().union(*many).difference(self.index))
         if new:
-            ids, number = self.solve([u[0] if type(u) is tuple else " " + u for u in new])
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            ids, size, figure = self.solve([" " + u if type(u) is str else u[0] for u in new])
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(sizes) - sizes])
-            self.size = np.concatenate([self.size, sizes])
-            self.ids = np.concatenate([self.ids, *ids]).astype(np.int32, copy=False)
-            self.number = np.concatenate([self.number, number])
+            self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
+            self.size = np.concatenate([self.size, size])
+            self.ids = np.concatenate([self.ids, ids]).astype(np.int32, copy=False)
+            self.figure = np.concatenate([self.figure, figure])
         return [np.fromiter(map(self.index.__getitem__, us), np.int64, len(us)) for us in many]
 
     def join(self, found: np.ndarray) -> np.ndarray:
