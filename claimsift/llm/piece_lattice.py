@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,10 @@ class PieceModel:
     byte_score: float
     texts: tuple[bytes, ...]
 
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.pieces))
+
     @cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Sorted keys node * 2^21 + character, the node each leads to, and the piece id and score of each node."""
@@ -62,13 +66,21 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids))[1:]
 
 
-def load_model(path: str) -> PieceModel:
-    """Read a SentencePiece model that has byte pieces and changes no text before it is cut."""
+def load_model(path: str) -> bytes:
+    """The content of a SentencePiece model file, checked for use here."""
+    with open(path, "rb") as source:
+        data = source.read()
+    parse_model(data)
+    return data
+
+
+@lru_cache(maxsize=2)
+def parse_model(data: bytes) -> PieceModel:
+    """A SentencePiece model that has byte pieces and changes no text before it is cut."""
     from sentencepiece import sentencepiece_model_pb2
 
     proto = sentencepiece_model_pb2.ModelProto()
-    with open(path, "rb") as source:
-        proto.ParseFromString(source.read())
+    proto.ParseFromString(data)
     rules = proto.normalizer_spec
     if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix or not proto.trainer_spec.byte_fallback:
         raise ValueError("the model must have byte pieces, a leading space and no normalisation")
@@ -92,8 +104,8 @@ def load_model(path: str) -> PieceModel:
 def forward(model: PieceModel, words: list[str]) -> tuple[np.ndarray, ...]:
     """Viterbi over many words at once, one row each.
 
-    Returns per position the best score, the score lost by the second-best way
-    in, the start and the id of the last piece (-1: the character's bytes).
+    Returns the characters and, per position, the score lost by the second-best
+    way in, the start and the id of the last piece (-1: the character's bytes).
     """
     keys, targets, ids, scores = model.trie
     sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -132,47 +144,77 @@ def forward(model: PieceModel, words: list[str]) -> tuple[np.ndarray, ...]:
             code = chars[lone, start]
             reach(lone, start, start + 1, model.byte_score * (1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)), -1)
     lost = np.subtract(best, second, out=np.full_like(best, np.inf), where=np.isfinite(second))
-    return best, lost, back, piece
+    return chars, lost, back, piece
 
 
-def _spell(model: PieceModel, char: str) -> list[int]:
-    return [model.byte_ids[b] for b in char.encode("utf-8", "replace")]
+def _with_bytes(model: PieceModel, ids: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` with every -1 spelled as the UTF-8 bytes of its character, and how many ids each became."""
+    bare = ids < 0
+    count = np.where(bare, 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), 1)
+    if not bare.any():
+        return ids, count
+    at = np.repeat(np.arange(len(ids)), count)
+    nth = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+    part = chars[at] >> 6 * (count[at] - 1 - nth)
+    lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])[count[at]]
+    byte = np.where(nth == 0, lead | part, 0x80 | part & 0x3F)
+    return np.where(bare[at], np.array(model.byte_ids)[np.where(bare[at], byte, 0)], ids[at]), count
+
+
+def _reorder(ids: np.ndarray, sizes: np.ndarray, gaps: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    starts, size = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    at = np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
+    return ids[at], size, gaps[order]
+
 
+def best_pieces(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best segmentation of each word: all ids in one array, how many are whose, and the score each runner-up loses.
 
-def best_pieces(model: PieceModel, words: list[str]) -> tuple[list, np.ndarray]:
-    """Best segmentation of each word and the score that its runner-up loses (infinite if there is none)."""
-    found: list = [None] * len(words)
-    gaps = np.full(len(words), np.inf)
-    order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
-    at = 0
-    while at < len(order):
-        # Words of similar length, no more cells than allowed.
-        stop = at + 1
-        while stop < len(order) and (stop + 1 - at) * len(words[order[min(stop, len(order) - 1)]]) <= CELLS:
-            stop = min(len(order), stop + 256)
-        some = order[at:stop]
-        own = [words[i] for i in some]
-        _, lost, back, piece = forward(model, own)
-        rows = np.arange(len(own))
-        place = np.fromiter(map(len, own), np.int64, len(own))
-        steps, gap = [], np.full(len(own), np.inf)
+    Words are taken in blocks of about CELLS cells, sorted by length.
+    """
+    if words != (by_length := sorted(words, key=len)):
+        places = {word: i for i, word in enumerate(by_length)}
+        return _reorder(*best_pieces(model, by_length), np.array([places[word] for word in words]))
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    ids, sizes, gaps, at = [], [], [], 0
+    while at < len(words):
+        # Block ends where its words times its longest word exceed the limit; one word is always taken.
+        widest = np.maximum.accumulate(lengths[at : at + CELLS // 4])
+        stop = at + max(1, int(np.searchsorted(widest * np.arange(1, len(widest) + 1), CELLS)))
+        chars, lost, back, piece = forward(model, words[at:stop])
+        rows, place = np.arange(stop - at), lengths[at:stop]
+        gap, steps = np.full(len(rows), np.inf), []
         while len(rows):
             gap[rows] = np.minimum(gap[rows], lost[rows, place])
-            steps.append((rows, piece[rows, place], place))
+            steps.append((rows, piece[rows, place], chars[rows, place - 1]))
             place = back[rows, place]
             rows, place = rows[place > 0], place[place > 0]
-        flat = [np.concatenate(column) for column in zip(*reversed(steps))]
-        # Steps are already in text order within a word; a stable sort by word keeps it.
-        by_word = np.argsort(flat[0], kind="stable")
-        owner, number, end = (column[by_word] for column in flat)
-        cuts = np.flatnonzero(np.diff(owner)) + 1
-        for i, ids, ends in zip(some, np.split(number, cuts), np.split(end, cuts)):
-            if ids.min() < 0:
-                ids = np.array([x for n, e in zip(ids.tolist(), ends) for x in ([n] if n >= 0 else _spell(model, words[i][e - 1]))])
-            found[i] = ids
-        gaps[some] = gap
+        # From last piece to first; reversed, a stable sort by word puts each word's pieces in text order.
+        owner, number, char = (np.concatenate(column) for column in zip(*reversed(steps)))
+        by_word = np.argsort(owner, kind="stable")
+        spelled, count = _with_bytes(model, number[by_word], char[by_word])
+        ids.append(spelled)
+        sizes.append(np.bincount(owner[by_word], count, stop - at).astype(np.int64))
+        gaps.append(gap)
         at = stop
-    return found, gaps
+    return np.concatenate(ids), np.concatenate(sizes), np.concatenate(gaps)
+
+
+def _forward_scores(model: PieceModel, word: str) -> list[float]:
+    """The best score up to every position of one word."""
+    best = [0.0] + [-np.inf] * len(word)
+    for end in range(1, len(word) + 1):
+        for start in range(max(0, end - model.longest), end):
+            known = model.pieces.get(word[start:end])
+            if known is not None:
+                best[end] = max(best[end], best[start] + known[1])
+            elif start == end - 1:
+                best[end] = max(best[end], best[start] + model.byte_score * len(word[start].encode("utf-8", "replace")))
+    return best
+
+
+def _spell(model: PieceModel, char: str) -> list[int]:
+    return [model.byte_ids[b] for b in char.encode("utf-8", "replace")]
 
 
 def n_best(model: PieceModel, word: str, n: int) -> list[tuple[float, list[int]]]:
@@ -182,8 +224,7 @@ def n_best(model: PieceModel, word: str, n: int) -> list[tuple[float, list[int]]
     its score plus the forward score of the part before it, which is exact, so
     segmentations come out in order.
     """
-    best = forward(model, [word])[0][0]
-    longest = max(map(len, model.pieces))
+    best, longest = _forward_scores(model, word), model.longest
     queue, out, count = [(-best[len(word)], 0, len(word), 0.0, ())], [], 0
     while queue and len(out) < n:
         _, _, end, score, ids = heapq.heappop(queue)
@@ -227,31 +268,36 @@ def apply_edits(ids: list[int], edits: list[dict]) -> list[int]:
     return out
 
 
-def make_segmenter(model: PieceModel, n: int):
+@lru_cache(maxsize=2)
+def _worker_caches(data: bytes) -> tuple[PieceModel, UnitCache, dict]:
+    """What this Python worker knows of words; later tasks use it too."""
+    model = parse_model(data)
+    return model, UnitCache(lambda new: best_pieces(model, new)), {}
+
+
+def make_segmenter(data: bytes, n: int):
     """A function from texts to (ids, runner-ups, whether decoding gives the text back)."""
-    cache = UnitCache(lambda new: best_pieces(model, new))
-    searched: dict = {}
+    model, cache, searched = _worker_caches(data)
 
-    def runner_ups(parts: list, found: np.ndarray) -> list[dict]:
-        gaps = cache.number[found]
-        few = np.argsort(gaps, kind="stable")[: n - 1]
-        few = np.sort(few[np.isfinite(gaps[few])])
+    def runner_ups(words: list, found: np.ndarray) -> list[dict]:
+        gaps = cache.figure[found]
+        few = np.argpartition(gaps, n - 2)[: n - 1] if len(gaps) > n - 1 else np.arange(len(gaps))
+        few = np.sort(few[np.isfinite(gaps[few])]).tolist()
         if len(searched) > 50_000:
             searched.clear()
         choices = []
-        for i in few.tolist():
-            word = parts[i][0] if type(parts[i]) is tuple else " " + parts[i]
-            if word not in searched:
-                searched[word] = n_best(model, word, n)
-            choices.append(searched[word])
-        ends = np.cumsum(cache.size[found])
+        for i in few:
+            word = words[i][0] if type(words[i]) is tuple else " " + words[i]
+            if (word, n) not in searched:
+                searched[word, n] = n_best(model, word, n)
+            choices.append(searched[word, n])
+        starts = np.cumsum(cache.size[found])[few] - cache.size[found[few]]
         out = []
         for lost, picks in _combine(choices, n)[1:]:
-            edits = []
-            for i, pick, options in zip(few, picks, choices):
-                if pick:
-                    size = int(cache.size[found[i]])
-                    edits.append({"start": int(ends[i]) - size, "remove": size, "pieces": options[pick][1]})
+            edits = [
+                {"start": int(start), "remove": int(cache.size[found[i]]), "pieces": options[pick][1]}
+                for i, start, pick, options in zip(few, starts, picks, choices) if pick
+            ]
             out.append({"lost": lost, "edits": edits})
         return out
 
@@ -259,22 +305,17 @@ def make_segmenter(model: PieceModel, n: int):
         out = []
         for some in text_groups(rows):
             # Encoding starts every text with a space.
-            cut = [[units(part) for part in slices(" " + t)] if len(some) == 1 else [units(" " + t)] for t in some]
-            for text, parts in zip(some, cut):
-                if not text:
-                    out.append((np.zeros(0, np.int32), [], True))
-                    continue
-                whole = [u for part in parts for u in part]
-                found = cache.find([whole])[0]
+            cut = [[u for part in slices(" " + t) for u in units(part)] if t else [] for t in some]
+            for text, words, found in zip(some, cut, cache.find(cut)):
                 ids = cache.join(found)
                 exact = model.decode(ids.tolist()) == text.encode("utf-8", "replace")
-                out.append((ids, runner_ups(whole, found) if n > 1 else [], exact))
+                out.append((ids, runner_ups(words, found) if n > 1 else [], exact))
         return out
 
     return run
 
 
-def add_pieces(df: DataFrame, model: PieceModel, text: str = "text", n: int = 3) -> DataFrame:
+def add_pieces(df: DataFrame, model: bytes, text: str = "text", n: int = 3) -> DataFrame:
     """Add ``piece_ids``, ``runner_ups`` and ``exact`` for every whole text.
 
     ``piece_ids`` is the best segmentation, ``runner_ups`` the next ``n - 1``
@@ -285,14 +326,14 @@ def add_pieces(df: DataFrame, model: PieceModel, text: str = "text", n: int = 3)
     return score_texts(df, text, fields, lambda: make_segmenter(model, n))
 
 
-def decode_pieces(df: DataFrame, model: PieceModel, ids: str = "piece_ids", text: str = "text") -> DataFrame:
+def decode_pieces(df: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "text") -> DataFrame:
     """Add ``text`` decoded from an array of piece ids; null ids give a null text."""
     from pyspark.sql import functions as F
     from pyspark.sql.functions import arrow_udf
 
     from claimsift.llm.texts import add_columns
 
-    texts = model.texts
+    texts = parse_model(model).texts
 
     @arrow_udf(f"struct<`{text}`: string>")
     def decode(column: pa.Array) -> pa.Array:
