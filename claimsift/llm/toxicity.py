@@ -177,8 +177,9 @@ def train(
     counted = score_texts(rows, "text", kind, entries()).select("y", F.explode("entries").alias("entry")).groupBy("entry").agg(
         F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean")
     )
+    # So many toxic texts that chance alone would hardly put all of them on one side, given the thousands of candidates.
     telling = counted.where(
-        (F.col("toxic") >= max(3, n_toxic // 400))
+        (F.col("toxic") >= max(3, n_toxic // 400, math.ceil(8 / math.log((n_toxic + n_clean + 1) / n_toxic))))
         & (F.col("toxic") / n_toxic > 20 * (F.col("clean") + 0.5) / (n_clean + 1))
     )
     # A bounded table: the best entries of a bounded sample.
