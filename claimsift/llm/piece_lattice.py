@@ -172,10 +172,12 @@ def best_pieces(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nda
 
     Words are taken in blocks of about CELLS cells, sorted by length.
     """
-    if words != (by_length := sorted(words, key=len)):
-        places = {word: i for i, word in enumerate(by_length)}
-        return _reorder(*best_pieces(model, by_length), np.array([places[word] for word in words]))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
+    if (lengths[1:] < lengths[:-1]).any():
+        order = np.argsort(lengths, kind="stable")
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return _reorder(*best_pieces(model, [words[i] for i in order.tolist()]), back)
     ids, sizes, gaps, at = [], [], [], 0
     while at < len(words):
         # Block ends where its words times its longest word exceed the limit; one word is always taken.
