@@ -30,15 +30,15 @@ def word_tokens(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True when the text is empty or only ASCII white space (NULL for NULL text)."""
-    return F.regexp_like(_col(text), F.lit("^[ \\t\\n\\r\\f\\x0B]*$"))
+    return F.regexp_like(_col(text), F.lit("^[ \\t\\n\\r\\f\\x0B]*\\z"))
 
 
 def normalized_text(text: Column | str) -> Column:
     """Lower-cased text with each white-space run collapsed to one space, trimmed."""
     collapsed = F.regexp_replace(F.lower(_col(text)), ASCII_WS_RUN, " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    return F.trim(collapsed)
 
 
 def trim_ascii_ws(text: Column | str) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(text), "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$", "")
+    return F.regexp_replace(_col(text), "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+\\z", "")

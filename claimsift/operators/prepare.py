@@ -79,13 +79,13 @@ def validate_training_table(labelled: DataFrame) -> DataFrame:
 
 
 def require_valid_classes(labelled: DataFrame) -> int:
-    """Fail unless the usable classes are exactly 0..K-1 with K >= 2; return K."""
-    row = usable_examples(labelled).agg(
-        F.count_distinct("target_class").alias("k"), F.min("target_class").alias("lo"), F.max("target_class").alias("hi")
-    ).first()
-    k, lo, hi = row["k"], row["lo"], row["hi"]
-    if not (k >= 2 and lo == 0 and hi == k - 1):
-        raise InvalidTrainingTable(f"classes must be 0..K-1 with K >= 2; found K={k}, min={lo}, max={hi}")
+    """Fail unless the table's own validation finds exactly the classes 0..K-1 with K >= 2; return K."""
+    row = validate_training_table(labelled).first()
+    k = row["num_classes"]
+    if not row["classes_ok"]:
+        raise InvalidTrainingTable(
+            f"classes must be 0..K-1 with K >= 2; found K={k}, min={row['min_class']}, max={row['max_class']}"
+        )
     return k
 
 

@@ -108,9 +108,11 @@ class IncrementalScorer:
         mark, last_run = self.high_water_mark()
         if mark is not None and cutoff <= mark:
             return 0
-        cond = F.col("ingest_ts") <= F.lit(cutoff)
+        # As text: a Python datetime would be read in the time zone of this process.
+        moment = lambda value: F.lit(str(value)).cast("timestamp_ntz")
+        cond = F.col("ingest_ts") <= moment(cutoff)
         if mark is not None:
-            cond = cond & (F.col("ingest_ts") > F.lit(mark))
+            cond = cond & (F.col("ingest_ts") > moment(mark))
         fresh = distinct_versions(feed.filter(cond))
         run_id = last_run + 1
         scored = with_prediction(fresh, self.model.predict_text(self.spark), "Narrative").select(

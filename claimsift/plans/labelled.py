@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsift.operators import prepare as ops
 from claimsift.operators import text_stats
+from claimsift.session import work_dir
 from claimsift.sources.tables import read_table
 
 BATCH_EPOCHS = [0, 1, 2]
@@ -72,12 +73,21 @@ def assign_batches(spark: SparkSession, tables: str) -> DataFrame:
     return ops.assign_batches(split, BATCH_EPOCHS)
 
 
-def prepare_training_examples(spark: SparkSession, tables: str) -> DataFrame:
-    """Encoded train/val/test examples of length 256."""
-    prepared = ops.prepare_training_examples(
-        _labelled(spark, tables), read_table(spark, tables, "vocabulary"), persist=False
-    )
-    return prepared.examples
+def prepare_training_examples(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Encoded train/val/test examples of length 256.
+
+    Writes three tables under ``out``: the ``examples`` for all epochs, the
+    ``quarantine`` of unusable rows with their reasons, and ``sizes`` with the
+    rows per split and quarantined.
+    """
+    out = out or work_dir(spark, "training_examples")
+    prepared = ops.prepare_training_examples(_labelled(spark, tables), read_table(spark, tables, "vocabulary"))
+    prepared.examples.write.parquet(f"{out}/examples")
+    prepared.examples.unpersist()
+    prepared.quarantine.write.parquet(f"{out}/quarantine")
+    sizes = [*prepared.sizes.items(), ("quarantined", prepared.n_quarantined)]
+    spark.createDataFrame(sizes, "split string, n_rows long").write.parquet(f"{out}/sizes")
+    return spark.read.parquet(f"{out}/examples")
 
 
 _USABLE = """(SELECT DISTINCT * FROM labelled_claims WHERE text IS NOT NULL AND target_class IS NOT NULL)"""
@@ -123,10 +133,10 @@ d AS (SELECT DISTINCT example_id, target_class, unnest({_TOKENS}) AS token FROM
 dc AS (SELECT target_class, token, count(*) AS df FROM d GROUP BY ALL),
 da AS (SELECT token, count(*) AS df_all FROM d GROUP BY token),
 nc AS (SELECT target_class, count(*) AS n_class FROM u GROUP BY target_class),
-s AS (SELECT dc.target_class, dc.token, dc.df,
+s AS (SELECT dc.target_class, dc.token, dc.df, da.df_all,
              (dc.df / nc.n_class) / (da.df_all / (SELECT count(*) FROM u)) AS lift
       FROM dc JOIN da USING (token) JOIN nc USING (target_class) WHERE dc.df >= 5),
-r AS (SELECT *, row_number() OVER (PARTITION BY target_class ORDER BY lift DESC, df DESC, token) AS rank FROM s)
+r AS (SELECT *, row_number() OVER (PARTITION BY target_class ORDER BY df / df_all DESC, df DESC, token) AS rank FROM s)
 SELECT target_class, CAST(rank AS INTEGER) AS rank, token, df, lift FROM r WHERE rank <= 20
 """
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import predictions as ops
+from claimsift.session import work_dir
+from claimsift.sources import sinks
 from claimsift.sources.tables import read_table
 
 MODEL_A = "models:/hazard_type_classifier/15"
@@ -29,9 +31,11 @@ def latest_prediction_per_claim(spark: SparkSession, tables: str) -> DataFrame:
     return _latest(spark, tables)
 
 
-def dedupe_prediction_log(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per claim version and model: the first run's answer."""
-    return ops.dedupe_prediction_log(_log(spark, tables))
+def dedupe_prediction_log(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """One row per claim version and model, the first run's answer, written as the new table ``out``."""
+    out = out or work_dir(spark, "deduped_prediction_log")
+    sinks.write_once(ops.dedupe_prediction_log(_log(spark, tables)), out)
+    return sinks.read_target(spark, out)
 
 
 def daily_class_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -178,10 +178,12 @@ def evaluate_fixed_model(spark: SparkSession, tables: str) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def classification_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-class and summary precision, recall, F1 and support of the pinned model."""
+def classification_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Per-class and summary precision, recall, F1 and support of the pinned model, written as the new table ``out``."""
+    out = out or work_dir(spark, "classification_report")
     preds = example_predictions(read_table(spark, tables, "labelled_claims"), pinned_model(spark, tables))
-    return metrics.classification_report(preds, "target_class", "predicted")
+    sinks.write_once(metrics.classification_report(preds, "target_class", "predicted"), out)
+    return sinks.read_target(spark, out)
 
 
 def calibration_by_score_bin(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,18 +220,24 @@ def rescore_date_range(spark: SparkSession, tables: str, target: str | None = No
                        start: str = "2026-01-01", end: str = "2026-03-31", run_date: str = RUN_DATE) -> DataFrame:
     """Re-score a claim-date range, replacing the model's earlier output for those dates.
 
-    The target is partitioned by model and claim date; only the partitions
-    this run produces are overwritten.
+    The target is partitioned by model and claim date. A date of the range that
+    has no claims any more is overwritten by a row without a claim id, which
+    readers leave out.
     """
     target = target or work_dir(spark, "rescored")
     out = rescore_range(read_table(spark, tables, "claim_narratives"), pinned_model(spark, tables), start, end,
                         run_date)
-    sinks.overwrite_partitions(out, target, ["rec_create_by", "claim_date"])
-    stored = spark.read.parquet(target)
-    return stored.filter(
-        (F.col("rec_create_by") == PINNED_MODEL) & F.col("claim_date").between(F.lit(start).cast("date"),
-                                                                                F.lit(end).cast("date"))
-    ).select(*out.columns)
+    partition = ["rec_create_by", "claim_date"]
+    in_range = (F.col("rec_create_by") == PINNED_MODEL) & F.col("claim_date").between(
+        F.lit(start).cast("date"), F.lit(end).cast("date")
+    )
+    fresh = out
+    if sinks.path_exists(spark, target):
+        stored = spark.read.parquet(target).filter(in_range).select(*partition).distinct()
+        emptied = stored.join(out.select(*partition).distinct(), partition, "left_anti").checkpoint()
+        fresh = out.unionByName(emptied, allowMissingColumns=True)
+    sinks.overwrite_partitions(fresh, target, partition)
+    return spark.read.parquet(target).filter(in_range & F.col("claim_id").isNotNull()).select(*out.columns)
 
 
 def publish_model_version(spark: SparkSession, tables: str, registry: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str]) ->
             writer.parquet(target)
         else:
             if spark.catalog.tableExists(target):
-                df.write.mode("overwrite").insertInto(target, overwrite=True)
+                df.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
             else:
                 writer.saveAsTable(target)
     finally:
@@ -77,6 +77,12 @@ def write_once(df: DataFrame, target: str) -> None:
 
 
 BUCKET_COL = "bucket"
+# A stored bucket value is the table's bucket count times this, plus the bucket's number.
+BUCKET_BASE = 100_000
+
+
+class BucketMismatch(ValueError):
+    """A merge names another bucket count than the table was made with."""
 
 
 def merge_latest(
@@ -92,15 +98,19 @@ def merge_latest(
     overwrite), never the whole table. The merged buckets are checkpointed
     before the overwrite so the job does not read the files it replaces.
     Array columns named in ``union_sets`` are merged as sorted set unions
-    instead (for example the versions seen per key).
+    instead (for example the versions seen per key). Every merge into a table
+    must name the same number of buckets.
     """
     spark = incoming.sparkSession
     if incoming.isEmpty():
         return
     cols = incoming.columns
-    inc = incoming.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    inc = incoming.withColumn(BUCKET_COL, (F.pmod(F.xxhash64(*key), F.lit(buckets)) + buckets * BUCKET_BASE).cast("int"))
     merged = inc
     if path_exists(spark, target):
+        one = spark.read.parquet(target).select(BUCKET_COL).first()
+        if one is not None and one[0] // BUCKET_BASE != buckets:
+            raise BucketMismatch(f"{target} has {one[0] // BUCKET_BASE} buckets, not {buckets}")
         # At most ``buckets`` values reach the driver.
         touched = [r[0] for r in inc.select(BUCKET_COL).distinct().collect()]
         stored = spark.read.parquet(target).filter(F.col(BUCKET_COL).isin(touched))

@@ -166,10 +166,43 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         )
 
 
+def check_files(df: DataFrame, declared: T.StructType, name: str) -> None:
+    """Raise SchemaMismatch unless every file behind ``df`` has the declared columns and types.
+
+    Tasks read the footers; only files that differ reach the driver, ten at most.
+    """
+    files = df.inputFiles()
+    if len(files) < 2:  # the schema of a single file is that of the table
+        return
+
+    def differing(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+        from pyspark.sql.pandas.types import from_arrow_type
+
+        want = {f.name: f.dataType.simpleString() for f in declared.fields}
+        for batch in batches:
+            bad = []
+            for uri in batch.column(0).to_pylist():
+                store, path = fs.FileSystem.from_uri(uri)
+                with store.open_input_file(path) as source:
+                    schema = pq.read_schema(source)
+                got = {f.name: from_arrow_type(f.type, prefer_timestamp_ntz=True).simpleString() for f in schema}
+                if got != want:
+                    bad.append(uri)
+            yield pa.RecordBatch.from_arrays([pa.array(bad, pa.string())], ["file"])
+
+    listed = df.sparkSession.createDataFrame([(f,) for f in files], "file string")
+    wrong = [r["file"] for r in listed.mapInArrow(differing, "file string").limit(10).collect()]
+    if wrong:
+        raise SchemaMismatch(f"{name}: other columns or types in {wrong}")
+
+
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Read table ``name`` from the folder ``root`` with its declared schema.
 
-    With ``strict`` the file's own footer schema is compared with the
+    With ``strict`` the footer schema of every file is compared with the
     declaration first (a metadata-only check) and any difference fails the
     read; otherwise the declared schema is applied directly, which also prunes
     unknown columns.
@@ -179,6 +212,8 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
     if declared is None:
         return spark.read.parquet(path)
     if strict:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        found = spark.read.parquet(path)
+        check_schema(found.schema, declared, name)
+        check_files(found, declared, name)
     return spark.read.schema(declared).parquet(path)
 

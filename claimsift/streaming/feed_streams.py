@@ -19,9 +19,6 @@ from claimsift.session import work_dir
 from claimsift.sources import sinks
 from claimsift.sources.streams import table_stream
 
-# How far behind the latest arrival a claim version may still show up. The
-# feed arrives in ingest_ts order, and copies of a version share its ingest_ts.
-DEDUPE_DELAY = "7 days"
 LOOKBACK_DAYS = 7
 ALERT_THRESHOLD = 5
 HAZARD_ALERT_LABELS = (1, 7)
@@ -33,14 +30,13 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def dedupe_versions(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Each (claim_id, ingest_ts) once; state is dropped once the watermark passes it.
+def dedupe_versions(stream: DataFrame) -> DataFrame:
+    """Each (claim_id, ingest_ts) once, in whatever order files land.
 
-    Watermarks need a TIMESTAMP column, so the wall-clock ``ingest_ts`` is
-    read as one in the session time zone (UTC) for event time.
+    There is no watermark, so a backfill loses nothing; the state keeps every
+    version key (use the RocksDB state store for large feeds).
     """
-    timed = stream.withColumn("_event_ts", F.col("ingest_ts").cast("timestamp")).withWatermark("_event_ts", delay)
-    return timed.dropDuplicates([*VERSION_KEY, "_event_ts"]).drop("_event_ts")
+    return stream.dropDuplicates(VERSION_KEY)
 
 
 def start_dedupe(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
@@ -111,6 +107,7 @@ def start_scoring(stream: DataFrame, model: LinearTextModel, out: str, lookback_
     uri = model.settings.model_uri
 
     def score(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # both outputs read it
         in_window = F.col("rec_create_date") >= F.date_sub(F.to_date("ingest_ts"), lookback_days)
         on_time = batch.filter(in_window)
         late = batch.filter(~F.coalesce(in_window, F.lit(False))).withColumn(
@@ -122,6 +119,7 @@ def start_scoring(stream: DataFrame, model: LinearTextModel, out: str, lookback_
         )
         sinks.overwrite_partitions(scored, f"{out}/predictions", ["batch_id"])
         sinks.overwrite_partitions(late.withColumn("batch_id", F.lit(batch_id)), f"{out}/late", ["batch_id"])
+        batch.unpersist()
 
     q = dedupe_versions(stream).writeStream.foreachBatch(score).option("checkpointLocation", f"{out}/_checkpoint")
     q = q.trigger(availableNow=True) if available_now else q
@@ -145,13 +143,13 @@ def start_hazard_alerts(stream: DataFrame, out: str, threshold: int = ALERT_THRE
     def alert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hot = batch.filter(F.col("n_claims") >= threshold).withColumn("_batch", F.lit(batch_id))
-        target = f"{out}/alerts"
+        target, events = f"{out}/alerts", f"{out}/alert_events"
         first = hot
-        if sinks.path_exists(spark, target):
-            earlier = sinks.read_merged(spark, target).filter(F.col("_batch") < batch_id).select(*key)
-            first = hot.join(earlier, key, "left_anti")
-        sinks.overwrite_partitions(first.withColumn("batch_id", F.lit(batch_id)), f"{out}/alert_events",
-                                   ["batch_id"])
+        if sinks.path_exists(spark, events):
+            # Events of earlier batches only, so a replayed batch finds what it found the first time.
+            earlier = spark.read.parquet(events).filter(F.col("batch_id") < batch_id).select(*key)
+            first = hot.join(earlier, key, "left_anti").checkpoint()
+        sinks.overwrite_partitions(first.withColumn("batch_id", F.lit(batch_id)), events, ["batch_id"])
         sinks.merge_latest(hot, target, key, "_batch", buckets=16)
 
     q = counts.writeStream.outputMode("update").foreachBatch(alert)
@@ -164,15 +162,16 @@ def start_windowed_hazard_counts(stream: DataFrame, latest: DataFrame, output: s
                                  delay: str = "7 days", available_now: bool = True):
     """Daily event-time counts of hazard claims with a watermark on the claim date.
 
-    Event time is the claim date. Versions whose claim date is more than
-    ``delay`` behind the latest claim date seen are dropped as too late;
+    Event time is the claim date, or the arrival date if the claim is dated
+    later, so that a future date cannot push the watermark past other claims.
+    Versions more than ``delay`` behind the latest event seen are too late;
     each day's counts are emitted once the watermark closes the day. Labels
     come from each claim's latest prediction (a static table joined to the
     stream).
     """
     events = (
         stream.filter(F.col("rec_create_date").isNotNull())
-        .withColumn("event_ts", F.col("rec_create_date").cast("timestamp"))
+        .withColumn("event_ts", F.least("rec_create_date", F.to_date("ingest_ts")).cast("timestamp"))
         .withWatermark("event_ts", delay)
         .dropDuplicates([*VERSION_KEY, "event_ts"])
     )

@@ -107,11 +107,11 @@ def test_watermark_drops_versions_dated_too_far_behind(spark, odd):
     hazards = latest.filter(F.col("label").between(1, 7)).select("claim_id", "label")
     batch = (
         feed.filter(F.col("rec_create_date").isNotNull()).dropDuplicates(["claim_id", "ingest_ts"])
-        .join(hazards, "claim_id").groupBy(F.col("rec_create_date").alias("day"), "label")
+        .join(hazards, "claim_id").groupBy(F.least("rec_create_date", F.to_date("ingest_ts")).alias("day"), "label")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     full = {(r["day"], r["label"]): r["n"] for r in batch.collect()}
-    max_day = feed.agg(F.max("rec_create_date")).first()[0]
+    max_day = feed.agg(F.max(F.least("rec_create_date", F.to_date("ingest_ts")))).first()[0]
     for r in got.collect():
         assert r["day"] < max_day - d.timedelta(days=6)
         assert 0 < r["n_versions"] <= full[(r["day"], r["label"])]
