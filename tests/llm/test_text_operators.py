@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from claimsift.llm import language_id, quality_gam, quality_rules, toxicity
