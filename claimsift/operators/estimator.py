@@ -38,7 +38,7 @@ class _HazardParams(HasLabelCol, HasPredictionCol, HasSeed):
         super().__init__()
         self._setDefault(
             idCol="example_id", textCol="text", labelCol="target_class", predictionCol="prediction",
-            scoreCol="score", maxEpochs=20, patience=2, batchSize=16, learningRate=0.05, weightDecay=0.01,
+            scoreCol="score", maxEpochs=20, patience=2, batchSize=16, learningRate=0.4, weightDecay=0.01,
             dropout=0.2, seed=prep.SEED,
         )
 

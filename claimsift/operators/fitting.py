@@ -26,7 +26,7 @@ from claimsift.functions.text import ASCII_WS_RUN
 from claimsift.operators import metrics
 from claimsift.operators.prepare import seeded_hash
 from claimsift.operators.train import (
-    LinearParams, TrainSettings, linear_scorer, shard_count, train_epoch, unmasked_sequence,
+    LinearParams, TrainSettings, linear_scorer, train_epoch, unmasked_sequence,
 )
 
 
@@ -98,13 +98,11 @@ def fit_linear(
                       [F.col("_h"), F.col("example_id")], name="_r")
     val = val.withColumn("batch_id", F.floor((F.col("_r") - 1) / settings.batch_size)).drop("_h", "_r").persist()
     test = _split_rows(examples, "test").persist()
-    n_train = train.count()
-    shards = shard_count(n_train, settings)
     params = LinearParams.zeros(settings.vocab_size, settings.num_classes)
     result = FitResult(params)
     best, last_improving = None, -1
     for epoch in range(max_epochs):
-        ep = train_epoch(spark, train, params, settings, epoch, shards)
+        ep = train_epoch(spark, train, params, settings, epoch)
         params = ep.params
         conf = ep.train_confusion
         train_acc = float(np.trace(conf)) / max(int(conf.sum()), 1)

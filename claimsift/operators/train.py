@@ -6,15 +6,14 @@ model is a (ids x classes) weight matrix and a class bias, starting at zero.
 One epoch is iterative parameter mixing (McDonald, Hall and Mann, 2010):
 
 1. The current weights and AdamW moments are broadcast.
-2. Train rows are grouped into ``shards`` by a hash of the example id (a
-   parameter, not the partition count, so results do not depend on the
-   cluster) and each shard runs shuffled mini-batch AdamW with decoupled
-   weight decay and seeded feature dropout in ``applyInPandas``. A shard is
-   at most ``max_rows_per_shard`` rows; more rows mean more shards.
-3. Each shard returns its parameters, loss sums and confusion counts; Spark
-   averages the parameters weighted by shard rows. The average folds each
-   position's per-shard values in shard order, so reruns are bit-identical.
-   The driver only ever holds model-sized arrays.
+2. Train rows are dealt to ``shards`` tasks by a hash of the example id. The
+   number is a setting, not derived from the rows or the cluster, so the same
+   rows and settings give the same model anywhere. Every task runs shuffled
+   mini-batch AdamW with decoupled weight decay and seeded feature dropout. It
+   reads its sorted rows as a stream, so its memory does not grow with them.
+3. Every shard returns its parameters, loss sum and confusion counts; the
+   driver averages the parameters weighted by shard rows, in shard order. It
+   holds ``shards`` models at most and never a row.
 
 Validation and test use the averaged weights without dropout, scored by an
 Arrow UDF over the split's rows, with metrics aggregated in Spark.
@@ -22,14 +21,14 @@ Arrow UDF over the split's rows, with metrics aggregated in Spark.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimsift.operators.prepare import SEED, seeded_hash
 from claimsift.session import ship_package
@@ -42,15 +41,15 @@ class TrainSettings:
     num_classes: int
     vocab_size: int
     batch_size: int = 16
-    learning_rate: float = 0.05
+    # Averaging over the shards shortens every step, so more shards want a higher rate.
+    learning_rate: float = 0.4
     weight_decay: float = 0.01
     dropout: float = 0.2
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-8
     seed: int = SEED
-    max_rows_per_shard: int = 200_000
-    min_shards: int = 1
+    shards: int = 4
 
 
 @dataclass
@@ -87,15 +86,15 @@ class LinearParams:
                    vw.reshape(vocab_size, k).copy(), vb.copy(), float(a[pos]))
 
 
-def features(seqs, vocab_size: int) -> np.ndarray:
-    """Dense (rows x ids) matrix of L2-normalised id counts."""
-    x = np.zeros((len(seqs), vocab_size), dtype=np.float64)
-    for i, s in enumerate(seqs):
-        ids = np.asarray(s, dtype=np.int64)
-        ids = ids[(ids >= 0) & (ids < vocab_size)]
-        np.add.at(x[i], ids, 1.0)
-    norms = np.sqrt((x * x).sum(axis=1, keepdims=True))
-    return np.divide(x, norms, out=np.zeros_like(x), where=norms > 0)
+def features(seqs, vocab_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """L2-normalised id counts as (row, id, value) of the non-zero entries, ordered by row and id."""
+    ids = np.concatenate([np.zeros(0, np.int64), *(np.asarray(s, dtype=np.int64) for s in seqs)])
+    rows = np.repeat(np.arange(len(seqs)), [len(s) for s in seqs])
+    known = (ids >= 0) & (ids < vocab_size)
+    cells, counts = np.unique(rows[known] * vocab_size + ids[known], return_counts=True)
+    rows, ids = np.divmod(cells, vocab_size)
+    norms = np.sqrt(np.bincount(rows, counts.astype(np.float64) ** 2, minlength=len(seqs)))
+    return rows, ids, counts / norms[rows]
 
 
 def softmax_rows(z: np.ndarray) -> np.ndarray:
@@ -103,129 +102,115 @@ def softmax_rows(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def adamw_shard_pass(p: LinearParams, seqs, labels: np.ndarray, s: TrainSettings, rng_key: tuple) -> dict:
-    """One pass of mini-batch AdamW over rows already in training order.
+def mini_batches(frames: Iterable[tuple], size: int) -> Iterator[tuple]:
+    """Cut a stream of (sequences, labels) into batches of ``size`` rows; the last may be shorter."""
+    seqs, labels = [], []
+    for more_seqs, more_labels in frames:
+        seqs += list(more_seqs)
+        labels += list(more_labels)
+        whole = len(seqs) - len(seqs) % size
+        for at in range(0, whole, size):
+            yield seqs[at:at + size], np.asarray(labels[at:at + size], dtype=np.int64)
+        seqs, labels = seqs[whole:], labels[whole:]
+    if seqs:
+        yield seqs, np.asarray(labels, dtype=np.int64)
 
-    Returns the updated parameters plus the batch-loss sum, batch count and
-    confusion counts of the (dropout-on) training predictions.
+
+def adamw_shard_pass(p: LinearParams, frames: Iterable[tuple], s: TrainSettings, rng_key: tuple) -> dict:
+    """One pass of mini-batch AdamW over a stream of (sequences, labels) already in training order.
+
+    Updates ``p`` and returns the batch-loss sum, batch count and confusion
+    counts of the (dropout-on) training predictions.
     """
     k = s.num_classes
     conf = np.zeros((k, k), dtype=np.int64)
     loss_sum, n_batches = 0.0, 0
-    for start in range(0, len(labels), s.batch_size):
-        x = features(seqs[start:start + s.batch_size], s.vocab_size)
-        y = labels[start:start + s.batch_size]
+    gw = np.zeros_like(p.w)
+    for seqs, y in mini_batches(frames, s.batch_size):
+        rows, ids, values = features(seqs, s.vocab_size)
+        # Only the ids of this batch get a column.
+        used, column = np.unique(ids, return_inverse=True)
+        x = np.zeros((len(seqs), len(used)))
+        x[rows, column] = values
         if s.dropout > 0:
             rng = np.random.default_rng([*rng_key, n_batches])
             x = x * (rng.random(x.shape) >= s.dropout) / (1.0 - s.dropout)
-        prob = softmax_rows(x @ p.w + p.b)
+        prob = softmax_rows(x @ p.w[used] + p.b)
         n = len(y)
         loss_sum += float(-np.log(np.clip(prob[np.arange(n), y], 1e-300, None)).mean())
         np.add.at(conf, (y, prob.argmax(axis=1)), 1)
         g = prob
         g[np.arange(n), y] -= 1.0
         g /= n
-        gw, gb = x.T @ g, g.sum(axis=0)
+        gw[used] = x.T @ g
         p.step += 1
         c1, c2 = 1 - s.beta1 ** p.step, 1 - s.beta2 ** p.step
-        for w, m, v, gr in ((p.w, p.mw, p.vw, gw), (p.b, p.mb, p.vb, gb)):
+        for w, m, v, gr in ((p.w, p.mw, p.vw, gw), (p.b, p.mb, p.vb, g.sum(axis=0))):
             m *= s.beta1
             m += (1 - s.beta1) * gr
             v *= s.beta2
             v += (1 - s.beta2) * gr * gr
             w -= s.learning_rate * ((m / c1) / (np.sqrt(v / c2) + s.eps) + s.weight_decay * w)
+        gw[used] = 0.0
         n_batches += 1
     return {"loss_sum": loss_sum, "n_batches": n_batches, "confusion": conf}
 
 
-SHARD_RESULT = T.StructType(
-    [
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("n_batches", T.LongType()),
-        T.StructField("loss_sum", T.DoubleType()),
-        T.StructField("confusion", T.ArrayType(T.LongType())),
-        T.StructField("params", T.ArrayType(T.DoubleType())),
-    ]
-)
+SHARD_RESULT = "shard int, n long, n_batches long, loss_sum double, confusion array<long>, params binary"
 
 
 def _shard_trainer(shipped, settings: TrainSettings, epoch: int):
-    def train(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(key[0])
-        flat = shipped.value
-        p = LinearParams.from_flat(np.asarray(flat), settings.vocab_size, settings.num_classes)
-        pdf = pdf.sort_values(["order_key", "example_id"])
-        out = adamw_shard_pass(
-            p, list(pdf["seq"]), pdf["label"].to_numpy(dtype=np.int64), settings, (settings.seed, epoch, shard)
-        )
-        return pd.DataFrame(
-            {
-                "shard": [shard], "n": [len(pdf)], "n_batches": [out["n_batches"]], "loss_sum": [out["loss_sum"]],
-                "confusion": [out["confusion"].ravel().tolist()], "params": [p.flat().tolist()],
-            }
-        )
+    def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard = TaskContext.get().partitionId()
+        p = LinearParams.from_flat(shipped.value, settings.vocab_size, settings.num_classes)
+        out = adamw_shard_pass(p, ((f["seq"], f["label"]) for f in frames), settings, (settings.seed, epoch, shard))
+        if out["n_batches"]:
+            yield pd.DataFrame(
+                {
+                    "shard": [shard], "n": [int(out["confusion"].sum())], "n_batches": [out["n_batches"]],
+                    "loss_sum": [out["loss_sum"]], "confusion": [out["confusion"].ravel().tolist()],
+                    "params": [p.flat().tobytes()],
+                }
+            )
 
     return train
 
 
-def shard_count(n_rows: int, settings: TrainSettings) -> int:
-    return max(settings.min_shards, math.ceil(n_rows / settings.max_rows_per_shard))
-
-
 @dataclass
 class EpochResult:
+    """The averaged parameters, the epoch's totals and (shard, rows, batches, loss, accuracy) of every shard."""
+
     params: LinearParams
     train_loss: float
     train_confusion: np.ndarray
     n_rows: int
-    extra: dict = field(default_factory=dict)
+    shards: list[tuple[int, int, int, float, float]] = field(default_factory=list)
 
 
 def train_epoch(
-    spark: SparkSession, train_rows: DataFrame, params: LinearParams, settings: TrainSettings, epoch: int,
-    shards: int,
+    spark: SparkSession, train_rows: DataFrame, params: LinearParams, settings: TrainSettings, epoch: int
 ) -> EpochResult:
-    """One distributed epoch over ``train_rows`` (example_id, label, seq)."""
+    """One distributed epoch over ``train_rows`` (example_id, label, seq); without rows the parameters stay."""
     ship_package(spark)
     shipped = spark.sparkContext.broadcast(params.flat())
     rows = train_rows.select(
         "example_id", F.col("label").cast("long").alias("label"), "seq",
         seeded_hash(settings.seed, F.lit(epoch), F.col("example_id")).alias("order_key"),
-        F.pmod(F.xxhash64(F.lit(settings.seed), F.col("example_id")), F.lit(shards)).cast("int").alias("shard"),
+        F.pmod(F.xxhash64(F.lit(settings.seed), F.col("example_id")), F.lit(settings.shards)).cast("int").alias("shard"),
     )
-    results = rows.groupBy("shard").applyInPandas(_shard_trainer(shipped, settings, epoch), SHARD_RESULT)
-    results = results.persist()
-    # Per-shard totals: one small row per shard.
-    summary = sorted(results.select("shard", "n", "n_batches", "loss_sum", "confusion").collect(),
-                     key=lambda r: r["shard"])
+    dealt = rows.repartitionById(settings.shards, "shard").sortWithinPartitions("order_key", "example_id")
+    trained = dealt.select("label", "seq").mapInPandas(_shard_trainer(shipped, settings, epoch), SHARD_RESULT)
     k = settings.num_classes
-    conf = np.zeros(k * k, dtype=np.int64)
-    for r in summary:
-        conf += np.asarray(r["confusion"], dtype=np.int64)
-    if len(summary) == 1:
-        # A single shard's parameters are the average; no averaging shuffle needed.
-        flat = np.asarray(results.select("params").first()[0], dtype=np.float64)
-    else:
-        # Row-weighted mean of every parameter position, folded in shard order.
-        cells = results.select("shard", "n", F.posexplode("params").alias("pos", "val"))
-        averaged = cells.groupBy("pos").agg(
-            F.array_sort(F.collect_list(F.struct("shard", (F.col("val") * F.col("n")).alias("wv"), "n"))).alias("_v")
-        ).select(
-            "pos",
-            (F.aggregate("_v", F.lit(0.0), lambda acc, s: acc + s["wv"])
-             / F.aggregate("_v", F.lit(0.0), lambda acc, s: acc + s["n"].cast("double"))).alias("val"),
-        )
-        flat = np.zeros(len(params.flat()), dtype=np.float64)
-        for r in averaged.toLocalIterator():
-            flat[r["pos"]] = r["val"]
-    n_rows = sum(int(r["n"]) for r in summary)
-    n_batches = sum(int(r["n_batches"]) for r in summary)
-    loss_sum = sum(float(r["loss_sum"]) for r in summary)
-    results.unpersist()
+    conf, flat, n_rows, n_batches, loss_sum, shards = np.zeros((k, k), dtype=np.int64), 0.0, 0, 0, 0.0, []
+    for r in sorted(trained.collect(), key=lambda r: r["shard"]):
+        own = np.asarray(r["confusion"], dtype=np.int64).reshape(k, k)
+        conf += own
+        flat = flat + r["n"] * np.frombuffer(r["params"])
+        n_rows, n_batches, loss_sum = n_rows + r["n"], n_batches + r["n_batches"], loss_sum + r["loss_sum"]
+        shards.append((r["shard"], r["n"], r["n_batches"], r["loss_sum"] / r["n_batches"], float(own.trace()) / r["n"]))
     shipped.unpersist()
-    new = LinearParams.from_flat(flat, settings.vocab_size, k)
-    return EpochResult(new, loss_sum / max(n_batches, 1), conf.reshape(k, k), n_rows)
+    new = LinearParams.from_flat(flat / n_rows, settings.vocab_size, k) if n_rows else params
+    return EpochResult(new, loss_sum / max(n_batches, 1), conf, n_rows, shards)
 
 
 def linear_scorer(spark: SparkSession, params: LinearParams, vocab_size: int):
@@ -236,8 +221,8 @@ def linear_scorer(spark: SparkSession, params: LinearParams, vocab_size: int):
     @F.pandas_udf("prediction int, score double, logits array<double>")
     def score(seqs: pd.Series) -> pd.DataFrame:
         w, b = shipped.value
-        x = features(list(seqs), vocab_size)
-        z = x @ w + b
+        rows, ids, values = features(list(seqs), vocab_size)
+        z = np.stack([np.bincount(rows, w[ids, c] * values, minlength=len(seqs)) for c in range(len(b))], axis=1) + b
         prob = softmax_rows(z)
         pred = prob.argmax(axis=1)
         return pd.DataFrame({"prediction": pred.astype(np.int32), "score": prob[np.arange(len(pred)), pred],

@@ -13,7 +13,7 @@ from claimsift.operators import prepare as prep
 from claimsift.operators.fitting import fit_linear, fit_logistic
 from claimsift.operators.model import LinearTextModel, ModelSettings
 from claimsift.operators.registry import model_uri, next_version, save_model
-from claimsift.operators.train import LinearParams, TrainSettings, shard_count, unmasked_sequence
+from claimsift.operators.train import LinearParams, TrainSettings, unmasked_sequence
 from claimsift.operators.train import train_epoch as run_epoch
 from claimsift.session import work_dir
 from claimsift.sources import sinks
@@ -50,12 +50,11 @@ def train_epoch(spark: SparkSession, tables: str) -> DataFrame:
     train = prepared.examples.filter(F.col("split") == "train").select(
         "example_id", F.col("labels").alias("label"), unmasked_sequence().alias("seq")
     )
-    shards = max(shard_count(prepared.sizes.get("train", 0), settings), 4)
-    result = run_epoch(spark, train, LinearParams.zeros(settings.vocab_size, k), settings, 0, shards)
+    result = run_epoch(spark, train, LinearParams.zeros(settings.vocab_size, k), settings, 0)
+    prepared.examples.unpersist()
     return spark.createDataFrame(
-        [(0, shards, result.n_rows, result.train_loss,
-          float(result.train_confusion.trace()) / max(int(result.train_confusion.sum()), 1))],
-        "epoch int, n_shards int, n_rows long, train_loss double, train_accuracy double",
+        [(0, *shard) for shard in result.shards],
+        "epoch int, shard int, n_rows long, n_batches long, train_loss double, train_accuracy double",
     )
 
 
@@ -80,50 +79,63 @@ def fit_classifier(spark: SparkSession, tables: str, family: str = "linear") ->
     return fit.predictions.select("example_id", "split", "label", "prediction", "score")
 
 
-def train_hazard_classifier(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The whole run: validate, prepare, train with early stopping, test, log and save.
+def train_classifier(
+    spark: SparkSession, labelled: DataFrame, vocabulary: DataFrame, out: str, text_col: str = "text",
+    label_col: str = "target_class", id_col: str = "example_id", name: str = MODEL_NAME, max_epochs: int = MAX_EPOCHS,
+    patience: int = PATIENCE, **settings,
+) -> DataFrame:
+    """A whole training run on any labelled table: validate, prepare, train with early stopping, test, log and save.
 
-    Writes under ``out`` (default: a new folder under the shared checkpoint
-    folder): ``run_params``, ``run_metrics``, ``test_report``, ``quarantine``
-    and the fitted model as the next version in the registry ``models``,
-    loadable for scoring with ``registry.load_model``. Returns the run's
-    metric rows.
+    ``settings`` are fields of ``TrainSettings``, such as ``batch_size`` or
+    ``learning_rate``. Writes under ``out``: ``run_params``, ``run_metrics``,
+    ``test_report``, ``quarantine`` and the fitted model as the next version of
+    ``name`` in the registry ``models``, loadable for scoring with
+    ``registry.load_model``. Returns the run's metric rows.
     """
-    out = out or work_dir(spark, "training")
-    labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
-    k = prep.require_valid_classes(labelled)
-    prepared = prep.prepare_training_examples(labelled, vocab)
-    settings = TrainSettings(num_classes=k, vocab_size=_vocab_size(vocab))
-    run_name = f"{MODEL_NAME}:{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d-%H%M%S')}"
+    rows = labelled.select(
+        F.col(id_col).alias("example_id"), F.col(text_col).alias("text"), F.col(label_col).cast("long").alias("target_class")
+    )
+    k = prep.require_valid_classes(rows)
+    prepared = prep.prepare_training_examples(rows, vocabulary)
+    settings = TrainSettings(num_classes=k, vocab_size=_vocab_size(vocabulary), **settings)
+    run_name = f"{name}:{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d-%H%M%S')}"
     params = [
         ("tokenizer_type", "ascii_whitespace_words"), ("tokenizer_vocab_size", str(settings.vocab_size)),
         ("batch_size", str(settings.batch_size)),
         ("optimizer", f"AdamW (\n  lr: {settings.learning_rate}\n  weight_decay: {settings.weight_decay}\n)"),
-        ("loss_fn", "CrossEntropyLoss"), ("scheduler", "constant"), ("num_epochs", str(MAX_EPOCHS)),
-        ("early_stopping_patience", str(PATIENCE)), ("n_quarantined", str(prepared.n_quarantined)),
+        ("loss_fn", "CrossEntropyLoss"), ("scheduler", "constant"), ("num_epochs", str(max_epochs)),
+        ("early_stopping_patience", str(patience)), ("n_quarantined", str(prepared.n_quarantined)),
         *[(f"{s}_size", str(prepared.sizes.get(s, 0))) for s in ("train", "val", "test")],
     ]
     sinks.append_table(prepared.quarantine, f"{out}/quarantine")
-    fit = fit_linear(spark, prepared.examples, settings, MAX_EPOCHS, PATIENCE)
+    fit = fit_linear(spark, prepared.examples, settings, max_epochs, patience)
     if fit.stopped_early:
         params.append(("termination_reason", "no_improvement"))
     sinks.append_table(spark.createDataFrame([(run_name, k_, v) for k_, v in params], RUN_PARAMS_SCHEMA)
                        .withColumn("logged_at", F.localtimestamp()), f"{out}/run_params")
     report = metrics.classification_report(fit.test_pairs, "label", "prediction")
     sinks.append_table(report.withColumn("run_name", F.lit(run_name)), f"{out}/test_report")
-    rows = [(run_name, key, step, value) for key, step, value in fit.history]
-    history = spark.createDataFrame(rows, RUN_METRICS_SCHEMA).withColumn("logged_at", F.localtimestamp())
-    sinks.append_table(history, f"{out}/run_metrics")
+    history = spark.createDataFrame([(run_name, *row) for row in fit.history], RUN_METRICS_SCHEMA)
+    sinks.append_table(history.withColumn("logged_at", F.localtimestamp()), f"{out}/run_metrics")
     registry = f"{out}/models"
-    version = next_version(spark, registry, MODEL_NAME)
-    model = fitted_model(spark, fit.params, settings, vocab, model_uri(MODEL_NAME, version))
-    save_model(spark, model, registry, MODEL_NAME, version, input_example=run_name)
+    version = next_version(spark, registry, name)
+    model = fitted_model(spark, fit.params, settings, vocabulary, model_uri(name, version))
+    # A text that the saved model accepts, for whoever tries it out.
+    example = prep.usable_examples(rows).agg(F.min_by("text", "example_id")).first()[0]
+    save_model(spark, model, registry, name, version, input_example=example)
+    fit.test_pairs.unpersist()
     prepared.examples.unpersist()
     return spark.read.parquet(f"{out}/run_metrics").filter(F.col("run_name") == run_name).select(
         "run_name", "key", "step", "value"
     )
 
 
+def train_hazard_classifier(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """``train_classifier`` on the labelled claims; ``out`` defaults to a new folder under the shared checkpoint folder."""
+    labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
+    return train_classifier(spark, labelled, vocab, out or work_dir(spark, "training"))
+
+
 def retrain_and_score_recent_claims(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Train and register a new model version, load it by URI and score the last seven days.
 
