@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import re
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsift.operators.feed import current_claims, distinct_versions
 from claimsift.plans import feed as feed_jobs
-from claimsift.sources.tables import read_table
+from claimsift.sources.tables import CLAIM_NARRATIVES, read_table
 
 
 def test_approx_distinct_within_bound(spark, medium):
@@ -73,6 +74,21 @@ def test_near_duplicates_recall_and_exactness(spark, medium):
     assert len(got) >= 0.9 * len(truth)
 
 
+def test_copies_of_a_text_are_compared_once_and_all_paired(spark):
+    from claimsift.operators.text_stats import near_duplicate_narratives
+
+    # Made-up narratives: three copies, a near copy with one more word, another text, and texts without words.
+    base = " ".join(f"w{i}" for i in range(30))
+    texts = [base, base.upper(), f" {base}\t", f"{base} more", "quite another story", "  ", None]
+    day = dt.datetime(2026, 1, 1)
+    rows = [(i, None, None, None, None, None, t, day.date(), day) for i, t in enumerate(texts)]
+    found = near_duplicate_narratives(spark.createDataFrame(rows, CLAIM_NARRATIVES)).collect()
+    got = {(r["claim_a"], r["claim_b"]): round(r["jaccard"], 6) for r in found}
+    near = round(28 / 29, 6)
+    assert len(found) == len(got)
+    assert got == {(0, 1): 1.0, (0, 2): 1.0, (1, 2): 1.0, (0, 3): near, (1, 3): near, (2, 3): near}
+
+
 def test_bpe_matches_tokenizer_and_round_trips(spark, small):
     from tokenizers import Tokenizer
 
@@ -100,17 +116,50 @@ def test_one_shard_epoch_equals_plain_numpy_loop(spark):
     rows = [(i, int(rng.integers(0, 3)), [0, *map(int, rng.integers(4, 30, size=int(rng.integers(0, 8)))), 2])
             for i in range(50)]
     df = spark.createDataFrame(rows, "example_id long, label long, seq array<int>")
-    s = TrainSettings(num_classes=3, vocab_size=30, batch_size=8, dropout=0.2)
-    out = train_epoch(spark, df, LinearParams.zeros(30, 3), s, epoch=0, shards=1)
+    s = TrainSettings(num_classes=3, vocab_size=30, batch_size=8, dropout=0.2, shards=1)
+    out = train_epoch(spark, df, LinearParams.zeros(30, 3), s, epoch=0)
     keys = {r["example_id"]: r["k"] for r in df.select("example_id", seeded_hash(s.seed, 0, F.col("example_id")).alias("k")).collect()}
     ordered = sorted(rows, key=lambda r: (keys[r[0]], r[0]))
     p = LinearParams.zeros(30, 3)
-    ref = adamw_shard_pass(p, [r[2] for r in ordered], np.array([r[1] for r in ordered]), s, (s.seed, 0, 0))
+    ref = adamw_shard_pass(p, [([r[2] for r in ordered], [r[1] for r in ordered])], s, (s.seed, 0, 0))
     np.testing.assert_allclose(out.params.w, p.w, rtol=1e-12, atol=1e-15)
     np.testing.assert_allclose(out.params.b, p.b, rtol=1e-12, atol=1e-15)
     assert out.train_loss == pytest.approx(ref["loss_sum"] / ref["n_batches"])
 
 
+def test_epoch_averages_the_shards_by_their_rows(spark):
+    from claimsift.operators.prepare import seeded_hash
+    from claimsift.operators.train import LinearParams, TrainSettings, adamw_shard_pass, train_epoch
+
+    rng = np.random.default_rng(1)
+    # Made-up id sequences and labels.
+    rows = [(i, int(rng.integers(0, 3)), [0, *map(int, rng.integers(4, 30, size=5)), 2]) for i in range(90)]
+    df = spark.createDataFrame(rows, "example_id long, label long, seq array<int>")
+    s = TrainSettings(num_classes=3, vocab_size=30, batch_size=8, shards=3)
+    out = train_epoch(spark, df.repartition(5), LinearParams.zeros(30, 3), s, epoch=2)
+    keyed = df.select(
+        "*", seeded_hash(s.seed, 2, F.col("example_id")).alias("k"),
+        F.expr(f"pmod(xxhash64({s.seed}, example_id), 3)").alias("shard"),
+    ).collect()
+    total, parts = 0, []
+    for shard in range(3):
+        own = sorted((r for r in keyed if r["shard"] == shard), key=lambda r: (r["k"], r["example_id"]))
+        p = LinearParams.zeros(30, 3)
+        adamw_shard_pass(p, [([r["seq"] for r in own], [r["label"] for r in own])], s, (s.seed, 2, shard))
+        total = total + len(own) * p.w
+        parts.append(len(own))
+    assert min(parts) > 0 and [r[1] for r in out.shards] == parts
+    np.testing.assert_allclose(out.params.w, total / 90, rtol=1e-12, atol=1e-15)
+
+
+def test_sparse_features_equal_a_plain_count():
+    from claimsift.operators.train import features
+
+    rows, ids, values = features([[1, 1, 2], [], [9, -1], [3]], 5)
+    assert list(zip(rows, ids)) == [(0, 1), (0, 2), (3, 3)]
+    np.testing.assert_allclose(values, [2 / 5**0.5, 1 / 5**0.5, 1.0])
+
+
 def test_fit_classifier_beats_majority_and_repeats(spark, medium):
     from claimsift.plans.training import fit_classifier
 
