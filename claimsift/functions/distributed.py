@@ -69,16 +69,3 @@ def global_rank(
         )
     out = pos.withColumn(name, (F.col("_gr_pos") + 1).cast("long"))
     return out.drop("_gr_part", "_gr_tag", "_gr_n", "_gr_first", "_gr_before", "_gr_pos", "_gr_start")
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition ``df`` only when it has fewer partitions than the cluster's cores.
-
-    A small table stored as one Parquet row group scans as one task; before a
-    Python stage that would leave every other core idle. Large inputs already
-    have many partitions and keep their shuffle-free plan.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

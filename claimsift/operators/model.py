@@ -21,8 +21,9 @@ Two execution paths compute the same numbers:
   model broadcast once per executor. It needs no key and no shuffle, so a
   scoring job stays one narrow stage from scan to append.
 
-Model tables are bounded by vocabulary x classes, and both paths check that
-bound before broadcasting.
+Both paths broadcast the model at every input size. Its tables are counted
+first, and a model over ``MAX_MODEL_CELLS`` is refused before any of its rows
+leave the executors.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.distributed import BROADCAST_MAX_ROWS, bounded_broadcast
 from claimsift.functions.scoring import SENTINEL_LABEL, SENTINEL_SCORE
 from claimsift.functions.text import ASCII_WS_RUN_PY, word_tokens
 
@@ -89,6 +89,7 @@ class LinearTextModel:
             "token_id", "class_id", "weight"
         )
         self._special: dict[int, list[float]] | None = None
+        self._n_ids: int | None = None
 
     @classmethod
     def from_tables(
@@ -102,6 +103,18 @@ class LinearTextModel:
     def num_classes(self) -> int:
         return self.settings.num_classes
 
+    def count_ids(self) -> int:
+        """One above the highest token id; raises ``ModelTooLarge`` for a model too large to broadcast."""
+        if self._n_ids is None:
+            s = self.settings
+            tables = self.vocabulary.select("token_id").unionAll(self.weights.select("token_id"))
+            found = tables.agg(F.max("token_id").alias("top"), F.count(F.lit(1)).alias("rows")).first()
+            n_ids = 1 + max(found["top"] or 0, s.bos_id, s.eos_id, s.unk_id)
+            if max(n_ids * self.num_classes, found["rows"]) > MAX_MODEL_CELLS:
+                raise ModelTooLarge(f"{n_ids} ids x {self.num_classes} classes exceeds {MAX_MODEL_CELLS} weights")
+            self._n_ids = n_ids
+        return self._n_ids
+
     def weight_vectors(self) -> DataFrame:
         """One row per token id with its ``array<double>`` of class weights (absent = 0)."""
         k = self.num_classes
@@ -113,8 +126,8 @@ class LinearTextModel:
 
     def token_lookup(self) -> DataFrame:
         """Vocabulary tokens with their id and weight vector, checked for size."""
-        lookup = self.vocabulary.join(self.weight_vectors(), "token_id", "left")
-        return bounded_broadcast(lookup, BROADCAST_MAX_ROWS)
+        self.count_ids()
+        return F.broadcast(self.vocabulary.join(self.weight_vectors(), "token_id", "left"))
 
     def special_weights(self) -> dict[int, list[float]]:
         """Weight vectors of the start, end and unknown ids (zeros when absent)."""
@@ -170,7 +183,8 @@ class LinearTextModel:
         toks = df.filter(F.col(text_col).isNotNull()).select(
             *key, F.posexplode(framed).alias("pos", "token"), F.size(framed).alias("_len")
         )
-        vocab = bounded_broadcast(self.vocabulary, BROADCAST_MAX_ROWS)
+        self.count_ids()
+        vocab = F.broadcast(self.vocabulary)
         ids = toks.join(vocab, "token", "left").select(
             *key,
             F.when(F.col("pos") == 0, F.lit(s.bos_id))
@@ -179,7 +193,7 @@ class LinearTextModel:
             .alias("id"),
         )
         counts = ids.groupBy(*key, "id").agg(F.count(F.lit(1)).cast("double").alias("c"))
-        weights = bounded_broadcast(self.weight_vectors().withColumnRenamed("token_id", "id"), BROADCAST_MAX_ROWS)
+        weights = F.broadcast(self.weight_vectors().withColumnRenamed("token_id", "id"))
         joined = counts.join(weights, "id", "left")
         sums = joined.groupBy(*key).agg(
             *[F.sum(F.col("c") * F.coalesce(F.col("w")[c], F.lit(0.0))).alias(f"_z{c}") for c in range(k)],
@@ -193,24 +207,11 @@ class LinearTextModel:
     # ---- Arrow path ----------------------------------------------------
 
     def local_arrays(self) -> tuple[dict[str, int], np.ndarray]:
-        """The vocabulary as a dict and the weights as an (ids x classes) matrix.
-
-        Each table is fetched through Arrow with a row limit one above the
-        bound, so an oversized model is refused without being collected.
-        """
-        k = self.num_classes
-        vocab_pdf = self.vocabulary.limit(MAX_MODEL_CELLS + 1).toPandas()
-        weights_pdf = self.weights.limit(MAX_MODEL_CELLS + 1).toPandas()
-        s = self.settings
-        n_ids = 1 + max(
-            int(vocab_pdf["token_id"].max()) if len(vocab_pdf) else 0,
-            int(weights_pdf["token_id"].max()) if len(weights_pdf) else 0,
-            s.bos_id, s.eos_id, s.unk_id,
-        )
-        if max(len(vocab_pdf), len(weights_pdf), n_ids * k) > MAX_MODEL_CELLS:
-            raise ModelTooLarge(f"{n_ids} ids x {k} classes exceeds {MAX_MODEL_CELLS} weights")
+        """The vocabulary as a dict and the weights as an (ids x classes) matrix, both of checked size."""
+        n_ids = self.count_ids()
+        vocab_pdf, weights_pdf = self.vocabulary.toPandas(), self.weights.toPandas()
         vocab = dict(zip(vocab_pdf["token"].tolist(), vocab_pdf["token_id"].astype(int).tolist()))
-        w = np.zeros((n_ids, k), dtype=np.float64)
+        w = np.zeros((n_ids, self.num_classes), dtype=np.float64)
         np.add.at(
             w,
             (weights_pdf["token_id"].to_numpy(dtype=np.int64), weights_pdf["class_id"].to_numpy(dtype=np.int64)),

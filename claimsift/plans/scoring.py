@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.distributed import spread_small_input
 from claimsift.functions.scoring import argmax_class, cross_entropy, probabilities, top_probability
 from claimsift.operators import metrics
 from claimsift.operators.feed import FEED_COLUMNS, distinct_versions
@@ -60,8 +59,8 @@ def claim_probabilities(logits: DataFrame) -> DataFrame:
 def example_predictions(labelled: DataFrame, model: LinearTextModel) -> DataFrame:
     """Usable labelled examples with logits, prediction, unrounded score and loss."""
     examples = usable_examples(labelled)
-    z = model.logits(examples, ["example_id"], "text")
-    return z.join(examples.select("example_id", "target_class"), "example_id").select(
+    # The class travels in the key, so the table is read and de-duplicated once.
+    return model.logits(examples, ["example_id", "target_class"], "text").select(
         "example_id",
         "target_class",
         argmax_class("logits").alias("predicted"),
@@ -79,10 +78,10 @@ def score_recent(
     The date predicate compares the bare column with a literal, so it reaches
     the Parquet scan (and partition pruning) unchanged. Every kept row is
     scored, repeats included; the claim date is replaced by the run date. The
-    plan has no shuffle unless the input is too small to occupy every core.
+    plan has no shuffle at any size.
     """
     cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=lookback_days)).isoformat()
-    recent = spread_small_input(feed.filter(F.col(date_col) >= F.lit(cutoff).cast("date")))
+    recent = feed.filter(F.col(date_col) >= F.lit(cutoff).cast("date"))
     predictor = model.predict_text(feed.sparkSession)
     scored = with_prediction(recent, predictor, text_col)
     return scored.withColumns(

@@ -118,11 +118,11 @@ def merge_latest(
     others = [c for c in cols if c not in key and c != order_col and c not in union_sets]
     best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others], F.col(BUCKET_COL)))
     sets = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in union_sets]
-    # Reduce per key first (map-side partial aggregation collapses a hot key),
-    # then gather each bucket into one task so a merge writes one file per bucket.
+    # Reduce per key first (map-side partial aggregation collapses a hot key), then
+    # gather each bucket; adaptive execution splits a large one over several tasks.
     reduced = merged.groupBy(BUCKET_COL, *key).agg(best.alias("_b"), *sets).select(
         *key, *[F.col(f"_b.{c}").alias(c) for c in [order_col, *others, BUCKET_COL]], *union_sets
-    ).select(*cols, BUCKET_COL).repartition(BUCKET_COL)
+    ).select(*cols, BUCKET_COL).hint("rebalance", F.col(BUCKET_COL))
     from claimsift.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
