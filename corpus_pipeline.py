@@ -32,11 +32,17 @@ def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the least id."""
-    groups = simhash_join.near_duplicates(docs, shingle=3, distance=3)
-    spare = groups.where("doc_id != component_id").select("doc_id").distinct()
-    rest = docs.join(spare, "doc_id", "left_anti")
-    return rest.select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the least id.
+
+    Documents are told apart by id and text, so different texts under one id are
+    judged on their own, and of repeated rows one stays. Null ids come last.
+    """
+    unnamed = F.col("doc_id").isNull()
+    row = F.struct(unnamed.alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("digest"))
+    keyed = docs.withColumn("__row", row)
+    groups = simhash_join.near_duplicates(keyed, key="__row", shingle=3, distance=3)
+    spare = groups.where("__row != component_id").select("__row").distinct()
+    return keyed.join(spare, "__row", "left_anti").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

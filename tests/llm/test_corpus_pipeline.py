@@ -31,3 +31,14 @@ def test_stages_keep_one_clean_copy(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "piece_ids" in result.columns and result.where("not exact").count() == 0
     assert {r["doc_id"] for r in result.select("doc_id").collect()} <= set(range(40))
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(3)
+    # Made-up texts: a and b share id 5, and b has an earlier copy; c has no id; d occurs in two equal rows.
+    a, b, c, d = (" ".join(str(rng.randint(0, 10**6)) for _ in range(80)) for _ in range(4))
+    rows = [(5, a), (5, b), (3, b), (9, a), (None, c), (None, c), (None, b), (7, d), (7, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.near_duplicate_stage(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, a), (3, b), (None, c), (7, d)], key=str)
+    assert corpus_pipeline.near_duplicate_stage(spark, docs.limit(0), "").collect() == []
