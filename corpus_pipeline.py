@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm import jobs, language_id, piece_lattice, quality_rules, simhash_join
+from claimsift.llm.texts import saved
 from claimsift.session import work_dir
 from claimsift.sources.tables import read_table
 
@@ -41,8 +42,13 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     row = F.struct(unnamed.alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("digest"))
     keyed = docs.withColumn("__row", row)
     groups = simhash_join.near_duplicates(keyed, key="__row", shingle=3, distance=3)
-    spare = groups.where("__row != component_id").select("__row").distinct()
-    return keyed.join(spare, "__row", "left_anti").dropDuplicates(["__row"]).select(*docs.columns)
+    # Only ids are shuffled: most texts just pass, and few rows are repeated.
+    found = saved(groups.groupBy("__row").agg(
+        F.max(F.col("__row") != F.col("component_id")).alias("spare"), (F.count(F.lit(1)) > 1).alias("repeated")
+    ).where("spare or repeated"))
+    single = keyed.join(found.select("__row"), "__row", "left_anti")
+    repeated = keyed.join(found.where("not spare").select("__row"), "__row").dropDuplicates(["__row"])
+    return single.select(*docs.columns).unionAll(repeated.select(*docs.columns))
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
