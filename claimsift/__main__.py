@@ -23,11 +23,11 @@ import sys
 
 def jobs() -> dict:
     """Every job of the form ``job(spark, tables)`` in the plans and streaming modules."""
-    from claimsift.plans import feed, ingest, labelled, prediction_log, predictor, runs, scoring, steps, training
+    from claimsift.plans import feed, ingest, labelled, model_review, prediction_log, predictor, runs, scoring, steps, training
     from claimsift.streaming import feed_streams
 
     found = {}
-    for mod in (feed, ingest, labelled, prediction_log, predictor, runs, scoring, steps, training, feed_streams):
+    for mod in (feed, ingest, labelled, model_review, prediction_log, predictor, runs, scoring, steps, training, feed_streams):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             returns = inspect.signature(fn).return_annotation

@@ -292,3 +292,28 @@ def hazard_claims_by_dealer(latest: DataFrame, current_claims: DataFrame) -> Dat
     )
     ranked = global_rank(counts, [F.col("n_total").desc(), F.col("dealer_code").asc()])
     return ranked.select("dealer_code", "n_fire", "n_fuel", "n_total", F.col("rank").cast("int"))
+
+
+def hazard_surges_by_model_code(log: DataFrame, weeks: int = 8) -> DataFrame:
+    """Product models and hazard classes ranked each week by how far new claims exceed their recent average.
+
+    A claim is new in the week of its first run. The average covers the
+    ``weeks`` weeks before; weeks without claims count 0, and the first
+    ``weeks`` weeks of the log are left out, since their average is not whole.
+    """
+    start = log.agg(F.to_date(F.date_trunc("week", F.min("rec_create_date"))).alias("week")).first()["week"]
+    first_run = log.groupBy("claim_id").agg(F.min("rec_create_date").alias("first_run"))
+    claims = latest_prediction_per_claim(log).where(F.col("label").isin(HAZARD_LABELS)).join(first_run, "claim_id")
+    counts = claims.groupBy(
+        F.to_date(F.date_trunc("week", "first_run")).alias("week_start"), "model_code", "label"
+    ).agg(F.count(F.lit(1)).alias("n_claims"))
+    day = F.unix_date("week_start")
+    before = Window.partitionBy("model_code", "label").orderBy(day).rangeBetween(-7 * weeks, -1)
+    order = [F.col("excess").desc(), F.col("n_claims").desc(), "model_code", "label"]
+    return (
+        counts.withColumn("baseline", F.coalesce(F.sum("n_claims").over(before), F.lit(0)) / F.lit(float(weeks)))
+        .where(F.col("week_start") >= F.date_add(F.lit(start).cast("date"), 7 * weeks))
+        .withColumn("excess", F.col("n_claims") - F.col("baseline"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("week_start").orderBy(*order)))
+        .select("week_start", "model_code", "label", "n_claims", "baseline", "excess", "rank")
+    )

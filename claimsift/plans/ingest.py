@@ -172,12 +172,12 @@ WHERE rn = 1
 
 
 def _incremental_sql() -> str:
-    from claimsift.plans.scoring import _ARGMAX, _EXPSUM, PINNED_MODEL, _logits_sql
+    from claimsift.plans.scoring import ARGMAX_SQL, _EXPSUM, PINNED_MODEL, logits_sql
 
     src = "SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL"
     return f"""
-WITH {_logits_sql(src, "claim_id, ingest_ts", "Narrative")},
-p AS (SELECT claim_id, ingest_ts, {_ARGMAX} AS label, (1.0 / {_EXPSUM}) AS score FROM z),
+WITH {logits_sql(src, "claim_id, ingest_ts", "Narrative")},
+p AS (SELECT claim_id, ingest_ts, {ARGMAX_SQL} AS label, (1.0 / {_EXPSUM}) AS score FROM z),
 v AS (SELECT DISTINCT claim_id, ingest_ts FROM claim_narratives)
 SELECT v.claim_id, v.ingest_ts, coalesce(p.label, 99) AS label,
        CAST(coalesce(floor(p.score * 1000 + 0.5) / 1000, 0.0) AS FLOAT) AS score,

@@ -102,6 +102,11 @@ def hazard_claims_by_dealer(spark: SparkSession, tables: str) -> DataFrame:
     return ops.hazard_claims_by_dealer(_latest(spark, tables), claims)
 
 
+def hazard_surges_by_model_code(spark: SparkSession, tables: str) -> DataFrame:
+    """Product models and hazard classes ranked each week by how far new claims exceed their recent average."""
+    return ops.hazard_surges_by_model_code(_log(spark, tables))
+
+
 # Latest prediction per claim, shared by several reports below.
 LATEST_CTE = """
 latest AS (
@@ -248,3 +253,16 @@ SELECT dealer_code, n_fire, n_fuel, n_fire + n_fuel AS n_total,
        CAST(row_number() OVER (ORDER BY n_fire + n_fuel DESC, dealer_code) AS INTEGER) AS rank
 FROM c
 """
+
+HAZARD_SURGES_BY_MODEL_CODE_SQL = f"""
+WITH {LATEST_CTE},
+f AS (SELECT claim_id, date_trunc('week', min(rec_create_date))::DATE AS week_start FROM prediction_log GROUP BY claim_id),
+c AS (SELECT f.week_start, l.model_code, l.label, count(*) AS n_claims
+      FROM latest l JOIN f ON f.claim_id = l.claim_id WHERE l.label BETWEEN 1 AND 7 GROUP BY ALL),
+b AS (SELECT c.*, coalesce((SELECT sum(p.n_claims) FROM c p WHERE p.model_code = c.model_code AND p.label = c.label
+        AND p.week_start < c.week_start AND p.week_start >= c.week_start - INTERVAL 56 DAY), 0) / 8 AS baseline
+      FROM c WHERE c.week_start >= (SELECT min(week_start) FROM f) + INTERVAL 56 DAY)
+SELECT week_start, model_code, label, n_claims, baseline, n_claims - baseline AS excess,
+       row_number() OVER (PARTITION BY week_start ORDER BY n_claims - baseline DESC, n_claims DESC, model_code, label)::INTEGER AS rank
+FROM b
+"""

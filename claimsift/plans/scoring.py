@@ -9,6 +9,7 @@ plan is one narrow stage from the pruned, filtered scan to the append.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from claimsift.operators.model import LinearTextModel, with_prediction
 from claimsift.operators.prepare import usable_examples
 from claimsift.session import work_dir
 from claimsift.sources import sinks
-from claimsift.sources.tables import read_table
+from claimsift.sources.tables import read_table, table_path
 
 PINNED_MODEL = "models:/hazard_type_classifier/16"
 RUN_DATE = "2026-06-30"
@@ -77,7 +78,7 @@ def score_recent(
 
     The date predicate compares the bare column with a literal, so it reaches
     the Parquet scan (and partition pruning) unchanged. Every kept row is
-    scored, repeats included; the claim date is replaced by the run date. The
+    scored, repeats included, and ``rec_create_date`` becomes the run date. The
     plan has no shuffle at any size.
     """
     cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=lookback_days)).isoformat()
@@ -85,7 +86,7 @@ def score_recent(
     predictor = model.predict_text(feed.sparkSession)
     scored = with_prediction(recent, predictor, text_col)
     return scored.withColumns(
-        {date_col: F.lit(as_of).cast("date"), "rec_create_by": F.lit(model.settings.model_uri)}
+        {"rec_create_date": F.lit(as_of).cast("date"), "rec_create_by": F.lit(model.settings.model_uri)}
     )
 
 
@@ -124,7 +125,7 @@ def score_table(
     ``source`` and ``target`` are catalog table names or storage paths. Rows
     dated on or after ``as_of`` (default: today, UTC) minus ``lookback_days``
     are kept; every input column passes through, the prediction lands in
-    ``label_col`` and ``score_col``, the date column is stamped with
+    ``label_col`` and ``score_col``, ``rec_create_date`` is stamped with
     ``as_of`` and ``rec_create_by`` with the model URI. One ``as_of`` serves
     both the cut-off and the stamp. Returns the rows appended by this run.
     """
@@ -138,6 +139,26 @@ def score_table(
     return out
 
 
+def replay_scoring(feed: DataFrame, model: LinearTextModel, start: str, end: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The log rows that daily runs with ``model`` from ``start`` to ``end`` would have appended.
+
+    A feed row takes part in every run from its arrival until its claim date
+    leaves the look-back. It is scored once and then repeated for these runs.
+    """
+    oldest = (dt.date.fromisoformat(start) - dt.timedelta(days=lookback_days)).isoformat()
+    rows = feed.where(F.col("rec_create_date") >= F.lit(oldest).cast("date")).select(
+        "claim_id", "source", "model_code", "country", "ingest_ts", "Narrative",
+        F.greatest(F.to_date("ingest_ts"), F.lit(start).cast("date")).alias("first_run"),
+        F.least(F.date_add("rec_create_date", lookback_days), F.lit(end).cast("date")).alias("last_run"),
+    ).where("first_run <= last_run")
+    scored = with_prediction(rows, model.predict_text(feed.sparkSession), "Narrative")
+    return scored.select(
+        "claim_id", "source", "model_code", "country", "ingest_ts", "label", "score",
+        F.explode(F.sequence("first_run", "last_run")).alias("rec_create_date"),
+        F.lit(model.settings.model_uri).alias("rec_create_by"),
+    )
+
+
 # ---- jobs over a folder of tables ----------------------------------------
 
 
@@ -248,10 +269,37 @@ def publish_model_version(spark: SparkSession, tables: str, registry: str | None
     return save_model(spark, model, registry, "hazard_type_classifier", 17)
 
 
+def score_any_table(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Two daily scoring runs over the labelled texts, appended to one predictions table."""
+    target = target or work_dir(spark, "scored_table")
+    model = pinned_model(spark, tables, "models:/hazard_type_classifier/15")
+    source = table_path(tables, "labelled_claims", spark)
+    for as_of in ("2026-06-29", RUN_DATE):
+        score_table(spark, model, source, target, text_col="text", date_col="labelled_at", as_of=as_of).unpersist()
+    return sinks.read_target(spark, target)
+
+
+# First and last run date of each model version in the rebuilt year.
+MODEL_PERIODS = {
+    "models:/hazard_type_classifier/14": ("2025-07-01", "2025-10-28"),
+    "models:/hazard_type_classifier/15": ("2025-10-29", "2026-02-25"),
+    "models:/hazard_type_classifier/16": ("2026-02-26", "2026-06-30"),
+}
+
+
+def rebuild_prediction_log(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Rebuild a year of the predictions log by replaying each day's run with that day's model version."""
+    target = target or work_dir(spark, "rebuilt_log")
+    feed = read_table(spark, tables, "claim_narratives")
+    runs = [replay_scoring(feed, pinned_model(spark, tables, uri), *period) for uri, period in MODEL_PERIODS.items()]
+    sinks.write_once(reduce(DataFrame.unionAll, runs), target)
+    return sinks.read_target(spark, target)
+
+
 # ---- the same results in SQL ----------------------------------------------
 
 
-def _logits_sql(source: str, key: str, text: str, uri: str = PINNED_MODEL) -> str:
+def logits_sql(source: str, key: str, text: str, uri: str = PINNED_MODEL) -> str:
     """CTEs ``seq`` and ``z`` computing logits over ``src`` for the model ``uri``."""
     return f"""
 src AS ({source}),
@@ -279,10 +327,10 @@ z AS (
 _CLAIMS_SRC = "SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL"
 _EXAMPLES_SRC = """SELECT DISTINCT example_id, text, target_class FROM labelled_claims
                    WHERE text IS NOT NULL AND target_class IS NOT NULL"""
-_CLAIM_LOGITS = _logits_sql(_CLAIMS_SRC, "claim_id, ingest_ts", "Narrative")
-_EXAMPLE_LOGITS = _logits_sql(_EXAMPLES_SRC, "example_id", "text")
+_CLAIM_LOGITS = logits_sql(_CLAIMS_SRC, "claim_id, ingest_ts", "Narrative")
+_EXAMPLE_LOGITS = logits_sql(_EXAMPLES_SRC, "example_id", "text")
 
-_ARGMAX = "(list_position(logits, list_max(logits)) - 1)::INTEGER"
+ARGMAX_SQL = "(list_position(logits, list_max(logits)) - 1)::INTEGER"
 _EXPSUM = "list_sum(list_transform(logits, lambda x: exp(x - list_max(logits))))"
 
 CLASS_LOGITS_SQL = f"""
@@ -295,14 +343,14 @@ CLASS_PROBABILITIES_SQL = f"""
 WITH {_CLAIM_LOGITS}
 SELECT claim_id, ingest_ts,
        list_transform(logits, lambda x: exp(x - list_max(logits)) / {_EXPSUM}) AS probs,
-       {_ARGMAX} AS label, 1.0 / {_EXPSUM} AS score
+       {ARGMAX_SQL} AS label, 1.0 / {_EXPSUM} AS score
 FROM z
 """
 
 _EXAMPLE_PREDICTIONS = f"""
 WITH {_EXAMPLE_LOGITS},
 pred AS (
-  SELECT z.example_id, src.target_class, {_ARGMAX} AS predicted, 1.0 / {_EXPSUM} AS score,
+  SELECT z.example_id, src.target_class, {ARGMAX_SQL} AS predicted, 1.0 / {_EXPSUM} AS score,
          list_max(logits) + ln({_EXPSUM}) - logits[src.target_class + 1] AS loss
   FROM z JOIN src ON z.example_id = src.example_id)
 """
@@ -348,8 +396,8 @@ SELECT bin, n, mean_score, accuracy, gap, sum(n * gap) OVER () / sum(n) OVER ()
 """
 
 SCORE_RECENT_CLAIMS_SQL = f"""
-WITH {_logits_sql("SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL", "claim_id, ingest_ts", "Narrative")},
-p AS (SELECT claim_id, ingest_ts, {_ARGMAX} AS label, (1.0 / {_EXPSUM}) AS score FROM z)
+WITH {logits_sql("SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL", "claim_id, ingest_ts", "Narrative")},
+p AS (SELECT claim_id, ingest_ts, {ARGMAX_SQL} AS label, (1.0 / {_EXPSUM}) AS score FROM z)
 SELECT c.claim_id, c.source, c.model_code, c.dealer_code, c.country, c.mileage, c.Narrative,
        DATE '{RUN_DATE}' AS rec_create_date, c.ingest_ts,
        coalesce(p.label, 99) AS label,
@@ -360,8 +408,8 @@ WHERE c.rec_create_date >= DATE '{RUN_DATE}' - INTERVAL 7 DAY
 """
 
 RESCORE_DATE_RANGE_SQL = f"""
-WITH {_logits_sql("SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL AND rec_create_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'", "claim_id, ingest_ts", "Narrative")},
-p AS (SELECT claim_id, ingest_ts, {_ARGMAX} AS label, (1.0 / {_EXPSUM}) AS score FROM z),
+WITH {logits_sql("SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL AND rec_create_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'", "claim_id, ingest_ts", "Narrative")},
+p AS (SELECT claim_id, ingest_ts, {ARGMAX_SQL} AS label, (1.0 / {_EXPSUM}) AS score FROM z),
 c AS (SELECT DISTINCT * FROM claim_narratives WHERE rec_create_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31')
 SELECT c.claim_id, c.source, c.model_code, c.dealer_code, c.country, c.mileage, c.Narrative, c.ingest_ts,
        c.rec_create_date AS claim_date, DATE '{RUN_DATE}' AS rec_create_date,
@@ -382,3 +430,24 @@ FROM model_versions WHERE model_uri = '{PINNED_MODEL}'
 LABEL_NOISE_AUDIT_SQL = f"""{_EXAMPLE_PREDICTIONS}
 SELECT example_id, target_class, predicted, score FROM pred WHERE predicted <> target_class AND score >= 0.9
 """
+
+_SCORE = "CAST(coalesce(floor(p.score * 1000 + 0.5) / 1000, 0.0) AS FLOAT)"
+
+SCORE_ANY_TABLE_SQL = f"""
+WITH {logits_sql("SELECT DISTINCT text FROM labelled_claims WHERE text IS NOT NULL", "text", "text", "models:/hazard_type_classifier/15")},
+p AS (SELECT text, {ARGMAX_SQL} AS label, 1.0 / {_EXPSUM} AS score FROM z)
+SELECT l.*, coalesce(p.label, 99) AS label, {_SCORE} AS score, d.d AS rec_create_date,
+       'models:/hazard_type_classifier/15' AS rec_create_by
+FROM (VALUES (DATE '2026-06-29'), (DATE '2026-06-30')) d(d)
+JOIN labelled_claims l ON l.labelled_at >= d.d - INTERVAL 7 DAY
+LEFT JOIN p ON p.text = l.text
+"""
+
+REBUILD_PREDICTION_LOG_SQL = " UNION ALL ".join(f"""(
+WITH {logits_sql(_CLAIMS_SRC, "claim_id, ingest_ts", "Narrative", uri)},
+p AS (SELECT claim_id, ingest_ts, {ARGMAX_SQL} AS label, 1.0 / {_EXPSUM} AS score FROM z),
+d AS (SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY))::DATE AS d)
+SELECT c.claim_id, c.source, c.model_code, c.country, c.ingest_ts, coalesce(p.label, 99) AS label, {_SCORE} AS score,
+       d.d AS rec_create_date, '{uri}' AS rec_create_by
+FROM claim_narratives c JOIN d ON c.ingest_ts::DATE <= d.d AND c.rec_create_date >= d.d - INTERVAL 7 DAY
+LEFT JOIN p ON p.claim_id = c.claim_id AND p.ingest_ts = c.ingest_ts)""" for uri, (first, last) in MODEL_PERIODS.items())

@@ -161,14 +161,14 @@ SELECT 'models:/hazard_type_classifier/17' AS model_uri, token_id, class_id, wei
 FROM model_weights WHERE model_uri = '{scoring.PINNED_MODEL}'
 """
 
-_PREDICT = scoring._logits_sql(
+_PREDICT = scoring.logits_sql(
     "SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL",
     "claim_id, ingest_ts", "Narrative",
 )
 
 PREDICT_TEXT_SQL = f"""
 WITH {_PREDICT},
-p AS (SELECT claim_id, ingest_ts, {scoring._ARGMAX} AS label, 1.0 / {scoring._EXPSUM} AS score FROM z),
+p AS (SELECT claim_id, ingest_ts, {scoring.ARGMAX_SQL} AS label, 1.0 / {scoring._EXPSUM} AS score FROM z),
 v AS (SELECT DISTINCT claim_id, ingest_ts FROM claim_narratives)
 SELECT v.claim_id, v.ingest_ts, coalesce(p.label, 99) AS label, coalesce(p.score, 0.0) AS score
 FROM v LEFT JOIN p ON v.claim_id = p.claim_id AND v.ingest_ts = p.ingest_ts

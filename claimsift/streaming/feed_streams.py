@@ -268,12 +268,12 @@ GROUP BY model_code, rec_create_date, label HAVING count(DISTINCT claim_id) >= 5
 
 
 def _stream_score_sql() -> str:
-    from claimsift.plans.scoring import _ARGMAX, _EXPSUM, PINNED_MODEL, _logits_sql
+    from claimsift.plans.scoring import ARGMAX_SQL, _EXPSUM, PINNED_MODEL, logits_sql
 
     src = "SELECT DISTINCT claim_id, ingest_ts, Narrative FROM claim_narratives WHERE Narrative IS NOT NULL"
     return f"""
-WITH {_logits_sql(src, "claim_id, ingest_ts", "Narrative")},
-p AS (SELECT claim_id, ingest_ts, {_ARGMAX} AS label, (1.0 / {_EXPSUM}) AS score FROM z),
+WITH {logits_sql(src, "claim_id, ingest_ts", "Narrative")},
+p AS (SELECT claim_id, ingest_ts, {ARGMAX_SQL} AS label, (1.0 / {_EXPSUM}) AS score FROM z),
 v AS (SELECT DISTINCT claim_id, ingest_ts, model_code FROM claim_narratives
       WHERE rec_create_date IS NOT NULL AND rec_create_date >= CAST(ingest_ts AS DATE) - INTERVAL 7 DAY)
 SELECT v.claim_id, v.ingest_ts, v.model_code, coalesce(p.label, 99) AS label,
