@@ -126,7 +126,8 @@ def fit_linear(
     result.predictions = val_scored.withColumn("split", F.lit("val")).unionByName(
         tested.withColumn("split", F.lit("test"))
     )
-    train.unpersist()
+    for used in (train, val, test):
+        used.unpersist()
     return result
 
 

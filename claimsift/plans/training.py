@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import types as T
 
 from claimsift.operators import metrics
 from claimsift.operators import prepare as prep
-from claimsift.operators.fitting import fit_linear, fit_logistic
+from claimsift.operators.fitting import FitResult, fit_linear, fit_logistic
 from claimsift.operators.model import LinearTextModel, ModelSettings
 from claimsift.operators.registry import model_uri, next_version, save_model
 from claimsift.operators.train import LinearParams, TrainSettings, unmasked_sequence
@@ -79,26 +81,21 @@ def fit_classifier(spark: SparkSession, tables: str, family: str = "linear") ->
     return fit.predictions.select("example_id", "split", "label", "prediction", "score")
 
 
-def train_classifier(
-    spark: SparkSession, labelled: DataFrame, vocabulary: DataFrame, out: str, text_col: str = "text",
-    label_col: str = "target_class", id_col: str = "example_id", name: str = MODEL_NAME, max_epochs: int = MAX_EPOCHS,
-    patience: int = PATIENCE, **settings,
-) -> DataFrame:
-    """A whole training run on any labelled table: validate, prepare, train with early stopping, test, log and save.
-
-    ``settings`` are fields of ``TrainSettings``, such as ``batch_size`` or
-    ``learning_rate``. Writes under ``out``: ``run_params``, ``run_metrics``,
-    ``test_report``, ``quarantine`` and the fitted model as the next version of
-    ``name`` in the registry ``models``, loadable for scoring with
-    ``registry.load_model``. Returns the run's metric rows.
-    """
-    rows = labelled.select(
+def _as_examples(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    return labelled.select(
         F.col(id_col).alias("example_id"), F.col(text_col).alias("text"), F.col(label_col).cast("long").alias("target_class")
     )
-    k = prep.require_valid_classes(rows)
-    prepared = prep.prepare_training_examples(rows, vocabulary)
-    settings = TrainSettings(num_classes=k, vocab_size=_vocab_size(vocabulary), **settings)
-    run_name = f"{name}:{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d-%H%M%S')}"
+
+
+def _new_run_name(name: str) -> str:
+    return f"{name}:{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d-%H%M%S')}"
+
+
+def _fit_and_log(
+    spark: SparkSession, prepared: prep.PreparedExamples, settings: TrainSettings, run_name: str, out: str,
+    max_epochs: int, patience: int,
+) -> FitResult:
+    """Train and test on prepared examples; append the run's settings, metrics and test report under ``out``."""
     params = [
         ("tokenizer_type", "ascii_whitespace_words"), ("tokenizer_vocab_size", str(settings.vocab_size)),
         ("batch_size", str(settings.batch_size)),
@@ -107,7 +104,6 @@ def train_classifier(
         ("early_stopping_patience", str(patience)), ("n_quarantined", str(prepared.n_quarantined)),
         *[(f"{s}_size", str(prepared.sizes.get(s, 0))) for s in ("train", "val", "test")],
     ]
-    sinks.append_table(prepared.quarantine, f"{out}/quarantine")
     fit = fit_linear(spark, prepared.examples, settings, max_epochs, patience)
     if fit.stopped_early:
         params.append(("termination_reason", "no_improvement"))
@@ -117,25 +113,106 @@ def train_classifier(
     sinks.append_table(report.withColumn("run_name", F.lit(run_name)), f"{out}/test_report")
     history = spark.createDataFrame([(run_name, *row) for row in fit.history], RUN_METRICS_SCHEMA)
     sinks.append_table(history.withColumn("logged_at", F.localtimestamp()), f"{out}/run_metrics")
+    fit.test_pairs.unpersist()
+    return fit
+
+
+def _save_fitted(
+    spark: SparkSession, fit: FitResult, settings: TrainSettings, rows: DataFrame, vocabulary: DataFrame, out: str, name: str
+) -> None:
+    """Save the fitted model as the next version of ``name``, with a text that it accepts for whoever tries it out."""
     registry = f"{out}/models"
     version = next_version(spark, registry, name)
     model = fitted_model(spark, fit.params, settings, vocabulary, model_uri(name, version))
-    # A text that the saved model accepts, for whoever tries it out.
     example = prep.usable_examples(rows).agg(F.min_by("text", "example_id")).first()[0]
     save_model(spark, model, registry, name, version, input_example=example)
-    fit.test_pairs.unpersist()
+
+
+def train_classifier(
+    spark: SparkSession, labelled: DataFrame, vocabulary: DataFrame, out: str, text_col: str = "text",
+    label_col: str = "target_class", id_col: str = "example_id", name: str = MODEL_NAME, max_epochs: int = MAX_EPOCHS,
+    patience: int = PATIENCE, **settings,
+) -> DataFrame:
+    """A whole training run on any labelled table: validate, prepare, train with early stopping, test, log and save.
+
+    ``settings`` are fields of ``TrainSettings``, such as ``batch_size`` or
+    ``learning_rate``. Writes under ``out``: ``run_params``, ``run_metrics``,
+    ``test_report``, ``quarantine`` and the fitted model as the next version of
+    ``name`` in the registry ``models``, loadable for scoring with
+    ``registry.load_model``. Returns the run's metric rows.
+    """
+    rows = _as_examples(labelled, id_col, text_col, label_col)
+    k = prep.require_valid_classes(rows)
+    prepared = prep.prepare_training_examples(rows, vocabulary)
+    sinks.append_table(prepared.quarantine, f"{out}/quarantine")
+    settings = TrainSettings(num_classes=k, vocab_size=_vocab_size(vocabulary), **settings)
+    run_name = _new_run_name(name)
+    fit = _fit_and_log(spark, prepared, settings, run_name, out, max_epochs, patience)
+    _save_fitted(spark, fit, settings, rows, vocabulary, out, name)
     prepared.examples.unpersist()
     return spark.read.parquet(f"{out}/run_metrics").filter(F.col("run_name") == run_name).select(
         "run_name", "key", "step", "value"
     )
 
 
+def sweep_settings(
+    spark: SparkSession, labelled: DataFrame, vocabulary: DataFrame, out: str, batch_sizes: tuple[int, ...],
+    learning_rates: tuple[float, ...], name: str = MODEL_NAME, max_epochs: int = MAX_EPOCHS, patience: int = PATIENCE,
+) -> DataFrame:
+    """One whole run per batch size and learning rate over the same split; only the best model is saved.
+
+    The best run has the lowest validation loss; ties go to the smaller batch,
+    then to the smaller rate. The driver holds the settings and the best
+    weights so far. Logs and model go where ``train_classifier`` puts them.
+    """
+    rows = _as_examples(labelled, "example_id", "text", "target_class")
+    k = prep.require_valid_classes(rows)
+    prepared = prep.prepare_training_examples(rows, vocabulary)
+    sinks.append_table(prepared.quarantine, f"{out}/quarantine")
+    vocab_size, prefix, runs, best = _vocab_size(vocabulary), _new_run_name(name), [], None
+    for batch_size, rate in product(sorted(batch_sizes), sorted(learning_rates)):
+        settings = TrainSettings(num_classes=k, vocab_size=vocab_size, batch_size=batch_size, learning_rate=rate)
+        run_name = f"{prefix}:batch={batch_size}:rate={rate}"
+        fit = _fit_and_log(spark, prepared, settings, run_name, out, max_epochs, patience)
+        losses = [v for key, _, v in fit.history if key == "val_loss" and not math.isnan(v)]
+        f1 = next(v for key, _, v in fit.history if key == "test_f1_score")
+        loss = min(losses, default=None)
+        runs.append((run_name, batch_size, rate, fit.last_epoch + 1, loss, f1))
+        if best is None or (loss is not None and (best[0] is None or loss < best[0])):
+            best = loss, run_name, fit, settings
+    _, chosen, fit, settings = best
+    _save_fitted(spark, fit, settings, rows, vocabulary, out, name)
+    prepared.examples.unpersist()
+    return spark.createDataFrame(
+        [(*run, run[0] == chosen) for run in runs],
+        "run_name string, batch_size int, learning_rate double, n_epochs int, best_val_loss double, test_f1 double, selected boolean",
+    )
+
+
 def train_hazard_classifier(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """``train_classifier`` on the labelled claims; ``out`` defaults to a new folder under the shared checkpoint folder."""
     labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
     return train_classifier(spark, labelled, vocab, out or work_dir(spark, "training"))
 
 
+def train_hazard_triage(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Train a two-class model that tells safety hazards from harmless defects (class 0 of the labelled claims)."""
+    labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
+    triage = labelled.select(
+        "example_id", F.col("text").alias("narrative"), (F.col("target_class") != 0).cast("int").alias("is_hazard")
+    )
+    return train_classifier(
+        spark, triage, vocab, out or work_dir(spark, "triage"), text_col="narrative", label_col="is_hazard",
+        name="hazard_triage", patience=3, batch_size=8,
+    )
+
+
+def sweep_training_settings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Which batch size and learning rate suit the hazard classifier? The best run's model becomes a new version."""
+    labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
+    return sweep_settings(spark, labelled, vocab, out or work_dir(spark, "sweep"), (8, 16, 32), (0.2, 0.4))
+
+
 def retrain_and_score_recent_claims(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Train and register a new model version, load it by URI and score the last seven days.
 
