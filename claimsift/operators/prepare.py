@@ -146,11 +146,11 @@ def split_train_val_test(
 ) -> DataFrame:
     """Add ``split``: exact train/val/test sizes by rank of a seeded hash of the id.
 
-    The row count comes from the ranked (checkpointed) rows, so the source
-    plan runs once.
+    Ids must be unique. Only they are sorted; texts stay where the
+    de-duplication put them and meet their split there.
     """
     ranked = global_rank(
-        examples.withColumn("_h", seeded_hash(seed, F.col(id_col))), [F.col("_h"), F.col(id_col)], name="_r"
+        examples.select(id_col, seeded_hash(seed, F.col(id_col)).alias("_h")), [F.col("_h"), F.col(id_col)], name="_r"
     )
     n = ranked.agg(F.max("_r")).first()[0] or 0
     train_n, val_n, _ = split_sizes(n, holdout_fraction)
@@ -159,7 +159,7 @@ def split_train_val_test(
         .when(F.col("_r") <= train_n + val_n, F.lit("val"))
         .otherwise(F.lit("test"))
     )
-    return ranked.withColumn("split", split).drop("_h", "_r")
+    return examples.join(ranked.select(id_col, split.alias("split")), id_col).select(*examples.columns, "split")
 
 
 def assign_batches(

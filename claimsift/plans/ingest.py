@@ -21,11 +21,17 @@ from claimsift.sources.tables import read_table
 
 
 def _append_new_versions(rows: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Append rows whose (claim_id, ingest_ts) the target does not hold yet."""
+    """Append rows whose (claim_id, ingest_ts) the target does not hold yet.
+
+    Of a partitioned target only the partitions that ``rows`` touch are read.
+    """
     spark = rows.sparkSession
     if sinks.path_exists(spark, target):
-        held = spark.read.parquet(target).select(*VERSION_KEY)
-        rows = rows.join(held, VERSION_KEY, "left_anti")
+        held = spark.read.parquet(target)
+        if partition_by:
+            # One row per partition, here per claim date.
+            held = held.join(F.broadcast(rows.select(*partition_by).distinct()), partition_by, "left_semi")
+        rows = rows.join(held.select(*VERSION_KEY), VERSION_KEY, "left_anti")
     sinks.append_table(rows, target, partition_by)
 
 
