@@ -57,11 +57,12 @@ def explain_predictions(feed: DataFrame, model: LinearTextModel, k: int = 5) ->
     """The ``k`` tokens that speak most for each claim version's predicted class.
 
     A token's contribution is its strength for that class times its positions
-    within the model's length limit. Counting and ranking keep the partitioning
-    of the de-duplication, so texts are shuffled once.
+    within the model's length limit. Texts are scored before the
+    de-duplication, whose partitioning then serves counting and ranking too: the
+    job has one shuffle.
     """
-    versions = distinct_versions(feed.where(F.col("Narrative").isNotNull()).select(*VERSION_KEY, "Narrative"))
-    predicted = versions.withColumn("label", model.predict_text(feed.sparkSession)("Narrative")["label"])
+    label = model.predict_text(feed.sparkSession)("Narrative")["label"]
+    predicted = distinct_versions(feed.where(F.col("Narrative").isNotNull()).select(*VERSION_KEY, "Narrative", label.alias("label")))
     seen = F.slice(word_tokens("Narrative"), 1, model.settings.max_length - 2)
     counts = predicted.select(*VERSION_KEY, "label", F.explode(seen).alias("token")).groupBy(
         *VERSION_KEY, "label", "token"

@@ -6,7 +6,7 @@ import datetime as dt
 
 from claimsift.operators import model_review, predictions
 from claimsift.operators.model import LinearTextModel, ModelSettings
-from claimsift.plans.model_review import PREVIOUS_MODEL, compare_model_release
+from claimsift.plans.model_review import PREVIOUS_MODEL, compare_model_release, explain_predictions
 from claimsift.plans.scoring import PINNED_MODEL
 
 
@@ -54,3 +54,10 @@ def test_surges_count_quiet_weeks_and_ignore_repeats(spark):
     for table in (log, log.unionAll(log)):
         assert sorted(map(tuple, predictions.hazard_surges_by_model_code(table).collect())) == expected
     assert predictions.hazard_surges_by_model_code(log.limit(0)).collect() == []
+
+
+def test_explanation_scores_once_and_shuffles_the_feed_once(spark, small):
+    plan = explain_predictions(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    # One exchange of the feed, by claim version; the other one sums the model's weights.
+    assert plan.count("Exchange hashpartitioning") == 2
