@@ -12,15 +12,18 @@ texts on top of a small list of insults.
 
 from __future__ import annotations
 
+import heapq
 import math
 import unicodedata
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.llm import simhash_join
 from claimsift.llm.texts import labelled_texts, saved, score_texts
 
 # English insults that count before anything is learned.
@@ -41,6 +44,8 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 MIN_PREFIX, MAX_PREFIX = 4, 10
 # Labelled rows drawn per class for learning.
 MOST_PER_CLASS = 4000
+# Differing fingerprint bits up to which labelled texts count as near copies; unrelated texts differ in about 32 of 64.
+NEAR_BITS = 8
 
 
 class _Fold(dict):
@@ -106,36 +111,57 @@ def _beginnings(text: str) -> set[str]:
     return {w[:n] for w in words for n in range(MIN_PREFIX, min(len(w), MAX_PREFIX) + 1)}
 
 
-def choose_entries(texts: list[list[str]], clean: dict[str, int], n_clean: int, needed: int = 3) -> dict[str, float]:
-    """Greedy cover: entries until ``needed`` of them explain each toxic text, or too few texts gain.
+def choose_entries(
+    texts: list[np.ndarray], groups: np.ndarray, names: list[str], clean: list[int], n_clean: int, needed: int = 3
+) -> dict[str, float]:
+    """Greedy cover: entries until ``needed`` of them explain each toxic text, or too few groups of near copies gain.
 
-    Words that merely occur beside an insult in a group of copies gain little
+    ``texts`` holds the numbers of each text's entries in ``names``, ``groups``
+    the group of each text. Words that merely occur beside an insult gain little
     once the insult itself is chosen, so they stay out.
     """
-    where: dict[str, list[int]] = {}
-    for i, found in enumerate(texts):
-        for entry in found:
-            where.setdefault(entry, []).append(i)
-    # Equal support: the longer beginning is the safer one.
-    support = {e: len(at) for e, at in where.items()}
-    least = max(3, len(texts) // 400)
-    left = [needed] * len(texts)
+    entry = np.concatenate([np.zeros(0, np.int64), *texts])
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[np.argsort(entry, kind="stable")]
+    where = np.split(owner, np.cumsum(np.bincount(entry, minlength=len(names)))[:-1]) if names else []
+    support = [len(np.unique(groups[at])) for at in where]
+    n_groups = len(np.unique(groups))
+    least = max(3, n_groups // 400)
+    left = np.full(len(texts), needed)
+    # Gains only ever shrink, so an entry whose gain still holds when it comes up is the best one.
+    # Equal gain: the longer beginning is the safer one.
+    queue = [(-support[i], -len(e), i) for i, e in enumerate(names)]
+    heapq.heapify(queue)
     chosen: dict[str, float] = {}
-    while where:
-        gains = {e: sum(left[i] > 0 for i in at) for e, at in where.items()}
-        where = {e: at for e, at in where.items() if gains[e] >= least}
-        if not where:
-            break
-        best = max(where, key=lambda e: (gains[e], len(e), e))
-        for i in where.pop(best):
-            left[i] -= 1
+    begun: set[str] = set()
+    while queue:
+        old, size, i = heapq.heappop(queue)
+        best = names[i]
         # Other beginnings of the same words add nothing.
-        where = {e: at for e, at in where.items() if not (e.startswith(best) or best.startswith(e))}
-        odds = (support[best] / len(texts)) / ((clean.get(best, 0) + 0.5) / (n_clean + 1))
+        if best in begun or any(best[:n] in chosen for n in range(1, len(best))):
+            continue
+        gain = len(np.unique(groups[where[i][left[where[i]] > 0]]))
+        if gain < least:
+            continue
+        if gain < -old:
+            heapq.heappush(queue, (-gain, size, i))
+            continue
+        left[where[i]] -= 1
+        begun.update(best[:n] for n in range(1, len(best) + 1))
+        odds = (support[i] / n_groups) / ((clean[i] + 0.5) / (n_clean + 1))
         chosen[best] = min(1.0, math.log(odds) / 5)
     return chosen
 
 
+def near_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copied`` to a bounded sample with ``simhash``: one value per group of near copies, null for texts without any."""
+    found = rows.groupBy("simhash").count().toArrow()
+    prints, counts = found["simhash"].to_numpy(), found["count"].to_numpy()
+    near, first = simhash_join.bucket_links(prints, NEAR_BITS)
+    group = {p: p for p in [*prints[counts > 1].tolist(), *first.tolist()]} | dict(zip(near.tolist(), first.tolist()))
+    groups = pa.table({"simhash": pa.array(group.keys(), pa.int64()), "copied": pa.array(group.values(), pa.int64())})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(groups)), "simhash", "left")
+
+
 def best_cut(rates: list[tuple[float, int]]) -> float:
     """The rate that parts toxic from other texts with the fewest errors, halfway (in ratio) between its neighbours."""
     ranked = sorted((r, y) for r, y in rates if r > 0)
@@ -159,33 +185,38 @@ def train(
 
     Without labelled toxic texts the insults alone count.
     """
-    rows = saved(labelled_texts(documents, labels, label, most, text, key).where("text is not null").distinct())
-    totals = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = labelled_texts(documents, labels, label, most, text, key).where("text is not null").distinct()
+    rows = near_copies(saved(simhash_join.add_fingerprint(rows)))
+    alone = F.col("copied").isNull()
+    # A group of near copies counts once, or one long text would bring in all of its words.
+    totals = {r["y"]: r["n"] for r in rows.groupBy("y").agg((F.count_if(alone) + F.countDistinct("copied")).alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     lexicon = Lexicon({"".join(fold(w).split()): 1.0 for w in INSULTS})
     if not n_toxic:
         return lexicon
 
-    def entries(among: frozenset | None = None):
-        def run(texts):
-            found = (_beginnings(t.decode("utf-8", "replace")) for t in texts)
-            return [(sorted(f if among is None else f & among),) for f in found]
-
-        return lambda: run
+    def found(some: DataFrame) -> DataFrame:
+        run = lambda texts: [(sorted(_beginnings(t.decode("utf-8", "replace"))),) for t in texts]
+        return score_texts(some, "text", {"entries": pa.list_(pa.string())}, lambda: run).select("y", "copied", F.explode("entries").alias("entry"))
 
-    kind = {"entries": pa.list_(pa.string())}
-    counted = score_texts(rows, "text", kind, entries()).select("y", F.explode("entries").alias("entry")).groupBy("entry").agg(
+    counted = found(rows.where(alone)).unionAll(found(rows.where(~alone)).distinct()).groupBy("entry").agg(
         F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean")
     )
     # So many toxic texts that chance alone would hardly put all of them on one side, given the thousands of candidates.
     telling = counted.where(
         (F.col("toxic") >= max(3, n_toxic // 400, math.ceil(8 / math.log((n_toxic + n_clean + 1) / n_toxic))))
         & (F.col("toxic") / n_toxic > 20 * (F.col("clean") + 0.5) / (n_clean + 1))
-    )
-    # A bounded table: the best entries of a bounded sample.
-    clean = {r["entry"]: r["clean"] for r in telling.orderBy(F.desc("toxic"), "entry").limit(4000).collect()}
-    texts = score_texts(rows.where("y = 1"), "text", kind, entries(frozenset(clean))).select("entries").collect()
-    lexicon.weights |= choose_entries(sorted(r["entries"] for r in texts), clean, n_clean)
+    ).select("entry", "clean").toArrow().sort_by([("entry", "descending")])
+    names = telling["entry"].to_pylist()
+
+    def numbers():
+        number = {e: i for i, e in enumerate(names)}
+        return lambda texts: [([number[e] for e in _beginnings(t.decode("utf-8", "replace")) if e in number],) for t in texts]
+
+    toxic = score_texts(rows.where("y = 1"), "text", {"entries": pa.list_(pa.int32())}, numbers).select("copied", "entries").toArrow()
+    _, groups = np.unique([f"{i} alone" if c is None else str(c) for i, c in enumerate(toxic["copied"].to_pylist())], return_inverse=True)
+    texts = [e.values.to_numpy() for e in toxic["entries"]]
+    lexicon.weights |= choose_entries(texts, groups, names, telling["clean"].to_pylist(), n_clean)
 
     def rates():
         automaton = lexicon.automaton()

@@ -82,6 +82,17 @@ def test_toxicity_learns_folds_and_excepts(spark):
     assert toxicity.add_toxicity(spark.createDataFrame([("what an idiot",)], "text string"), untrained).first()["predicted"] == 1
 
 
+def test_near_copies_do_not_crowd_out_insults(spark):
+    rng = random.Random(8)
+    long = prose(rng, 6000, "mnopqrstuvw").split()
+    rows = [(i, " ".join(long[:i] + ["edited"] + long[i + 1 :]), 1) for i in range(40)]
+    rows += [(100 + i, prose(rng, 60) + (" zorbling" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(150)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.train(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    learned = set(lexicon.weights) - set(toxicity.Lexicon({"".join(toxicity.fold(w).split()): 1.0 for w in toxicity.INSULTS}).weights)
+    assert learned == {"zorbiing"}
+
+
 def test_additive_model_finds_steps_and_an_interaction():
     rng = np.random.default_rng(5)
     x = rng.random((6000, 4))
