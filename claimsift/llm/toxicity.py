@@ -28,8 +28,11 @@ from claimsift.llm.texts import labelled_texts, saved, score_texts
 
 # English insults that count before anything is learned.
 INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting", "imbecile", "bastard")
-# Phrases in which such words are harmless.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "sore loser", "loser bracket", "stupid me")
+# Phrases of whole words in which such words are harmless.
+EXCEPTIONS = (
+    "trash can", "trash cans", "trash bin", "trash bins", "trash bag", "trash bags", "clown fish", "clown fishes", "clownfish",
+    "clownfishes", "sore loser", "sore losers", "loser bracket", "loser brackets", "stupid me",
+)
 # Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = {
     ord(c): plain
@@ -81,7 +84,7 @@ class Lexicon:
         for word, weight in self.weights.items():
             found.add_word(f" {word}", (len(word), weight))
         for phrase in self.exceptions:
-            found.add_word(folded := f" {' '.join(fold(phrase).split())}", (len(folded) - 1, None))
+            found.add_word(folded := f" {' '.join(fold(phrase).split())} ", (len(folded) - 1, None))
         if len(found):
             found.make_automaton()
         return found
@@ -99,7 +102,7 @@ def toxic_rate(text: str, automaton: ahocorasick.Automaton) -> tuple[float, int]
     for end, (size, weight) in automaton.iter(fold(text)):
         start = end - size + 1
         if weight is None:
-            harmless.append((start, end))
+            harmless.append((start, end - 1))  # without the closing space
         else:  # of entries that start alike, the heaviest counts
             hits[start] = max(weight, hits.get(start, 0.0))
     total = [w for at, w in hits.items() if not any(a <= at <= b for a, b in harmless)]

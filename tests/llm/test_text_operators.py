@@ -82,6 +82,12 @@ def test_toxicity_learns_folds_and_excepts(spark):
     assert toxicity.add_toxicity(spark.createDataFrame([("what an idiot",)], "text string"), untrained).first()["predicted"] == 1
 
 
+def test_exceptions_end_with_a_word():
+    automaton = toxicity.Lexicon({"stupid": 1.0, "trash": 1.0}).automaton()
+    texts = {"stupid me!": 0, "stupid men": 1, "what a stupid mess": 1, "two trash cans": 0, "a trash can": 0, "trash cannot talk": 1, "stupid me stupid": 1}
+    assert {t: toxicity.toxic_rate(t, automaton)[1] for t in texts} == texts
+
+
 def test_near_copies_do_not_crowd_out_insults(spark):
     rng = random.Random(8)
     long = prose(rng, 6000, "mnopqrstuvw").split()
