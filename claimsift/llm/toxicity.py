@@ -6,14 +6,15 @@ One Aho-Corasick automaton then finds all lexicon entries at word starts. A hit
 inside an exception phrase does not count. The weights of the hits are summed
 and divided by the logarithm of the text's length.
 
-The lexicon holds word beginnings with log-odds weights, learned from labelled
-texts on top of a small list of insults.
+The lexicon holds word beginnings, and whole words of two and three letters, with
+log-odds weights, learned from labelled texts on top of a small list of insults.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -64,11 +65,13 @@ class _Fold(dict):
 
 
 FOLD = _Fold()
+# Digits on their own are numbers, not letters in disguise: 455 is no short word.
+NUMBER = re.compile(r"[0-9](?<!\w[0-9])[0-9]*(?!\w)")
 
 
 def fold(text: str) -> str:
     """The folded text, with a space before and after."""
-    return f" {text.translate(FOLD)} "
+    return f" {NUMBER.sub(' ', text).translate(FOLD)} "
 
 
 @dataclass
@@ -110,8 +113,10 @@ def toxic_rate(text: str, automaton: ahocorasick.Automaton) -> tuple[float, int]
 
 
 def _beginnings(text: str) -> set[str]:
-    words = {w for w in fold(text).split() if len(w) >= MIN_PREFIX}
-    return {w[:n] for w in words for n in range(MIN_PREFIX, min(len(w), MAX_PREFIX) + 1)}
+    """Word beginnings; words of two and three letters stand whole, with the space after them."""
+    words = set(fold(text).split())
+    short = {f"{w} " for w in words if 1 < len(w) < MIN_PREFIX}
+    return short | {w[:n] for w in words for n in range(MIN_PREFIX, min(len(w), MAX_PREFIX) + 1)}
 
 
 def choose_entries(

@@ -88,6 +88,17 @@ def test_exceptions_end_with_a_word():
     assert {t: toxicity.toxic_rate(t, automaton)[1] for t in texts} == texts
 
 
+def test_short_insults_are_learned_as_whole_words(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, 60) + (" zog " if i % 3 == 0 else " ") + prose(rng, 20), int(i % 3 == 0)) for i in range(150)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    automaton = toxicity.train(df.select("doc_id", "text"), df.select("doc_id", "toxic")).automaton()
+    texts = {"you zog!": 1, "zog": 1, "a zogen": 0, "herzog": 0}
+    assert {t: toxicity.toxic_rate(t, automaton)[1] for t in texts} == texts
+    automaton = toxicity.Lexicon({"oso ": 1.0}).automaton()
+    assert [toxicity.toxic_rate(t, automaton)[1] for t in ("room 050", "you 0s0", "oso")] == [0, 1, 1]
+
+
 def test_near_copies_do_not_crowd_out_insults(spark):
     rng = random.Random(8)
     long = prose(rng, 6000, "mnopqrstuvw").split()
