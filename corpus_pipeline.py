@@ -19,6 +19,9 @@ from claimsift.llm.texts import saved
 from claimsift.session import work_dir
 from claimsift.sources.tables import read_table
 
+# Clean texts score above 0.99, texts in languages that the model has not learned mostly below 0.7.
+LEAST_LANGUAGE_SCORE = 0.8
+
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
@@ -26,10 +29,14 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; the model learns from the documents' own language column."""
+    """Drop documents without a recognisable language; the model learns from the documents' own language column.
+
+    A text in a language that the model does not know resembles several a little, so its best one is unsure.
+    """
     model = language_id.train(docs, "lang")
     scored = language_id.add_language(docs, model)
-    return scored.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    sure = (F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous") & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return scored.where(sure).select(*docs.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

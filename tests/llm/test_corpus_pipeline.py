@@ -33,6 +33,18 @@ def test_stages_keep_one_clean_copy(spark, tmp_path):
     assert {r["doc_id"] for r in result.select("doc_id").collect()} <= set(range(40))
 
 
+def test_texts_in_no_known_language_go(spark):
+    rng = random.Random(4)
+
+    def text(letters):
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 8))) for _ in range(100))
+
+    # Made-up languages with their own letters; the last text is in neither and has no label.
+    rows = [(i, text("abcdef" if i % 2 else "ghijkl"), "en" if i % 2 else "fr") for i in range(60)] + [(60, text("uvwxyz"), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.language_stage(spark, docs, "").collect()} == {*range(60)}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rng = random.Random(3)
     # Made-up texts: a and b share id 5, and b has an earlier copy; c has no id; d occurs in two equal rows.
