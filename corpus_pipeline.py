@@ -64,9 +64,9 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pieces_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the texts into subword pieces."""
+    """Cut the texts into subword pieces: the best segmentation and the two next best."""
     model = piece_lattice.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return piece_lattice.add_pieces(docs.select("doc_id", "text", "lang", "source"), model, n=1).drop("text", "runner_ups")
+    return piece_lattice.add_pieces(docs.select("doc_id", "text", "lang", "source"), model, n=3).drop("text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -45,6 +45,13 @@ def test_texts_in_no_known_language_go(spark):
     assert {r["doc_id"] for r in corpus_pipeline.language_stage(spark, docs, "").collect()} == {*range(60)}
 
 
+def test_pieces_come_with_runner_ups(spark):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame([(1, "several words can be cut in many ways", "en", "web")], "doc_id long, text string, lang string, source string")
+    assert len(corpus_pipeline.pieces_stage(spark, docs, "").first()["runner_ups"]) == 2
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rng = random.Random(3)
     # Made-up texts: a and b share id 5, and b has an earlier copy; c has no id; d occurs in two equal rows.
