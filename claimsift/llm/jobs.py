@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm import (
-    chat_format, language_id, piece_lattice, quality_gam, quality_rules, simhash_join, source_mixing, token_frames, toxicity,
-    vector_range_join,
+    chat_format, language_id, merkle_manifest, page_text, phrase_graph, piece_lattice, quality_gam, quality_rules, simhash_join,
+    source_mixing, token_frames, toxicity, vector_range_join,
 )
 from claimsift.llm.texts import id_fold
 from claimsift.session import work_dir
@@ -105,3 +105,36 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     labels = read_table(spark, tables, "labels").where(id_fold("doc_id", 5) != 0)
     model = quality_gam.train(documents, labels, "quality")
     return quality_gam.add_quality(documents, model, threshold=0.3).select("doc_id", "held_out", "score", "predicted")
+
+
+def audited_documents(documents: DataFrame, n_chars_found: str) -> DataFrame:
+    """Which documents are still as the manifest recorded them?
+
+    The manifest is made from ``documents``; column ``n_chars_found`` holds the
+    length that an audit finds for the same row now.
+    """
+    def row_hash(n_chars: str) -> Column:
+        return merkle_manifest.leaf_hash(*map(F.col, ("doc_id", "source", "lang", n_chars, "text")))
+
+    text = merkle_manifest.hex_text
+    manifest = merkle_manifest.build(
+        documents, "doc_id", "lang", row_hash("n_chars"), {"found": row_hash(n_chars_found)}
+    )
+    climbed = merkle_manifest.climb(manifest, "found")
+    root = F.lit(manifest.root)
+    return manifest.leaves.join(climbed, "row").select(
+        F.col("key").alias("doc_id"), text(F.col("leaf")).alias("leaf"), text(F.col("subroot")).alias("subroot"), text(root).alias("root"),
+        F.sha2(F.array_join(F.transform("proof", text), ""), 256).alias("proof_sha256"),
+        text(F.col("folded")).alias("folded_root"), (F.col("folded") == root).alias("verified"),
+    )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).drop("html")
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest collocations of two and three words in each language."""
+    return phrase_graph.collocations(read_table(spark, tables, "documents"))
