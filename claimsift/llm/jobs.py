@@ -120,11 +120,10 @@ def audited_documents(documents: DataFrame, n_chars_found: str) -> DataFrame:
     manifest = merkle_manifest.build(
         documents, "doc_id", "lang", row_hash("n_chars"), {"found": row_hash(n_chars_found)}
     )
-    climbed = merkle_manifest.climb(manifest, "found")
     root = F.lit(manifest.root)
-    return manifest.leaves.join(climbed, "row").select(
+    return merkle_manifest.climb(manifest, "found").select(
         F.col("key").alias("doc_id"), text(F.col("leaf")).alias("leaf"), text(F.col("subroot")).alias("subroot"), text(root).alias("root"),
-        F.sha2(F.array_join(F.transform("proof", text), ""), 256).alias("proof_sha256"),
+        F.sha2(text(F.col("proof")), 256).alias("proof_sha256"),
         text(F.col("folded")).alias("folded_root"), (F.col("folded") == root).alias("verified"),
     )
 

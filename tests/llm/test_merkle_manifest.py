@@ -69,7 +69,7 @@ def test_changed_rows_are_found_without_changing_the_others(spark):
     manifest = merkle_manifest.build(df, "doc_id", "part", merkle_manifest.leaf_hash(F.col("doc_id"), F.col("v")), {
         "claimed": merkle_manifest.leaf_hash(F.col("doc_id"), F.when(F.col("doc_id") == 42, "w").otherwise(F.col("v")))
     })
-    folded = manifest.leaves.join(merkle_manifest.climb(manifest, "claimed"), "row")
+    folded = merkle_manifest.climb(manifest, "claimed")
     assert [r["key"] for r in folded.where(F.col("folded") != F.lit(manifest.root)).collect()] == [42]
 
 
