@@ -7,6 +7,10 @@ counted and shuffled: a pair occurs as often as all edges leave its node, plus
 the pieces that end with it, and a word as often as its nodes do, plus the
 pieces that end with it.
 
+Most edges hang on pairs too rare to matter. A first pass counts pairs by a hash
+in a table of fixed size. Where a slot stays below the limit, all its pairs are
+rare; edges to such a pair end before it, which leaves every other count as it is.
+
 Nodes with one way in and one way out that carry all their flow make no choice.
 Such paths are compacted into passages, which tell of what fixed text a phrase
 is a part.
@@ -19,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +34,10 @@ from claimsift.session import ship_package
 # Bytes that end a piece, and those between words.
 ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 # About so many bytes of text are counted together before their edges leave the task.
-CHUNK = 1 << 25
-NO_LANG = "und"
+CHUNK = 1 << 24
+# Slots of the table of pairs, and the parts in which it is added up. One bit a slot, 16 MB, is sent to every executor.
+SLOT_BITS, PART_BITS = 27, 8
+NO_LANG, PIECE_END = "und", ""
 EDGES = "lang string, node string, next string, n long"
 
 
@@ -63,59 +70,113 @@ def _grouped(*codes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [key, *reversed(out)], counts
 
 
-def count_edges(langs: list[str], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+class Words:
+    """The words of some texts as numbers, with the piece and the language of each."""
+
+    def __init__(self, langs: list[str], texts: list[bytes]):
+        self.langs = sorted(set(langs))
+        number = {name: i for i, name in enumerate(self.langs)}
+        data = np.frombuffer(b"\n".join(texts).translate(ASCII_LOWER), np.uint8)
+        kind = _kinds()[data]
+        edge = np.flatnonzero(np.diff(np.concatenate([[False], kind == 0, [False]])))
+        starts, sizes = edge[::2], edge[1::2] - edge[::2]
+        # The words without what is between them, as one Arrow array.
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])]
+        ).dictionary_encode()
+        self.word, self.names = words.indices.to_numpy(), words.dictionary
+        self.piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
+        text_at = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+        self.lang = np.array([number[name] for name in langs], np.int32)[np.searchsorted(text_at, starts, side="right") - 1]
+
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have a next one in their piece, and the slot of each such pair."""
+        mix = np.uint64(0x9E3779B97F4A7C15)
+        word = np.array([xxhash.xxh3_64_intdigest(w) for w in self.names.to_pylist()], np.uint64)[self.word]
+        lang = np.array([xxhash.xxh3_64_intdigest(name) for name in self.langs], np.uint64)[self.lang]
+        paired = np.flatnonzero(self.piece[1:] == self.piece[:-1])
+        key = ((word[paired] * mix) ^ lang[paired]) * mix + word[paired + 1]
+        return paired, (key * mix) >> np.uint64(64 - SLOT_BITS)
+
+
+def count_edges(words: Words, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Edges of some texts with their weights.
 
-    ``node`` is a pair of words and ``next`` the word after it, null at the end
-    of a piece. The last word of a piece is a node of its own.
+    ``node`` is a pair of words and ``next`` the word after it, empty where the
+    piece ends or goes on with a rare pair. A word with nothing but that after
+    it is a node of its own. ``frequent`` has one bit per slot.
     """
-    names = sorted(set(langs))
-    number = {name: i for i, name in enumerate(names)}
-    data = np.frombuffer(b"\n".join(texts).translate(ASCII_LOWER), np.uint8)
-    kind = _kinds()[data]
-    inside = kind == 0
-    edge = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
-    starts, stops = edge[::2], edge[1::2]
-    if not len(starts):
+    if not len(words.word):
         return
-    # The words without what is between them, as one Arrow array.
-    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
-    words = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])]
-    ).dictionary_encode()
-    word, names_of = words.indices.to_numpy().astype(np.int64), words.dictionary
-    ends = np.cumsum(kind == 2)
-    piece = ends[starts]
-    text_at = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-    lang = np.array([number[name] for name in langs])[np.searchsorted(text_at, starts, side="right") - 1]
-    # Two words that stand for none fill up the ends of pieces.
-    none = len(names_of)
-    same1 = np.append(piece[1:] == piece[:-1], False)
-    same2 = np.append(same1[1:], False) & same1
-    second = np.where(same1, np.append(word[1:], none), none)
-    third = np.where(same2, np.append(second[1:], none), none)
-    (lang, first, second, third), counts = _grouped(lang, word, second, third)
-    spelled = pa.concat_arrays([names_of, pa.array([None], pa.large_binary())]).cast(pa.large_string(), safe=False)
+    paired, slot = words.slots()
+    linked = np.zeros(len(words.word) + 1, bool)
+    linked[paired] = frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+    # One word that stands for none fills up the edges.
+    none = len(words.names)
+    after = np.append(words.word[1:], none)
+    second = np.where(linked[:-1], after, none)
+    third = np.where(linked[:-1] & linked[1:], np.append(after[1:], none), none)
+    (lang, first, second, third), counts = _grouped(words.lang, words.word, second, third)
+    spelled = pa.concat_arrays([words.names, pa.array([None], pa.large_binary())]).cast(pa.large_string(), safe=False)
     space = pa.scalar(" ", pa.large_string())
     for at in range(0, len(counts), 1 << 16):
         part = slice(at, at + (1 << 16))
         node = pc.binary_join_element_wise(spelled.take(pa.array(first[part])), spelled.take(pa.array(second[part])), space, null_handling="skip")
-        columns = [pa.array(names).take(pa.array(lang[part])), node.cast(pa.string(), safe=False), spelled.take(pa.array(third[part])).cast(pa.string(), safe=False), pa.array(counts[part])]
+        columns = [
+            pa.array(words.langs).take(pa.array(lang[part])), node.cast(pa.string(), safe=False),
+            spelled.take(pa.array(third[part])).fill_null(PIECE_END).cast(pa.string(), safe=False), pa.array(counts[part]),
+        ]
         yield pa.RecordBatch.from_arrays(columns, ["lang", "node", "next", "n"])
 
 
-def _edge_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The words of about CHUNK bytes of text at a time; a longer text stands alone."""
     langs, texts, size = [], [], 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if size and size + len(text) > CHUNK:
-                yield from count_edges(langs, texts)
+                yield Words(langs, texts)
                 langs, texts, size = [], [], 0
             langs.append(lang)
             texts.append(text)
             size += len(text)
     if texts:
-        yield from count_edges(langs, texts)
+        yield Words(langs, texts)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per part of the table: the slots of a chunk's pairs within the part, and their counts up to 255."""
+    low = SLOT_BITS - PART_BITS
+    for words in chunks(batches):
+        slot, counts = np.unique(words.slots()[1], return_counts=True)
+        cuts = np.searchsorted(slot, np.arange((1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(low))
+        inside, counts = (slot & np.uint64((1 << low) - 1)).astype("<u4"), np.minimum(counts, 255).astype(np.uint8)
+        rows = [(i, inside[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "slots", "counts"])
+
+
+def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
+    """One bit per slot: whether its pairs occur ``least`` times or more together."""
+    low, least = SLOT_BITS - PART_BITS, min(least, 255)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, slots, counts in zip(*[column.to_pylist() for column in batch.columns]):
+                total, slots = sums.setdefault(part, np.zeros(1 << low, np.uint8)), np.frombuffer(slots, "<u4")
+                total[slots] = np.minimum(total[slots].astype(np.int32) + np.frombuffer(counts, np.uint8), 255)
+        if sums:
+            bits = [np.packbits(total >= least, bitorder="little").tobytes() for total in sums.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["part", "bits"])
+
+    counted = texts.mapInArrow(_count_slots, "part int, slots binary, counts binary")
+    table = np.zeros((1 << PART_BITS, (1 << low) // 8), np.uint8)
+    # At most 2^PART_BITS rows, 16 MB in all.
+    for part, bits in counted.repartition(task_count(texts.sparkSession), "part").mapInArrow(add_up, "part int, bits binary").collect():
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 def count_graph(df: DataFrame, text: str, lang: str, least: int) -> DataFrame:
@@ -126,14 +187,23 @@ def count_graph(df: DataFrame, text: str, lang: str, least: int) -> DataFrame:
     """
     ship_package(df.sparkSession)
     texts = df.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANG)).alias("lang"), F.col(text).cast("binary").alias("text")).where("text is not null")
-    edges = texts.mapInArrow(_edge_counter, EDGES).repartition(task_count(df.sparkSession), "lang", "node")
-    flows = edges.groupBy("lang", "node").agg(F.sum("n").alias("n"))
-    # A frequent pair stays a row; every pair also counts for its first word.
-    pairs = flows.where((F.col("n") >= least) & F.contains("node", F.lit(" ")))
-    words = flows.groupBy("lang", F.substring_index("node", " ", 1).alias("node")).agg(F.sum("n").alias("n"))
-    triples = edges.where("next is not null").groupBy("lang", "node", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    nodes = pairs.unionAll(words).withColumn("next", F.lit(None).cast("string"))
-    return saved(triples.unionByName(nodes))
+    frequent = df.sparkSession.sparkContext.broadcast(frequent_slots(texts, least))
+
+    def edges_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in chunks(batches):
+            yield from count_edges(words, frequent.value)
+
+    edges = texts.mapInArrow(edges_of, EDGES).repartition(task_count(df.sparkSession), "lang", "node")
+    # Every edge counts for itself and, without its last word, for its node.
+    flows = edges.select("lang", "node", F.explode(F.array("next", F.lit(None))).alias("next"), "n").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+    kept = flows.where(F.col("next").isNull() | ((F.col("next") != PIECE_END) & (F.col("n") >= least)))
+    # Every node counts for its first word, and for itself if it is frequent.
+    itself = F.struct("node", "next")
+    word = F.struct(F.substring_index("node", " ", 1).alias("node"), F.lit(None).cast("string").alias("next"))
+    alone = F.col("next").isNull() & ((F.col("n") < least) | ~F.contains("node", F.lit(" ")))
+    counted = F.when(F.col("next").isNotNull(), F.array(itself)).when(alone, F.array(word)).otherwise(F.array(itself, word))
+    rows = kept.select("lang", F.explode(counted).alias("of"), "n").select("lang", "of.node", "of.next", "n")
+    return saved(rows.groupBy("lang", "node", "next").agg(F.sum("n").alias("n")))
 
 
 def compact_paths(edges: DataFrame) -> DataFrame:
