@@ -11,9 +11,12 @@ One epoch is iterative parameter mixing (McDonald, Hall and Mann, 2010):
    rows and settings give the same model anywhere. Every task runs shuffled
    mini-batch AdamW with decoupled weight decay and seeded feature dropout. It
    reads its sorted rows as a stream, so its memory does not grow with them.
-3. Every shard returns its parameters, loss sum and confusion counts; the
-   driver averages the parameters weighted by shard rows, in shard order. It
-   holds ``shards`` models at most and never a row.
+   A batch touches only the ids that occur in it. What the others would have
+   done meanwhile, decaying and still moving on their momentum, is caught up
+   when they next occur and at the end of the pass.
+3. Every shard returns its parameters in blocks. Executors average each block,
+   weighted by shard rows and in shard order, so the driver receives one model,
+   however many shards there are, and never a row.
 
 Validation and test use the averaged weights without dropout, scored by an
 Arrow UDF over the split's rows, with metrics aggregated in Spark.
@@ -116,16 +119,68 @@ def mini_batches(frames: Iterable[tuple], size: int) -> Iterator[tuple]:
         yield seqs, np.asarray(labels, dtype=np.int64)
 
 
+class SparseSteps:
+    """AdamW steps on some rows of a weight matrix; rows without a gradient are caught up when asked for.
+
+    A row that gets no gradient for d steps has its moments decay by beta1^d and
+    beta2^d. Its weights move by a multiple of m / sqrt(v), and that multiple
+    depends only on the steps in between. It shrinks by beta1 / sqrt(beta2) a
+    step, so terms below 1e-12 are left out; ``eps`` keeps its weight of the first step.
+    """
+
+    def __init__(self, p: LinearParams, s: TrainSettings):
+        self.p, self.s = p, s
+        self.current = np.full(len(p.w), int(p.step))
+        self.shrink, self.keep = s.beta1 / np.sqrt(s.beta2), 1 - s.learning_rate * s.weight_decay
+        reach = int(np.ceil(np.log(1e-12) / np.log(self.shrink))) if 0 < self.shrink < 1 else 1
+        self.ahead = np.arange(1, reach + 1)
+
+    def catch_up(self, ids: np.ndarray) -> None:
+        """Bring the rows ``ids`` to the current step."""
+        p, s, now = self.p, self.s, int(self.p.step)
+        ids = ids[self.current[ids] < now]
+        since = self.current[ids]
+        self.current[ids] = now
+        moving = p.vw[ids].any(axis=1)
+        ids, since = ids[moving], since[moving]
+        gap = (now - since)[:, None]
+        if not len(ids):
+            return
+        ahead = self.ahead[: int(gap.max())]
+        step = since[:, None] + ahead
+        pace = self.shrink ** ahead * np.sqrt(1 - s.beta2 ** step) / (1 - s.beta1 ** step) * self.keep ** np.maximum(gap - ahead, 0)
+        moved = np.where(ahead <= gap, pace, 0.0).sum(axis=1, keepdims=True)
+        m, v = p.mw[ids], p.vw[ids]
+        ratio = m / (np.sqrt(v) + s.eps * np.sqrt(1 - s.beta2 ** since[:, None]))
+        p.w[ids] = p.w[ids] * self.keep ** gap - s.learning_rate * moved * ratio
+        p.mw[ids], p.vw[ids] = m * s.beta1 ** gap, v * s.beta2 ** gap
+
+    def step(self, ids: np.ndarray, gradient: np.ndarray, bias_gradient: np.ndarray) -> None:
+        """One step with a gradient for the rows ``ids``, which are current, and for the bias."""
+        p, s = self.p, self.s
+        p.step += 1
+        self.current[ids] = int(p.step)
+        p.w[ids], p.mw[ids], p.vw[ids] = self._moved(p.w[ids], p.mw[ids], p.vw[ids], gradient)
+        p.b, p.mb, p.vb = self._moved(p.b, p.mb, p.vb, bias_gradient)
+
+    def _moved(self, w: np.ndarray, m: np.ndarray, v: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        s, step = self.s, self.p.step
+        m, v = s.beta1 * m + (1 - s.beta1) * g, s.beta2 * v + (1 - s.beta2) * g * g
+        rate = (m / (1 - s.beta1 ** step)) / (np.sqrt(v / (1 - s.beta2 ** step)) + s.eps)
+        return w * self.keep - s.learning_rate * rate, m, v
+
+
 def adamw_shard_pass(p: LinearParams, frames: Iterable[tuple], s: TrainSettings, rng_key: tuple) -> dict:
     """One pass of mini-batch AdamW over a stream of (sequences, labels) already in training order.
 
     Updates ``p`` and returns the batch-loss sum, batch count and confusion
-    counts of the (dropout-on) training predictions.
+    counts of the (dropout-on) training predictions. The time of a batch does
+    not depend on the size of the vocabulary.
     """
     k = s.num_classes
     conf = np.zeros((k, k), dtype=np.int64)
     loss_sum, n_batches = 0.0, 0
-    gw = np.zeros_like(p.w)
+    steps = SparseSteps(p, s)
     for seqs, y in mini_batches(frames, s.batch_size):
         rows, ids, values = features(seqs, s.vocab_size)
         # Only the ids of this batch get a column.
@@ -135,6 +190,7 @@ def adamw_shard_pass(p: LinearParams, frames: Iterable[tuple], s: TrainSettings,
         if s.dropout > 0:
             rng = np.random.default_rng([*rng_key, n_batches])
             x = x * (rng.random(x.shape) >= s.dropout) / (1.0 - s.dropout)
+        steps.catch_up(used)
         prob = softmax_rows(x @ p.w[used] + p.b)
         n = len(y)
         loss_sum += float(-np.log(np.clip(prob[np.arange(n), y], 1e-300, None)).mean())
@@ -142,40 +198,49 @@ def adamw_shard_pass(p: LinearParams, frames: Iterable[tuple], s: TrainSettings,
         g = prob
         g[np.arange(n), y] -= 1.0
         g /= n
-        gw[used] = x.T @ g
-        p.step += 1
-        c1, c2 = 1 - s.beta1 ** p.step, 1 - s.beta2 ** p.step
-        for w, m, v, gr in ((p.w, p.mw, p.vw, gw), (p.b, p.mb, p.vb, g.sum(axis=0))):
-            m *= s.beta1
-            m += (1 - s.beta1) * gr
-            v *= s.beta2
-            v += (1 - s.beta2) * gr * gr
-            w -= s.learning_rate * ((m / c1) / (np.sqrt(v / c2) + s.eps) + s.weight_decay * w)
-        gw[used] = 0.0
+        steps.step(used, x.T @ g, g.sum(axis=0))
         n_batches += 1
+    for at in range(0, s.vocab_size, 4096):
+        steps.catch_up(np.arange(at, min(at + 4096, s.vocab_size)))
     return {"loss_sum": loss_sum, "n_batches": n_batches, "confusion": conf}
 
 
-SHARD_RESULT = "shard int, n long, n_batches long, loss_sum double, confusion array<long>, params binary"
+# Parameters in one block of a shard's result.
+BLOCK = 1 << 20
+SHARD_RESULT = "block int, shard int, n long, n_batches long, loss_sum double, confusion array<long>, params binary"
 
 
 def _shard_trainer(shipped, settings: TrainSettings, epoch: int):
+    """Trains one shard; its totals come as block -1, its parameters as blocks from 0 on."""
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = TaskContext.get().partitionId()
         p = LinearParams.from_flat(shipped.value, settings.vocab_size, settings.num_classes)
         out = adamw_shard_pass(p, ((f["seq"], f["label"]) for f in frames), settings, (settings.seed, epoch, shard))
-        if out["n_batches"]:
-            yield pd.DataFrame(
-                {
-                    "shard": [shard], "n": [int(out["confusion"].sum())], "n_batches": [out["n_batches"]],
-                    "loss_sum": [out["loss_sum"]], "confusion": [out["confusion"].ravel().tolist()],
-                    "params": [p.flat().tobytes()],
-                }
-            )
+        if not out["n_batches"]:
+            return
+        flat, n = p.flat(), int(out["confusion"].sum())
+        parts = [(-1, out["confusion"].ravel().tolist(), None)]
+        parts += [(i, None, flat[at:at + BLOCK].tobytes()) for i, at in enumerate(range(0, len(flat), BLOCK))]
+        for block, confusion, params in parts:
+            yield pd.DataFrame({
+                "block": [block], "shard": [shard], "n": [n], "n_batches": [out["n_batches"]], "loss_sum": [out["loss_sum"]],
+                "confusion": [confusion], "params": [params],
+            })
 
     return train
 
 
+def _average_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """The average of one parameter block over all shards, weighted by their rows; totals pass as they are."""
+    rows = rows.sort_values("shard")
+    if rows["block"].iat[0] < 0:
+        return rows
+    total = 0.0
+    for n, params in zip(rows["n"], rows["params"]):
+        total = total + n * np.frombuffer(params)
+    return rows.head(1).assign(params=[(total / rows["n"].sum()).tobytes()])
+
+
 @dataclass
 class EpochResult:
     """The averaged parameters, the epoch's totals and (shard, rows, batches, loss, accuracy) of every shard."""
@@ -201,15 +266,18 @@ def train_epoch(
     dealt = rows.repartitionById(settings.shards, "shard").sortWithinPartitions("order_key", "example_id")
     trained = dealt.select("label", "seq").mapInPandas(_shard_trainer(shipped, settings, epoch), SHARD_RESULT)
     k = settings.num_classes
-    conf, flat, n_rows, n_batches, loss_sum, shards = np.zeros((k, k), dtype=np.int64), 0.0, 0, 0, 0.0, []
-    for r in sorted(trained.collect(), key=lambda r: r["shard"]):
+    conf, blocks, n_rows, n_batches, loss_sum, shards = np.zeros((k, k), dtype=np.int64), [], 0, 0, 0.0, []
+    averaged = trained.groupBy("block").applyInPandas(_average_block, SHARD_RESULT)
+    for r in sorted(averaged.collect(), key=lambda r: (r["block"], r["shard"])):
+        if r["block"] >= 0:
+            blocks.append(np.frombuffer(r["params"]))
+            continue
         own = np.asarray(r["confusion"], dtype=np.int64).reshape(k, k)
         conf += own
-        flat = flat + r["n"] * np.frombuffer(r["params"])
         n_rows, n_batches, loss_sum = n_rows + r["n"], n_batches + r["n_batches"], loss_sum + r["loss_sum"]
         shards.append((r["shard"], r["n"], r["n_batches"], r["loss_sum"] / r["n_batches"], float(own.trace()) / r["n"]))
     shipped.unpersist()
-    new = LinearParams.from_flat(flat / n_rows, settings.vocab_size, k) if n_rows else params
+    new = LinearParams.from_flat(np.concatenate(blocks), settings.vocab_size, k) if n_rows else params
     return EpochResult(new, loss_sum / max(n_batches, 1), conf, n_rows, shards)
 
 
