@@ -9,6 +9,7 @@ are exact (``global_rank`` numbers rows without a single-task sort).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -162,6 +163,23 @@ def split_train_val_test(
     return examples.join(ranked.select(id_col, split.alias("split")), id_col).select(*examples.columns, "split")
 
 
+def lasting_split(
+    examples: DataFrame, seed: int = SEED, holdout_fraction: float = HOLDOUT_FRACTION, id_col: str = "example_id"
+) -> DataFrame:
+    """Add ``split`` by nothing but a seeded hash of the id.
+
+    An example stays in its split when others are added, so a test example
+    never gets into a later training. The sizes are only about exact.
+    """
+    place = F.conv(F.substring(seeded_hash(seed, F.col(id_col)), 1, 8), 16, 10).cast("double") / (1 << 32)
+    split = (
+        F.when(place < 1 - holdout_fraction, F.lit("train"))
+        .when(place < 1 - holdout_fraction / 2, F.lit("val"))
+        .otherwise(F.lit("test"))
+    )
+    return examples.withColumn("split", split)
+
+
 def assign_batches(
     split_examples: DataFrame, epochs: list[int], batch_size: int = BATCH_SIZE, seed: int = SEED,
     id_col: str = "example_id",
@@ -245,15 +263,19 @@ def prepare_training_examples(
     holdout_fraction: float = HOLDOUT_FRACTION,
     max_length: int = MAX_LENGTH,
     persist: bool = True,
+    splitter: Callable[..., DataFrame] = split_train_val_test,
 ) -> PreparedExamples:
     """Drop unusable rows, split, tokenize, truncate, pad and mask.
 
+    ``splitter`` is ``split_train_val_test`` for exact sizes or
+    ``lasting_split`` where a table grows and is trained on again.
+
     The encoded examples are persisted so that every training epoch reuses
     them; the caller releases them with ``unpersist`` after fitting.
     """
     quarantine = quarantined_examples(labelled)
     usable = usable_examples(labelled)
-    split = split_train_val_test(usable, seed, holdout_fraction)
+    split = splitter(usable, seed, holdout_fraction)
     ids = token_ids(split, ["example_id"], "text", vocabulary)
     meta = split.select("example_id", "split", F.col("target_class").alias("labels"))
     enc = pad_and_mask(F.col("token_ids"), max_length)

@@ -1,10 +1,10 @@
 """Versioned model storage: save a linear model under name and version, load it by URI.
 
 A version lives in ``<registry>/<name>/<version>/`` as three Parquet tables:
-``settings`` (one row), ``vocabulary`` and ``weights``. A version is written
-once: saving onto an existing version fails before anything is written, and
-the settings table is written last, so a version without settings was never
-completed and cannot be loaded.
+``settings`` (one row), ``vocabulary`` and ``weights``. It is published in one
+step after all three are written. Until then it cannot be loaded, does not
+count as a version and is in nobody's way: the same version can be saved again.
+A published version never changes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators.model import LinearTextModel, ModelSettings
-from claimsift.sources.sinks import TargetExists, path_exists, write_once
+from claimsift.sources.sinks import TargetExists, new_files, numbered_folders, publish, published, write_once
 from claimsift.sources.tables import MODEL_VERSIONS
 
 URI_PATTERN = re.compile(r"^models:/([^/]+)/([0-9]+)$")
@@ -37,15 +37,17 @@ def version_path(registry: str, uri: str) -> str:
     return f"{registry.rstrip('/')}/{name}/{version}"
 
 
+def version_files(spark: SparkSession, registry: str, uri: str) -> str:
+    """The folder with the tables of a complete version."""
+    files = published(spark, version_path(registry, uri))
+    if files is None:
+        raise KeyError(f"{uri}: no complete version in {registry}")
+    return files
+
+
 def next_version(spark: SparkSession, registry: str, name: str) -> int:
-    """One above the highest version saved under ``name`` (1 for a new name)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{registry.rstrip('/')}/{name}")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return 1
-    found = [int(st.getPath().getName()) for st in fs.listStatus(root) if st.getPath().getName().isdigit()]
-    return max(found, default=0) + 1
+    """One above the highest complete version of ``name`` (1 for a new name)."""
+    return max(numbered_folders(spark, f"{registry.rstrip('/')}/{name}"), default=0) + 1
 
 
 def save_model(
@@ -58,12 +60,13 @@ def save_model(
     """
     uri = model_uri(name, version)
     root = version_path(registry, uri)
-    if path_exists(spark, root):
+    if published(spark, root):
         raise TargetExists(f"{uri} already exists at {root}")
+    files = new_files(root)
     s = model.settings
     weights = model.weights.select(F.lit(uri).alias("model_uri"), "token_id", "class_id", "weight")
-    write_once(model.vocabulary, f"{root}/vocabulary")
-    write_once(weights, f"{root}/weights")
+    write_once(model.vocabulary, f"{files}/vocabulary")
+    write_once(weights, f"{files}/weights")
     settings = spark.createDataFrame(
         [(uri, name, version, s.num_classes, s.max_length, s.bos_id, s.pad_id, s.eos_id, s.unk_id, None,
           input_example)],
@@ -74,13 +77,14 @@ def save_model(
         "bias": F.lit(None).cast("array<double>") if s.bias is None
         else F.array(*[F.lit(float(b)) for b in s.bias]),
     })
-    write_once(settings, f"{root}/settings")
+    write_once(settings, f"{files}/settings")
+    publish(spark, root, files)
     return saved_summary(spark, registry, uri)
 
 
 def saved_summary(spark: SparkSession, registry: str, uri: str) -> DataFrame:
     """The summary row of a saved version, read back from its files."""
-    root = version_path(registry, uri)
+    root = version_files(spark, registry, uri)
     settings = spark.read.parquet(f"{root}/settings")
     n_weights = spark.read.parquet(f"{root}/weights").agg(F.count(F.lit(1)).alias("n_weights"))
     n_tokens = spark.read.parquet(f"{root}/vocabulary").agg(F.count(F.lit(1)).alias("n_tokens"))
@@ -94,11 +98,8 @@ def saved_summary(spark: SparkSession, registry: str, uri: str) -> DataFrame:
 
 def load_model(spark: SparkSession, registry: str, uri: str) -> LinearTextModel:
     """Load a pinned version saved by ``save_model``."""
-    root = version_path(registry, uri)
-    rows = spark.read.parquet(f"{root}/settings").collect()
-    if len(rows) != 1:
-        raise KeyError(f"{uri}: incomplete version at {root}")
-    r = rows[0].asDict()
+    root = version_files(spark, registry, uri)
+    r = spark.read.parquet(f"{root}/settings").first().asDict()
     bias = r.get("bias")
     settings = ModelSettings(uri, r["num_classes"], r["max_length"], r["bos_id"], r["pad_id"], r["eos_id"],
                              r["unk_id"], r.get("features") or "sum", tuple(bias) if bias is not None else None)

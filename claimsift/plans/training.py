@@ -14,7 +14,7 @@ from claimsift.operators import metrics
 from claimsift.operators import prepare as prep
 from claimsift.operators.fitting import FitResult, fit_linear, fit_logistic
 from claimsift.operators.model import LinearTextModel, ModelSettings
-from claimsift.operators.registry import model_uri, next_version, save_model
+from claimsift.operators.registry import load_model, model_uri, next_version, save_model
 from claimsift.operators.train import LinearParams, TrainSettings, unmasked_sequence
 from claimsift.operators.train import train_epoch as run_epoch
 from claimsift.session import work_dir
@@ -87,15 +87,18 @@ def _as_examples(labelled: DataFrame, id_col: str, text_col: str, label_col: str
     )
 
 
-def _new_run_name(name: str) -> str:
+def new_run_name(name: str) -> str:
     return f"{name}:{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d-%H%M%S')}"
 
 
 def _fit_and_log(
     spark: SparkSession, prepared: prep.PreparedExamples, settings: TrainSettings, run_name: str, out: str,
-    max_epochs: int, patience: int,
+    max_epochs: int, patience: int, **options,
 ) -> FitResult:
-    """Train and test on prepared examples; append the run's settings, metrics and test report under ``out``."""
+    """Train and test on prepared examples; append the run's settings, metrics and test report under ``out``.
+
+    ``options`` are those of ``fit_linear``. A run that is not finished yet logs nothing.
+    """
     params = [
         ("tokenizer_type", "ascii_whitespace_words"), ("tokenizer_vocab_size", str(settings.vocab_size)),
         ("batch_size", str(settings.batch_size)),
@@ -104,14 +107,21 @@ def _fit_and_log(
         ("early_stopping_patience", str(patience)), ("n_quarantined", str(prepared.n_quarantined)),
         *[(f"{s}_size", str(prepared.sizes.get(s, 0))) for s in ("train", "val", "test")],
     ]
-    fit = fit_linear(spark, prepared.examples, settings, max_epochs, patience)
+    fit = fit_linear(spark, prepared.examples, settings, max_epochs, patience, **options)
+    if fit.tested_epoch is None:
+        return fit
     if fit.stopped_early:
         params.append(("termination_reason", "no_improvement"))
     sinks.append_table(spark.createDataFrame([(run_name, k_, v) for k_, v in params], RUN_PARAMS_SCHEMA)
                        .withColumn("logged_at", F.localtimestamp()), f"{out}/run_params")
     report = metrics.classification_report(fit.test_pairs, "label", "prediction")
     sinks.append_table(report.withColumn("run_name", F.lit(run_name)), f"{out}/test_report")
-    history = spark.createDataFrame([(run_name, *row) for row in fit.history], RUN_METRICS_SCHEMA)
+    # Metrics belong to the attempt that trained the epoch, those of the test to the last one.
+    attempts = [max(fit.attempts) if key.startswith("test_") else fit.attempts[step] for key, step, _ in fit.history]
+    history = spark.createDataFrame(
+        [(run_name, *row, attempt) for row, attempt in zip(fit.history, attempts)],
+        T.StructType([*RUN_METRICS_SCHEMA.fields, T.StructField("attempt", T.IntegerType())]),
+    )
     sinks.append_table(history.withColumn("logged_at", F.localtimestamp()), f"{out}/run_metrics")
     fit.test_pairs.unpersist()
     return fit
@@ -131,7 +141,7 @@ def _save_fitted(
 def train_classifier(
     spark: SparkSession, labelled: DataFrame, vocabulary: DataFrame, out: str, text_col: str = "text",
     label_col: str = "target_class", id_col: str = "example_id", name: str = MODEL_NAME, max_epochs: int = MAX_EPOCHS,
-    patience: int = PATIENCE, **settings,
+    patience: int = PATIENCE, run_name: str | None = None, weights: str = "last", epochs_now: int | None = None, **settings,
 ) -> DataFrame:
     """A whole training run on any labelled table: validate, prepare, train with early stopping, test, log and save.
 
@@ -140,19 +150,26 @@ def train_classifier(
     ``test_report``, ``quarantine`` and the fitted model as the next version of
     ``name`` in the registry ``models``, loadable for scoring with
     ``registry.load_model``. Returns the run's metric rows.
+
+    A run that is given a ``run_name`` stores each finished epoch. If it is cut
+    off, or ends because of ``epochs_now``, the same call goes on from there;
+    until it is finished there are no metric rows. ``weights`` chooses between
+    those of the ``last`` and the ``best`` epoch.
     """
     rows = _as_examples(labelled, id_col, text_col, label_col)
     k = prep.require_valid_classes(rows)
     prepared = prep.prepare_training_examples(rows, vocabulary)
-    sinks.append_table(prepared.quarantine, f"{out}/quarantine")
     settings = TrainSettings(num_classes=k, vocab_size=_vocab_size(vocabulary), **settings)
-    run_name = _new_run_name(name)
-    fit = _fit_and_log(spark, prepared, settings, run_name, out, max_epochs, patience)
-    _save_fitted(spark, fit, settings, rows, vocabulary, out, name)
+    state = f"{out}/epochs/{run_name.replace(':', '_')}" if run_name else None
+    run_name = run_name or new_run_name(name)
+    fit = _fit_and_log(spark, prepared, settings, run_name, out, max_epochs, patience, weights=weights, state=state, epochs_now=epochs_now)
     prepared.examples.unpersist()
-    return spark.read.parquet(f"{out}/run_metrics").filter(F.col("run_name") == run_name).select(
-        "run_name", "key", "step", "value"
-    )
+    columns = T.StructType([*RUN_METRICS_SCHEMA.fields, T.StructField("attempt", T.IntegerType())])
+    if fit.tested_epoch is None:
+        return spark.createDataFrame([], columns)
+    sinks.append_table(prepared.quarantine, f"{out}/quarantine")
+    _save_fitted(spark, fit, settings, rows, vocabulary, out, name)
+    return spark.read.parquet(f"{out}/run_metrics").filter(F.col("run_name") == run_name).select(columns.names)
 
 
 def sweep_settings(
@@ -169,7 +186,7 @@ def sweep_settings(
     k = prep.require_valid_classes(rows)
     prepared = prep.prepare_training_examples(rows, vocabulary)
     sinks.append_table(prepared.quarantine, f"{out}/quarantine")
-    vocab_size, prefix, runs, best = _vocab_size(vocabulary), _new_run_name(name), [], None
+    vocab_size, prefix, runs, best = _vocab_size(vocabulary), new_run_name(name), [], None
     for batch_size, rate in product(sorted(batch_sizes), sorted(learning_rates)):
         settings = TrainSettings(num_classes=k, vocab_size=vocab_size, batch_size=batch_size, learning_rate=rate)
         run_name = f"{prefix}:batch={batch_size}:rate={rate}"
@@ -192,7 +209,63 @@ def sweep_settings(
 def train_hazard_classifier(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """``train_classifier`` on the labelled claims; ``out`` defaults to a new folder under the shared checkpoint folder."""
     labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
-    return train_classifier(spark, labelled, vocab, out or work_dir(spark, "training"))
+    return train_classifier(spark, labelled, vocab, out or work_dir(spark, "training")).drop("attempt")
+
+
+def resume_training_run(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """A training run in two attempts: the first has time for two epochs, the second goes on and keeps the best epoch's weights."""
+    labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
+    run = {"out": out or work_dir(spark, "resumed_training"), "run_name": new_run_name(MODEL_NAME), "weights": "best"}
+    train_classifier(spark, labelled, vocab, epochs_now=2, **run)
+    return train_classifier(spark, labelled, vocab, **run)
+
+
+def retrain_on_dates(
+    spark: SparkSession, labelled: DataFrame, vocabulary: DataFrame, dates: list[dt.date], num_classes: int, out: str,
+    name: str = MODEL_NAME,
+) -> DataFrame:
+    """Retrain on each date with the labels given before it; use the new model only if it is better than the one in use.
+
+    Examples keep their split from run to run, so no model is tested on what it
+    or an earlier one was trained on. Both models are compared on the same test
+    examples. Only better models become versions. Without test examples there
+    is no accuracy, and only the first model is taken.
+    """
+    registry, used, done = f"{out}/models", None, []
+    base = new_run_name(name)
+    settings = TrainSettings(num_classes=num_classes, vocab_size=_vocab_size(vocabulary))
+    for date in dates:
+        rows = labelled.where(F.col("labelled_at") < F.lit(date).cast("timestamp_ntz"))
+        prepared = prep.prepare_training_examples(rows, vocabulary, splitter=prep.lasting_split)
+        fit = _fit_and_log(spark, prepared, settings, f"{base}:{date}", out, MAX_EPOCHS, PATIENCE)
+        test = prep.lasting_split(prep.usable_examples(rows)).where("split = 'test'").select("text", "target_class")
+        new = _share_right(spark, test, fitted_model(spark, fit.params, settings, vocabulary, model_uri(name, 0)))
+        current = _share_right(spark, test, load_model(spark, registry, used)) if used else None
+        promoted = used is None or (new is not None and current is not None and new > current)
+        if promoted:
+            version = next_version(spark, registry, name)
+            used = model_uri(name, version)
+            save_model(spark, fitted_model(spark, fit.params, settings, vocabulary, used), registry, name, version)
+        sizes = [prepared.sizes.get(s, 0) for s in ("train", "val", "test")]
+        done.append((date, sum(sizes), *sizes, new, current, promoted, version))
+        prepared.examples.unpersist()
+    return spark.createDataFrame(
+        done, "run_date date, n_examples long, n_train long, n_val long, n_test long, new_accuracy double, "
+        "current_accuracy double, promoted boolean, version int",
+    )
+
+
+def _share_right(spark: SparkSession, examples: DataFrame, model: LinearTextModel) -> float | None:
+    """Share of texts whose class the model predicts; None without texts."""
+    right = (model.predict_text(spark)(F.col("text"))["label"] == F.col("target_class")).cast("int")
+    return examples.agg(F.avg(right)).first()[0]
+
+
+def retrain_as_labels_grow(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Retrain the hazard classifier every quarter of a year on all labels so far."""
+    quarters = [dt.date(2025, 7, 1), dt.date(2025, 10, 1), dt.date(2026, 1, 1), dt.date(2026, 4, 1), dt.date(2026, 7, 1)]
+    labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
+    return retrain_on_dates(spark, labelled, vocab, quarters, 8, out or work_dir(spark, "quarterly_training"))
 
 
 def train_hazard_triage(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -204,7 +277,7 @@ def train_hazard_triage(spark: SparkSession, tables: str, out: str | None = None
     return train_classifier(
         spark, triage, vocab, out or work_dir(spark, "triage"), text_col="narrative", label_col="is_hazard",
         name="hazard_triage", patience=3, batch_size=8,
-    )
+    ).drop("attempt")
 
 
 def sweep_training_settings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -221,7 +294,6 @@ def retrain_and_score_recent_claims(spark: SparkSession, tables: str, out: str |
     version is loaded back through the registry, and the recent claims are
     scored with it and appended to ``<out>/predictions``.
     """
-    from claimsift.operators.registry import load_model
     from claimsift.plans.scoring import RUN_DATE, score_recent
     from claimsift.operators.feed import FEED_COLUMNS
 

@@ -8,6 +8,8 @@ where the job's semantics call for that.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+MARK = "_published"
+
+
+def new_files(root: str) -> str:
+    """A new folder below ``root`` for files that count only once ``publish`` names them."""
+    return f"{root}/{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, root: str, files: str) -> None:
+    """Make ``files`` the content of ``root``; fail if it has one.
+
+    The mark that names them is written last and only if there is none. What a
+    run leaves behind that stops before that is never read.
+    """
+    if published(spark, root):
+        raise TargetExists(root)
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{root}/{MARK}")
+    fs = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A mark without a name comes from a run that stopped while writing it.
+    out = fs.create(mark, fs.exists(mark))
+    out.write(bytearray(files.rsplit("/", 1)[1].encode()))
+    out.close()
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """The folder whose files are the content of ``root``, or None if nothing was published there."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{root}/{MARK}")
+    fs = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(mark):
+        return None
+    source = fs.open(mark)
+    name = jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return f"{root}/{name}" if name else None
+
+
+def numbered_folders(spark: SparkSession, root: str) -> list[int]:
+    """The numbers that are names of folders below ``root`` and have published content, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n) for n in names if n.isdigit() and published(spark, f"{root}/{n}"))
+
+
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target) if _is_path(target) else spark.table(target)
 

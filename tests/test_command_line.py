@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimsift.__main__ import main
+from claimsift.operators.registry import version_files
 from claimsift.sources.tables import read_table
 
 
@@ -21,7 +22,7 @@ def test_train_then_score_twice_into_one_table(spark, small, tmp_path):
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert logged["batch_size"] == "8" and logged["num_epochs"] == "2" and logged["n_quarantined"] == str(quarantined)
     assert spark.read.parquet(f"{out}/test_report").count() > 0
-    example = spark.read.parquet(f"{out}/models/own/1/settings").first()["input_example"]
+    example = spark.read.parquet(f"{version_files(spark, f'{out}/models', 'models:/own/1')}/settings").first()["input_example"]
     assert own.where(F.col("words") == example).count() > 0
 
     feed = read_table(spark, small, "claim_narratives")

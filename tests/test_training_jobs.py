@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimsift.operators.registry import load_model, next_version
+from claimsift.operators.registry import load_model, next_version, version_files
 from claimsift.plans import training
 from claimsift.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def test_triage_model_has_two_classes_and_an_example(spark, small, tmp_path):
     model = load_model(spark, f"{tmp_path}/models", "models:/hazard_triage/1")
     assert model.num_classes == 2
     texts = read_table(spark, small, "labelled_claims").select("text")
-    example = spark.read.parquet(f"{tmp_path}/models/hazard_triage/1/settings").first()["input_example"]
+    example = spark.read.parquet(f"{version_files(spark, f'{tmp_path}/models', 'models:/hazard_triage/1')}/settings").first()["input_example"]
     assert texts.where(texts["text"] == example).count() > 0
     missing = read_table(spark, small, "labelled_claims").where("text IS NULL OR target_class IS NULL")
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == missing.dropDuplicates(["example_id"]).count()
