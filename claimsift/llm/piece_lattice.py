@@ -25,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimsift.llm.texts import score_texts
-from claimsift.llm.unit_cache import UnitCache, slices, text_groups, units
+from claimsift.llm.unit_cache import LONGEST, UnitCache, slices, text_groups, units
 
 SPACE_MARK = "▁"
 # Model and piece kinds in the public format of SentencePiece models.
 UNIGRAM, NORMAL, USER_DEFINED, BYTE = 1, 1, 4, 6
-# Cells (words times their longest length) solved at once.
-CELLS = 1 << 20
+# Cells (words times their longest length) solved at once; longer words are solved one by one.
+CELLS, LONG = 1 << 20, 2000
 
 
 @dataclass
@@ -47,6 +47,11 @@ class PieceModel:
     def longest(self) -> int:
         return max(map(len, self.pieces))
 
+    @cached_property
+    def prefixes(self) -> frozenset[str]:
+        """All beginnings of pieces."""
+        return frozenset(piece[:end] for piece in self.pieces for end in range(1, len(piece) + 1))
+
     @cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Sorted keys node * 2^21 + character, the node each leads to, and the piece id and score of each node."""
@@ -179,10 +184,17 @@ def best_pieces(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nda
         back[order] = np.arange(len(order))
         return _reorder(*best_pieces(model, [words[i] for i in order.tolist()]), back)
     ids, sizes, gaps, at = [], [], [], 0
-    while at < len(words):
+    short = int(np.searchsorted(lengths, LONG, side="right"))
+    for word in words[short:]:
+        (score, best), *others = n_best(model, word, 2)
+        ids.append(np.array(best, np.int64))
+        sizes.append(np.array([len(best)]))
+        gaps.append(np.array([score - others[0][0] if others else np.inf]))
+    longer, ids, sizes, gaps = (ids, sizes, gaps), [], [], []
+    while at < short:
         # Block ends where its words times its longest word exceed the limit; one word is always taken.
         widest = np.maximum.accumulate(lengths[at : at + CELLS // 4])
-        stop = at + max(1, int(np.searchsorted(widest * np.arange(1, len(widest) + 1), CELLS)))
+        stop = min(short, at + max(1, int(np.searchsorted(widest * np.arange(1, len(widest) + 1), CELLS))))
         chars, lost, back, piece = forward(model, words[at:stop])
         rows, place = np.arange(stop - at), lengths[at:stop]
         gap, steps = np.full(len(rows), np.inf), []
@@ -199,19 +211,24 @@ def best_pieces(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nda
         sizes.append(np.bincount(owner[by_word], count, stop - at).astype(np.int64))
         gaps.append(gap)
         at = stop
-    return np.concatenate(ids), np.concatenate(sizes), np.concatenate(gaps)
+    return tuple(np.concatenate(short + long) for short, long in zip((ids, sizes, gaps), longer))
 
 
 def _forward_scores(model: PieceModel, word: str) -> list[float]:
     """The best score up to every position of one word."""
     best = [0.0] + [-np.inf] * len(word)
-    for end in range(1, len(word) + 1):
-        for start in range(max(0, end - model.longest), end):
-            known = model.pieces.get(word[start:end])
-            if known is not None:
-                best[end] = max(best[end], best[start] + known[1])
-            elif start == end - 1:
-                best[end] = max(best[end], best[start] + model.byte_score * len(word[start].encode("utf-8", "replace")))
+    pieces, prefixes = model.pieces, model.prefixes
+    for start in range(len(word)):
+        if word[start] not in pieces:
+            spelled = best[start] + model.byte_score * len(word[start].encode("utf-8", "replace"))
+            best[start + 1] = max(best[start + 1], spelled)
+        for end in range(start + 1, len(word) + 1):
+            part = word[start:end]
+            if part not in prefixes:
+                break
+            known = pieces.get(part)
+            if known is not None and best[start] + known[1] > best[end]:
+                best[end] = best[start] + known[1]
     return best
 
 
@@ -224,27 +241,37 @@ def n_best(model: PieceModel, word: str, n: int) -> list[tuple[float, list[int]]
 
     A* from the end of the word: a partial segmentation of the rest is ranked by
     its score plus the forward score of the part before it, which is exact, so
-    segmentations come out in order.
+    segmentations come out in order. Of the ways from a position to the end only
+    the first ``n`` can be part of the result; others are not followed. Each way
+    is a link to the one it extends, so memory grows with the word's length.
     """
     best, longest = _forward_scores(model, word), model.longest
-    queue, out, count = [(-best[len(word)], 0, len(word), 0.0, ())], [], 0
+    queue, out, count = [(-best[len(word)], 0, len(word), 0.0, None)], [], 0
+    followed = bytearray(len(word) + 1) if n < 256 else [0] * (len(word) + 1)
     while queue and len(out) < n:
-        _, _, end, score, ids = heapq.heappop(queue)
+        _, _, end, score, way = heapq.heappop(queue)
+        if followed[end] == n:
+            continue
+        followed[end] += 1
         if end == 0:
-            out.append((score, list(ids)))
+            ids = []
+            while way:
+                new, way = way
+                ids.extend(new)
+            out.append((score, ids))
             continue
         for start in range(max(0, end - longest), end):
             known = model.pieces.get(word[start:end])
             if known is None and start == end - 1:
-                spelled = tuple(_spell(model, word[start]))
-                known, new = (0, model.byte_score * len(spelled)), spelled
+                new = tuple(_spell(model, word[start]))
+                known = (0, model.byte_score * len(new))
             elif known is None:
                 continue
             else:
                 new = (known[0],)
             count += 1
             total = score + known[1]
-            heapq.heappush(queue, (-(best[start] + total), count, start, total, new + ids))
+            heapq.heappush(queue, (-(best[start] + total), count, start, total, (new, way)))
     return out
 
 
@@ -287,12 +314,15 @@ def make_segmenter(data: bytes, n: int):
         few = np.sort(few[np.isfinite(gaps[few])]).tolist()
         if len(searched) > 50_000:
             searched.clear()
+        own = {}
         choices = []
         for i in few:
             word = words[i][0] if type(words[i]) is tuple else " " + words[i]
-            if (word, n) not in searched:
-                searched[word, n] = n_best(model, word, n)
-            choices.append(searched[word, n])
+            # Long words hardly repeat and are not kept.
+            kept = searched if len(word) <= LONGEST else own
+            if (word, n) not in kept:
+                kept[word, n] = n_best(model, word, n)
+            choices.append(kept[word, n])
         starts = np.cumsum(cache.size[found])[few] - cache.size[found[few]]
         out = []
         for lost, picks in _combine(choices, n)[1:]:
