@@ -213,11 +213,14 @@ def class_drift_psi(log: DataFrame, num_classes: int = 8, floor: float = 0.0001)
         "week_start",
         "n_rows",
         F.array(*[F.col(f"_n{c}") / F.col("n_rows") + floor for c in range(num_classes)]).alias("a"),
+        F.array(*[F.col(f"_n{c}").cast("decimal(19,0)") for c in range(num_classes)]).alias("n"),
     )
     # One row per week: a bounded window to find the baseline week's mix.
     by_week = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    with_base = shares.withColumn("b", F.first("a").over(by_week))
-    diffs = F.zip_with("a", "b", lambda a, b: F.abs(a - b))
+    with_base = shares.withColumns({"b": F.first("a").over(by_week), "m": F.first("n").over(by_week), "m_rows": F.first("n_rows").over(by_week)})
+    # Shares of two weeks compare exactly as whole numbers: each count times the other week's total.
+    total, base_total = F.col("n_rows").cast("decimal(19,0)"), F.col("m_rows").cast("decimal(19,0)")
+    diffs = F.zip_with("n", "m", lambda n, m: F.abs(n * base_total - m * total))
     psi = F.aggregate(
         F.zip_with("a", "b", lambda a, b: (a - b) * F.log(a / b)), F.lit(0.0), lambda acc, x: acc + x
     )

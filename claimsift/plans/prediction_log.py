@@ -214,13 +214,12 @@ WITH r AS (SELECT DISTINCT * FROM prediction_log WHERE label <> 99),
 w AS (SELECT date_trunc('week', rec_create_date)::DATE AS week_start, label FROM r),
 n AS (SELECT week_start, count(*) AS n_rows FROM w GROUP BY week_start),
 g AS (SELECT n.week_start, n.n_rows, c.c FROM n CROSS JOIN range(0, 8) c(c)),
-s AS (SELECT g.week_start, g.n_rows, g.c,
-             (SELECT count(*) FROM w WHERE w.week_start = g.week_start AND w.label = g.c) / g.n_rows + 0.0001 AS a
-      FROM g),
-b AS (SELECT c, a AS b FROM s WHERE week_start = (SELECT min(week_start) FROM n)),
-j AS (SELECT s.week_start, s.n_rows, s.c, s.a, b.b FROM s JOIN b ON s.c = b.c)
+k AS (SELECT g.*, (SELECT count(*) FROM w WHERE w.week_start = g.week_start AND w.label = g.c) AS k FROM g),
+s AS (SELECT *, k / n_rows + 0.0001 AS a FROM k),
+b AS (SELECT c, a AS b, k AS bk, n_rows AS bn FROM s WHERE week_start = (SELECT min(week_start) FROM n)),
+j AS (SELECT s.week_start, s.n_rows, s.c, s.a, b.b, abs(k * bn - bk * s.n_rows) AS shift FROM s JOIN b ON s.c = b.c)
 SELECT week_start, any_value(n_rows) AS n_rows, sum((a - b) * ln(a / b)) AS psi,
-       CAST((list(c ORDER BY abs(a - b) DESC, c))[1] AS INTEGER) AS top_shift_class
+       CAST((list(c ORDER BY shift DESC, c))[1] AS INTEGER) AS top_shift_class
 FROM j GROUP BY week_start
 """
 

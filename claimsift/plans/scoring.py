@@ -241,8 +241,7 @@ def rescore_date_range(spark: SparkSession, tables: str, target: str | None = No
     """Re-score a claim-date range, replacing the model's earlier output for those dates.
 
     The target is partitioned by model and claim date. A date of the range that
-    has no claims any more is overwritten by a row without a claim id, which
-    readers leave out.
+    has no claims any more is emptied.
     """
     target = target or work_dir(spark, "rescored")
     out = rescore_range(read_table(spark, tables, "claim_narratives"), pinned_model(spark, tables), start, end,
@@ -251,13 +250,13 @@ def rescore_date_range(spark: SparkSession, tables: str, target: str | None = No
     in_range = (F.col("rec_create_by") == PINNED_MODEL) & F.col("claim_date").between(
         F.lit(start).cast("date"), F.lit(end).cast("date")
     )
-    fresh = out
     if sinks.path_exists(spark, target):
         stored = spark.read.parquet(target).filter(in_range).select(*partition).distinct()
-        emptied = stored.join(out.select(*partition).distinct(), partition, "left_anti").checkpoint()
-        fresh = out.unionByName(emptied, allowMissingColumns=True)
-    sinks.overwrite_partitions(fresh, target, partition)
-    return spark.read.parquet(target).filter(in_range & F.col("claim_id").isNotNull()).select(*out.columns)
+        # One row per day of the range at most.
+        emptied = stored.join(out.select(*partition).distinct(), partition, "left_anti").collect()
+        sinks.empty_partitions(spark, target, [{name: str(row[name]) for name in partition} for row in emptied])
+    sinks.overwrite_partitions(out, target, partition)
+    return spark.read.parquet(target).filter(in_range).select(*out.columns)
 
 
 def publish_model_version(spark: SparkSession, tables: str, registry: str | None = None) -> DataFrame:

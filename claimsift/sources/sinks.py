@@ -115,6 +115,16 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str]) ->
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
+def empty_partitions(spark: SparkSession, target: str, partitions: list[dict[str, str]]) -> None:
+    """Replace the rows of single partitions of a stored table by none; other partitions stay untouched."""
+    stored = spark.read.parquet(target)
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for values in partitions:
+        folder = "/".join(f"{name}={escape(value)}" for name, value in values.items())
+        nothing = spark.createDataFrame([], stored.drop(*values).schema)
+        nothing.write.mode("overwrite").parquet(f"{target}/{folder}")
+
+
 def write_once(df: DataFrame, target: str) -> None:
     """Write a new target; fail if it already exists."""
     if _is_path(target):

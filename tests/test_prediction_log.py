@@ -66,3 +66,17 @@ def test_latest_prediction_prefers_date_then_version_then_ingest(spark):
     out = {r["claim_id"]: r for r in latest_prediction_per_claim(spark.createDataFrame(rows, PREDICTION_LOG)).collect()}
     assert out[1]["label"] == 4 and out[1]["n_runs"] == 2
     assert out[2]["label"] == 99 and out[2]["n_runs"] == 1
+
+
+def test_equal_shifts_name_the_lower_class(spark):
+    from claimsift.operators.predictions import class_drift_psi
+
+    # Made up: class 4 loses a fifth of the rows and class 2 wins it; as rounded shares the two shifts differ.
+    weeks = {"2026-01-05": {0: 3, 2: 1, 4: 6}, "2026-01-12": {0: 3, 2: 3, 4: 4}, "2026-01-19": {0: 30, 2: 30, 4: 40}}
+    rows = [(day, label, i) for day, mix in weeks.items() for label, n in mix.items() for i in range(n)]
+    log = spark.createDataFrame(rows, "day string, label int, claim_id long").selectExpr(
+        "claim_id", "label", "date(day) as rec_create_date", "timestamp_ntz'2026-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, label) as ingest_ts",
+        "'m' as rec_create_by",
+    )
+    found = class_drift_psi(log).orderBy("week_start").collect()
+    assert [r["top_shift_class"] for r in found] == [0, 2, 2]

@@ -45,6 +45,8 @@ def test_rescoring_clears_dates_without_claims(spark, small):
     feed.filter(~F.col("rec_create_date").between("2026-01-01", "2026-03-20")).write.parquet(f"{moved}/claim_narratives.parquet")
     again = scoring.rescore_date_range(spark, moved, target)
     assert again.filter("claim_date <= '2026-03-20'").count() == 0
+    stored = spark.read.parquet(target)
+    assert stored.count() == again.count() > 0 and stored.filter("claim_id is null").isEmpty()
 
 
 def test_partition_overwrite_of_a_catalog_table_twice(spark):
