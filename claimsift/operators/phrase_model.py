@@ -74,7 +74,13 @@ def count_model(examples: DataFrame, text: str = "text", label: str = "target_cl
 
 
 def score_texts(df: DataFrame, model: PhraseModel, key: list[str], text: str, sentinel: int = SENTINEL_LABEL) -> DataFrame:
-    """Key, ``label`` and rounded ``score`` for every row of ``df``, which must be unique on ``key``.
+    """Key, ``label`` and rounded ``score`` for every row of ``df``; see ``predict_texts``."""
+    found = predict_texts(df, model, key, text, sentinel)
+    return found.select(*key, "label", round_score("probability").alias("score"))
+
+
+def predict_texts(df: DataFrame, model: PhraseModel, key: list[str], text: str, sentinel: int = SENTINEL_LABEL) -> DataFrame:
+    """Key, ``label`` and its ``probability`` for every row of ``df``, which must be unique on ``key``.
 
     Features that the model does not know count nothing, so an empty text gets
     the most frequent class. Texts are scored whole. A null text, or any text if
@@ -83,7 +89,7 @@ def score_texts(df: DataFrame, model: PhraseModel, key: list[str], text: str, se
     if sentinel in model.classes:
         raise SentinelIsClass(f"{sentinel} is a class of the model; choose another label for texts that cannot be scored")
     if not model.classes:
-        return df.select(*key, F.lit(sentinel).cast("int").alias("label"), F.lit(SENTINEL_SCORE).cast("float").alias("score"))
+        return df.select(*key, F.lit(sentinel).cast("int").alias("label"), F.lit(SENTINEL_SCORE).alias("probability"))
     found = _features(df.select(*key, text), text)
     shown = _features(df.where(F.pmod(F.xxhash64(*key), F.lit(SHOWN)) == 0).select(text), text)
     frequent = shown.groupBy("feature").count().orderBy(F.desc("count"), "feature").limit(MOST_SENT).select("feature").checkpoint()
@@ -98,5 +104,5 @@ def score_texts(df: DataFrame, model: PhraseModel, key: list[str], text: str, se
     logits = [F.col(f"z{i}") for i in range(len(weights))]
     top = F.greatest(*logits) if len(logits) > 1 else logits[0]
     label = F.coalesce(*[F.when(z == top, c) for z, c in zip(logits, model.classes)], F.lit(sentinel)).cast("int")
-    score = 1.0 / _total([F.exp(z - top) for z in logits])
-    return sums.select(*key, label.alias("label"), F.coalesce(round_score(score), F.lit(SENTINEL_SCORE).cast("float")).alias("score"))
+    probability = 1.0 / _total([F.exp(z - top) for z in logits])
+    return sums.select(*key, label.alias("label"), F.coalesce(probability, F.lit(SENTINEL_SCORE)).alias("probability"))

@@ -10,12 +10,17 @@ feed them; the table-folder wrappers run them with ``availableNow`` triggers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimsift.operators.feed import FEED_COLUMNS, VERSION_KEY
 from claimsift.operators.model import LinearTextModel, with_prediction
-from claimsift.session import work_dir
+from claimsift.session import ship_package, work_dir
 from claimsift.sources import sinks
 from claimsift.sources.streams import table_stream
 
@@ -187,6 +192,50 @@ def start_windowed_hazard_counts(stream: DataFrame, latest: DataFrame, output: s
     return q.start(output)
 
 
+CHANGES = ("claim_id long, ingest_ts timestamp_ntz, previous_ts timestamp_ntz, old_label int, label int, score float, "
+           "escalated boolean")
+
+
+def _changed_labels(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Versions of one claim whose label differs from the version before; the state is the last version's time and label."""
+    rows = pd.concat(frames).drop_duplicates("ingest_ts").sort_values("ingest_ts")
+    times, labels = rows["ingest_ts"].to_numpy("datetime64[us]"), rows["label"].to_numpy(np.int32)
+    if state.exists:
+        last, label = state.get
+        new = times > np.datetime64(last, "us")
+        rows, times, labels = rows[new], times[new], labels[new]
+        if not len(rows):
+            return
+        before, old = np.datetime64(last, "us"), label
+    else:
+        before, old = times[0], labels[0]
+    state.update((int(times[-1].astype(np.int64)), int(labels[-1])))
+    found = rows.assign(previous_ts=np.concatenate([[before], times[:-1]]), old_label=np.concatenate([[old], labels[:-1]]))
+    found = found[found["old_label"] != found["label"]]
+    if len(found):
+        found = found.assign(escalated=(found["old_label"] == 0) & (found["label"] != 0))
+        yield found[["claim_id", "ingest_ts", "previous_ts", "old_label", "label", "score", "escalated"]]
+
+
+def start_prediction_changes(stream: DataFrame, model: LinearTextModel, output: str, checkpoint: str, available_now: bool = True):
+    """Append a row to ``output`` for each claim version whose predicted class differs from the version before.
+
+    The stream must bring a claim's versions in the order of their arrival
+    time; within a batch they may lie in any order. One that repeats or is older
+    than the newest seen is passed over. The state holds one time and one label
+    per claim and never expires, as an update may come at any time.
+    """
+    ship_package(stream.sparkSession)
+    told = stream.where(F.col("Narrative").isNotNull()).select(*VERSION_KEY, "Narrative")
+    scored = with_prediction(told, model.predict_text(stream.sparkSession), "Narrative").drop("Narrative")
+    changes = scored.groupBy("claim_id").applyInPandasWithState(
+        _changed_labels, CHANGES, "last long, label int", "append", GroupStateTimeout.NoTimeout
+    )
+    q = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    q = q.trigger(availableNow=True) if available_now else q
+    return q.start(output)
+
+
 # ---- jobs over a folder of tables -----------------------------------------
 
 
@@ -247,6 +296,16 @@ def stream_windowed_counts_watermark(spark: SparkSession, tables: str, out: str
     return spark.read.parquet(f"{out}/daily")
 
 
+def stream_prediction_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Tell which updates of a claim's narrative change its predicted hazard class, as the feed streams in."""
+    from claimsift.plans.scoring import pinned_model
+
+    out = out or work_dir(spark, "stream_changes")
+    stream = table_stream(spark, tables, "claim_narratives")
+    _run(start_prediction_changes(stream, pinned_model(spark, tables), f"{out}/changes", f"{out}/_checkpoint"))
+    return spark.read.schema(CHANGES).parquet(f"{out}/changes")
+
+
 STREAM_DEDUPE_CLAIM_FEED_SQL = "SELECT DISTINCT * FROM claim_narratives"
 
 STREAM_UPSERT_CURRENT_CLAIMS_SQL = """
@@ -284,3 +343,19 @@ FROM v LEFT JOIN p ON v.claim_id = p.claim_id AND v.ingest_ts = p.ingest_ts
 
 
 STREAM_SCORE_CLAIMS_SQL = _stream_score_sql()
+
+
+def _prediction_changes_sql() -> str:
+    from claimsift.plans.scoring import ARGMAX_SQL, _CLAIMS_SRC, _EXPSUM, logits_sql
+
+    return f"""
+WITH {logits_sql(_CLAIMS_SRC, "claim_id, ingest_ts", "Narrative")},
+p AS (SELECT claim_id, ingest_ts, {ARGMAX_SQL} AS label, CAST(floor(1000 / {_EXPSUM} + 0.5) / 1000 AS FLOAT) AS score FROM z),
+v AS (SELECT *, lag(ingest_ts) OVER w AS previous_ts, lag(label) OVER w AS old_label FROM p
+      WINDOW w AS (PARTITION BY claim_id ORDER BY ingest_ts))
+SELECT claim_id, ingest_ts, previous_ts, old_label, label, score, old_label = 0 AND label <> 0 AS escalated
+FROM v WHERE old_label <> label
+"""
+
+
+STREAM_PREDICTION_CHANGES_SQL = _prediction_changes_sql()
