@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.components import connected_components
+from claimsift.functions.components import connected_components
 from claimsift.llm.texts import ASCII_LOWER, saved, score_texts, task_count
 from claimsift.session import ship_package
 
@@ -300,12 +300,13 @@ def near_duplicates(
     keys are repeated in the result.
     """
     prints = saved(add_fingerprint(df.select(F.col(key).alias("doc_key"), F.col(text).alias("__text")), "__text", shingle).drop("__text"))
-    classes = prints.where("doc_key is not null").groupBy("simhash").agg(F.min("doc_key").alias("first_key"))
-    found = connected_components(link_fingerprints(prints.where("doc_key is not null"), distance))
+    classes = saved(prints.where("doc_key is not null").groupBy("simhash").agg(F.min("doc_key").alias("first_key")))
+    found = saved(connected_components(link_fingerprints(classes, distance)))
     linked = found.withColumnRenamed("node", "simhash").join(classes, "simhash")
-    least = linked.groupBy("component").agg(F.min("first_key").alias("least_key"))
+    least = saved(linked.groupBy("component").agg(F.min("first_key").alias("least_key")))
     linked = linked.join(least, "component").select("simhash", "least_key")
-    classes = classes.join(linked, "simhash", "left").select("simhash", F.coalesce("least_key", "first_key").alias("component_id"))
+    # Stored, so that the last join can split the rows of a crowded fingerprint.
+    classes = saved(classes.join(linked, "simhash", "left").select("simhash", F.coalesce("least_key", "first_key").alias("component_id")))
     return prints.join(classes, "simhash", "left").select(
         F.col("doc_key").alias(key), "simhash", F.when(F.col("doc_key").isNotNull(), F.col("component_id")).alias("component_id")
     )

@@ -58,3 +58,22 @@ def test_near_duplicates_with_odd_rows(spark):
     got = sorted(((r["doc_id"] or -1), r["component_id"]) for r in sim.near_duplicates(df).collect())
     assert got == [(-1, None), (3, 3), (4, 4), (5, 3), (7, 7), (8, 4), (8, 4), (9, 3)]
     assert sim.near_duplicates(df.limit(0)).collect() == []
+
+
+def test_rows_of_a_crowded_fingerprint_are_split(spark):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    df = spark.range(0, 40_000, 1, 16).selectExpr("id as doc_id", "if(id % 10 = 0, concat('w', id, ' x y'), 'the same text') as text")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = sim.near_duplicates(df)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in plan
