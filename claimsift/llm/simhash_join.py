@@ -8,6 +8,10 @@ away from crowded values. Each fingerprint gets its own thresholds by dynamic
 programming over the candidates that a value histogram predicts (at most 2^16
 entries a partition, whatever the corpus size). Candidates meet in buckets and
 their full distance is verified there.
+
+Buckets grow with the corpus. One beyond ``DEEP`` rows is divided by the same
+pigeonhole once more: of distance + 1 blocks of the other bits, a linked pair
+agrees in one. So the comparisons for each text stay few in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -22,11 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.components import connected_components
+from claimsift.functions.distributed import bounded_broadcast
 from claimsift.llm.texts import ASCII_LOWER, saved, score_texts, task_count
 from claimsift.session import ship_package
 
 PARTS = 4
 WIDTH = 16
+# Rows of one bucket beyond which further bits divide it, and the most bits of one block.
+DEEP, BLOCK = 4_000, 16
 # Rows of one bucket that a task compares at once; larger buckets are cut into pairs of chunks.
 CHUNK = 20_000
 # Predicted candidates that one more probe must save.
@@ -135,8 +142,22 @@ def allocate(counts: np.ndarray, distance: int) -> np.ndarray:
     return chosen - 1
 
 
+def _buckets(keys: np.ndarray, prints: np.ndarray, others: list[int], deep: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, buckets): rows of a crowded key once for each block of the bits ``others``, all other rows once."""
+    rows = np.flatnonzero(~deep[keys])
+    yield rows, keys[rows] << (BLOCK + 5)
+    rows = np.flatnonzero(deep[keys])
+    if len(rows):
+        bits = _bits(prints[rows]).astype(np.int64)
+        for j in range(distance + 1):
+            block = others[j :: distance + 1][:BLOCK]
+            yield rows, (keys[rows] << (BLOCK + 5)) + ((j + 1) << BLOCK) + bits[:, block] @ (1 << np.arange(len(block)))
+
+
 def _probe(groups: list[list[int]], histogram: np.ndarray, distance: int):
-    """mapInArrow function: a fingerprint's own values and the further values that it probes."""
+    """mapInArrow function: the buckets of a fingerprint's own values and of the further values that it probes."""
+    deep = histogram.ravel() > DEEP
+    others = [[b for g in groups if g is not own for b in g] for own in groups]
     masks = [_flips(d) for d in range(min(distance, WIDTH) + 1)]
     values = np.arange(1 << WIDTH)
     near = np.zeros((len(masks) + 1, PARTS, 1 << WIDTH), np.float32)
@@ -158,10 +179,12 @@ def _probe(groups: list[list[int]], histogram: np.ndarray, distance: int):
                     keys = (own[i][rows][:, None] ^ flips[None, :]).ravel() + (i << WIDTH)
                     # A row always lies under its own value, where others find it; it looks there only if t_i >= 0.
                     looks = np.repeat(limits[i][rows] >= d, len(flips))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys, pa.int64()), pa.array(looks),
-                         pa.array(np.repeat(prints[rows], len(flips)), pa.int64())], ["key", "looks", "simhash"]
-                    )
+                    copies = np.repeat(prints[rows], len(flips))
+                    for at, bucket in _buckets(keys, copies, others[i], deep, distance):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(bucket, pa.int64()), pa.array(looks[at]), pa.array(copies[at], pa.int64())],
+                            ["bucket", "looks", "simhash"],
+                        )
 
     return run
 
@@ -241,11 +264,24 @@ def _verify(distance: int):
     return run
 
 
+def _dealt(probes: DataFrame) -> DataFrame:
+    """Cut buckets that are still crowded into chunks, and give each pair of chunks a bucket of its own."""
+    sizes = probes.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CHUNK)
+    chunks = F.least(F.ceil(F.col("n") / CHUNK), F.lit(1024)).cast("int")
+    crowded = bounded_broadcast(saved(sizes.select("bucket", chunks.alias("chunks"))))
+    met = probes.join(crowded, "bucket", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    own = F.pmod(F.xxhash64("simhash"), F.col("chunks")).cast("int")
+    return met.select("bucket", "looks", "simhash", own.alias("own"), F.explode(F.expr("sequence(0, chunks - 1)")).alias("other")).select(
+        F.expr("bucket * 1048576 + least(own, other) * 1024 + greatest(own, other)").alias("bucket"), "looks", "simhash"
+    )
+
+
 def link_fingerprints(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
     """Links (a, b) that connect all distinct ``simhash`` values within ``distance`` bits.
 
     Every linked pair is connected, directly or through other links. Buckets
-    beyond CHUNK rows are dealt over several tasks, each comparing two chunks.
+    beyond DEEP rows are divided by further bits. What still exceeds CHUNK rows
+    is dealt over several tasks, each comparing two chunks.
     """
     if not 0 <= distance < PARTS + WIDTH:
         raise ValueError(f"distance must be 0 to {PARTS + WIDTH - 1}")
@@ -268,22 +304,12 @@ def link_fingerprints(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
     counted = distinct.mapInArrow(values, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     histogram[counted["key"].to_numpy()] = counted["n"].to_numpy()
     probes = distinct.mapInArrow(
-        _probe(groups, histogram.reshape(PARTS, -1), distance), "key long, looks boolean, simhash long"
-    )
-    # A bucket holds about its histogram count; only crowded ones are cut into chunks.
-    crowded = {int(k): int(np.ceil(histogram[k] / CHUNK)) for k in np.flatnonzero(histogram > CHUNK)}
-    chunks = F.lit(1)
-    if crowded:
-        table = F.create_map(*[F.lit(x) for pair in crowded.items() for x in pair])
-        chunks = F.coalesce(F.try_element_at(table, F.col("key").cast("int")), F.lit(1))
-    dealt = probes.withColumn("chunks", chunks).withColumn("own", F.pmod(F.xxhash64("simhash"), F.col("chunks")).cast("int"))
-    dealt = dealt.select(
-        "key", "looks", "simhash", "own", F.explode(F.expr("sequence(0, chunks - 1)")).alias("other")
-    ).select(
-        F.expr("key * 1048576 + least(own, other) * 1024 + greatest(own, other)").alias("bucket"), "simhash", "looks"
+        _probe(groups, histogram.reshape(PARTS, -1), distance), "bucket long, looks boolean, simhash long"
     )
+    if (histogram > DEEP).any():
+        probes = _dealt(probes)
     return (
-        dealt.repartition(task_count(spark), "bucket")
+        probes.repartition(task_count(spark), "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_verify(distance), "a long, b long")
     )

@@ -33,9 +33,10 @@ def flipped(rng, value: int, bits: int) -> int:
     return value
 
 
-@pytest.mark.parametrize("chunk,distance", [(20_000, 3), (16, 3), (20_000, 5), (20_000, 0)])
-def test_links_connect_all_close_fingerprints(spark, monkeypatch, chunk, distance):
+@pytest.mark.parametrize("chunk,deep,distance", [(20_000, 4_000, 3), (16, 8, 3), (20_000, 0, 3), (20_000, 0, 5), (20_000, 4_000, 0), (20_000, 0, 0)])
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, chunk, deep, distance):
     monkeypatch.setattr(sim, "CHUNK", chunk)
+    monkeypatch.setattr(sim, "DEEP", deep)
     rng = np.random.default_rng(2)
     base = [int(v) for v in rng.integers(0, 2**63, 120)]
     # Close pairs, just too distant pairs and one crowd around a single value.
