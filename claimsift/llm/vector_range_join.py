@@ -5,12 +5,13 @@ vectors themselves, cut the space into cells of nearest vectors. A vector x
 must also visit another cell j if a vector there may lie within r of it; by the
 triangle inequality that needs d(x, p_j) <= radius_j + r, and x no further than
 r from the plane that halves the way between its own pivot and p_j. Cells are
-then joined independently, each pair in one cell. Cells beyond CELL_ROWS are
-cut into chunks that meet pairwise, so no task holds more than two chunks.
+then joined independently, each pair in one cell. Crowded cells are cut into
+chunks that meet pairwise; a task holds one chunk and streams the rest past it.
 
 The pruning depends on the data: vectors spread evenly over many dimensions are
 nearly equally far from all pivots and visit most cells, while clustered ones
-visit few.
+visit few. A vector is copied once per visit, so cells grow with the table up to
+the memory of a task, and only then does their number grow.
 """
 
 from __future__ import annotations
@@ -21,13 +22,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimsift.functions.components import connected_components
 from claimsift.llm.texts import saved, task_count
 from claimsift.session import ship_package
 
+# Least rows of a cell, and most bytes of its vectors in double precision.
 CELL_ROWS = 4096
-MAX_PIVOTS = 4096
+CELL_BYTES = 32 << 20
+MAX_PIVOTS = 2048
+# Distances to pivots that are held at once, and rows of a batch that is passed on.
+SLICE_DISTANCES = 1 << 20
+SLICE_ROWS = 4096
+# Chunks that one cell can have.
+MAX_CHUNKS = 1 << 20
 # Slack for rounding in the distance bounds; every pair is verified by its cosine.
 SLACK = 1e-9
 
@@ -44,10 +53,24 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
 
-def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def cell_rows(total: int, size: int, tasks: int) -> int:
+    """Rows of a cell: a quarter of a task's share of the table, within what a task can hold of vectors of ``size``."""
+    return max(1, min(max(CELL_ROWS, total // (4 * tasks)), CELL_BYTES // (8 * max(size, 1))))
+
+
+def _slices(batch: pa.RecordBatch, goals: dict[int, int]) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Parts of a batch with vectors of one length, and that length; the more goals a vector may have, the fewer rows."""
     lengths = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
-    for n in np.unique(lengths):
-        yield batch.filter(pa.array(lengths == n)) if (lengths != n).any() else batch
+    for n in np.unique(lengths).tolist():
+        same = batch.filter(pa.array(lengths == n)) if (lengths != n).any() else batch
+        step = max(1, SLICE_DISTANCES // goals.get(n, 1))
+        for at in range(0, len(same), step):
+            yield same.slice(at, step), n
+
+
+def _count_up(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count, one after another."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def _home(pivots: dict[int, np.ndarray]):
@@ -55,54 +78,51 @@ def _home(pivots: dict[int, np.ndarray]):
 
     def run(batches):
         for whole in batches:
-            for batch in _by_length(whole):
+            for batch, size in _slices(whole, {n: len(p) for n, p in pivots.items()}):
                 x = unit_rows(batch.column("vector"))
-                p = pivots.get(x.shape[1])
-                d = _distances(x, p) if p is not None else np.zeros((len(x), 1))
+                d = _distances(x, pivots[size]) if size in pivots else np.zeros((len(x), 1))
                 home = d.argmin(1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), x.shape[1]), pa.int32()), pa.array(home, pa.int32()),
+                    [pa.array(np.full(len(x), size), pa.int32()), pa.array(home, pa.int32()),
                      pa.array(d[np.arange(len(x)), home])], ["size", "cell", "far"]
                 )
 
     return run
 
 
-def _deal(pivots, radius, chunks, reach):
+def _deal(pivots: dict[int, np.ndarray], radius: dict[int, np.ndarray], chunks: dict[int, np.ndarray], reach: float):
     """mapInArrow function: copies of each vector for its own cell and the cells it may reach."""
 
     def run(batches):
+        apart = {size: np.maximum(_distances(p, p), 1e-12) for size, p in pivots.items()}
         for whole in batches:
-            for batch in _by_length(whole):
+            for batch, size in _slices(whole, {n: int(parts.sum()) for n, parts in chunks.items()}):
                 x, ids = unit_rows(batch.column("vector")), batch.column("class_id").to_numpy()
-                size = x.shape[1]
-                p = pivots.get(size, np.zeros((1, size)))
-                d = _distances(x, p) if size in pivots else np.zeros((len(x), 1))
-                home = d.argmin(1)
+                d = _distances(x, pivots[size]) if size in pivots else np.zeros((len(x), 1))
+                home, cell = d.argmin(1), np.arange(d.shape[1])
                 near = d[np.arange(len(x)), home][:, None]
-                apart = np.maximum(_distances(p, p)[home], 1e-12)
-                # Each pair of cells meets once, in the cell with the higher number.
-                visits = (
-                    (np.arange(len(p)) > home[:, None])
-                    & (d <= radius[size] + reach + SLACK)
-                    & ((d**2 - near**2) / (2 * apart) <= reach + SLACK)
-                )
+                visits = d <= radius[size] + reach + SLACK
+                if size in pivots:
+                    visits &= (d**2 - near**2) / (2 * apart[size][home]) <= reach + SLACK
+                # Each pair of cells meets once: in the higher one if their sum is even, else in the lower one.
+                # So every cell is visited from half of the others.
+                visits &= (cell != home[:, None]) & ((cell > home[:, None]) == ((cell + home[:, None]) % 2 == 0))
                 parts = chunks[size]
                 own = ids % parts[home]
                 rows, cells = np.nonzero(visits)
-                goal, take, inner = [], [], []
-                for c in range(int(parts.max())):
-                    stay = np.flatnonzero((c >= own) & (c < parts[home]))
-                    go = c < parts[cells]
-                    take += [stay, rows[go]]
-                    goal += [home[stay] * 1024 + c, cells[go] * 1024 + c]
-                    inner += [own[stay] == c, np.zeros(int(go.sum()), bool)]
-                take = np.concatenate(take)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(size * (1 << 32) + np.concatenate(goal), pa.int64()), pa.array(np.concatenate(inner)),
-                     *(batch.column(n).take(pa.array(take)) for n in ("class_id", "copies", "vector"))],
-                    ["cell", "inner", "class_id", "copies", "vector"],
-                )
+                # A vector meets its own chunk and the later ones of its cell, and all chunks of the cells it visits.
+                stay, go = parts[home] - own, parts[cells]
+                take = np.concatenate([np.repeat(np.arange(len(x)), stay), np.repeat(rows, go)])
+                chunk = np.concatenate([np.repeat(own, stay) + _count_up(stay), _count_up(go)])
+                goal = (size * MAX_PIVOTS + np.concatenate([np.repeat(home, stay), np.repeat(cells, go)])) * MAX_CHUNKS + chunk
+                inner = np.concatenate([_count_up(stay) == 0, np.zeros(go.sum(), bool)])
+                for at in range(0, len(take), SLICE_ROWS):
+                    part = slice(at, at + SLICE_ROWS)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(goal[part], pa.int64()), pa.array(inner[part]),
+                         *(batch.column(n).take(pa.array(take[part])) for n in ("class_id", "copies", "vector"))],
+                        ["cell", "inner", "class_id", "copies", "vector"],
+                    )
 
     return run
 
@@ -172,28 +192,34 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     joined as one class that counts as often as it occurs. A vector that is null,
     empty, zero or holds a null or non-finite component links with nothing, nor
     do vectors of different lengths. Rows with a null key come back without
-    links. Other columns are ignored.
+    links. Rows that share a key are each judged by their own vector. Other
+    columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     spark = df.sparkSession
     ship_package(spark)
     reach = float(np.sqrt(2 - 2 * threshold))
-    rows = df.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = df.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))
+    # Vectors travel as they are stored and are compared in double precision.
+    number = "float" if rows.schema["vector"].dataType.elementType == T.FloatType() else "double"
+    rows = rows.withColumn("vector", F.col("vector").cast(f"array<{number}>"))
     usable = F.expr(
         "key is not null and size(vector) > 0 and forall(vector, v -> v is not null and not isnan(v) and abs(v) < double('inf'))"
         " and exists(vector, v -> v != 0)"
     )
-    rows = rows.withColumn("vector", F.when(usable, F.transform("vector", lambda v: v + F.lit(0.0))))
+    rows = rows.withColumn("vector", F.when(usable, F.transform("vector", lambda v: v + F.lit(0.0).cast(number))))
     rows = saved(rows.select("key", "vector", F.xxhash64("vector").alias("digest")))
     classes = saved(
         rows.where("vector is not null").groupBy("digest", "vector")
-        .agg(F.min("key").alias("class_id"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("class_id", F.monotonically_increasing_id())
     )
-    total = classes.count()
-    wanted = min(MAX_PIVOTS, -(-total // CELL_ROWS))
+    total, longest = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    most = cell_rows(total, longest, task_count(spark))
+    wanted = min(MAX_PIVOTS, -(-total // most))
     # A bounded draw: the pivots only shape the cells, never the result.
-    drawn = classes.orderBy(F.xxhash64("class_id")).limit(wanted).select("vector").collect()
+    drawn = classes.orderBy(F.xxhash64("digest")).limit(wanted).select("vector").collect()
     pivots: dict[int, np.ndarray] = {}
     for n in {len(r["vector"]) for r in drawn}:
         pivots[n] = unit_rows(pa.array([r["vector"] for r in drawn if len(r["vector"]) == n]))
@@ -207,22 +233,24 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
         radius[n], chunks[n] = np.full(cells, -np.inf), np.ones(cells, np.int64)
         for r in (r for r in sizes if r["size"] == n):
             radius[n][r["cell"]] = r["far"]
-            chunks[n][r["cell"]] = min(1024, -(-r["n"] // (2 * CELL_ROWS)))
+            chunks[n][r["cell"]] = min(MAX_CHUNKS, -(-r["n"] // (2 * most)))
     found = saved(
         classes.select("class_id", "copies", "vector")
-        .mapInArrow(_deal(pivots, radius, chunks, reach), "cell long, inner boolean, class_id long, copies long, vector array<double>")
+        .mapInArrow(_deal(pivots, radius, chunks, reach), f"cell long, inner boolean, class_id long, copies long, vector array<{number}>")
         .repartition(task_count(spark), "cell")
         .sortWithinPartitions("cell", F.desc("inner"))
         .mapInArrow(_join(threshold), "class_id long, n long, other long")
         .groupBy("class_id", "other").agg(F.sum("n").alias("n"))
     )
     links = found.groupBy("class_id").agg(F.sum("n").alias("n"))
-    component = connected_components(found, "class_id", "other")
+    component = saved(connected_components(found, "class_id", "other").withColumnRenamed("node", "class_id"))
+    # Stored before it is joined, so that the members of a large component are split over tasks.
+    least = saved(component.join(classes.select("class_id", "least"), "class_id").groupBy("component").agg(F.min("least").alias("component_id")))
     by_class = (
         classes.join(links, "class_id", "left")
-        .join(component.withColumnRenamed("node", "class_id"), "class_id", "left")
+        .join(component.join(least, "component").select("class_id", "component_id"), "class_id", "left")
         .select("digest", "vector", F.expr("coalesce(n, 0L) + copies - 1").alias("n_links"),
-                F.coalesce("component", "class_id").alias("component_id"))
+                F.coalesce("component_id", "least").alias("component_id"))
     )
     return rows.join(by_class, ["digest", "vector"], "left").select(
         F.col("key").alias(key),

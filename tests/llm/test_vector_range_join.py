@@ -41,6 +41,30 @@ def test_matches_all_pairs(spark, monkeypatch, cell_rows):
         assert got[i]["kept"] == (label[i] == i)
 
 
+def test_crowded_cells_and_small_slices_give_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(join, "CELL_BYTES", 5 * 8 * 6)
+    monkeypatch.setattr(join, "MAX_PIVOTS", 3)
+    monkeypatch.setattr(join, "SLICE_DISTANCES", 64)
+    monkeypatch.setattr(join, "SLICE_ROWS", 7)
+    rng = np.random.default_rng(6)
+    x = (np.ones(6) + rng.normal(size=(150, 6)) * rng.choice([0.1, 0.5], (150, 1))).astype(np.float32)
+    u = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    hit = (u @ u.T >= 0.95) & ~np.eye(150, dtype=bool)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in join.link_vectors(df).collect()}
+    assert got == dict(enumerate(hit.sum(1)))
+
+
+def test_repeated_keys_are_rows_of_their_own(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, join.link_vectors(df).collect())) == [(1, 1, 1, True)] * 3 + [(2, 1, 1, False)]
+
+
+def test_cells_grow_with_the_table_up_to_a_tasks_memory():
+    assert [join.cell_rows(n, 64, 200) for n in (1000, 10**7, 10**9)] == [4096, 12_500, 65_536]
+    assert join.cell_rows(10**9, 4096, 200) == 1024 and join.cell_rows(0, 0, 8) == 4096
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]),
