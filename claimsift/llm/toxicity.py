@@ -16,7 +16,9 @@ import heapq
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -108,7 +110,9 @@ def toxic_rate(text: str, automaton: ahocorasick.Automaton) -> tuple[float, int]
             harmless.append((start, end - 1))  # without the closing space
         else:  # of entries that start alike, the heaviest counts
             hits[start] = max(weight, hits.get(start, 0.0))
-    total = [w for at, w in hits.items() if not any(a <= at <= b for a, b in harmless)]
+    harmless.sort()
+    starts, reached = [a for a, _ in harmless], list(accumulate((b for _, b in harmless), max, initial=-1))
+    total = [w for at, w in hits.items() if reached[bisect_right(starts, at)] < at]
     return sum(total) / math.log(math.e + len(text) / 6), len(total)
 
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -68,10 +69,17 @@ def test_automaton_finds_what_a_plain_search_finds():
     lexicon = toxicity.Lexicon({"zog": 0.5, "zogar": 0.9, "bib ": 0.3, "oso": 1.0}, exceptions=("zog bib", "a zogar"))
     words = ["zog", "ZOGARS", "bib", "bibs", "0so", "a", "herzog", "z0g!", "zog-bib", "\n"]
     automaton = lexicon.automaton()
-    for text in [" ".join(rng.choices(words, k=rng.randint(0, 30))) for _ in range(300)] + ["zog bib " * 20_000]:
+    for text in [" ".join(rng.choices(words, k=rng.randint(0, 30))) for _ in range(300)]:
         assert toxicity.toxic_rate(text, automaton) == pytest.approx(plain_rate(text, lexicon))
 
 
+def test_many_exception_phrases_take_time_in_proportion():
+    automaton = toxicity.Lexicon({"zog": 1.0}, exceptions=("zog bib",)).automaton()
+    start = time.process_time()
+    assert toxicity.toxic_rate("zog bib " * 200_000 + "zog", automaton)[1] == 1
+    assert time.process_time() - start < 20
+
+
 def test_toxicity_of_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert toxicity.add_toxicity(none, toxicity.Lexicon({"zog": 1.0})).collect() == []
