@@ -1,18 +1,15 @@
 """Streaming reads of the claim feed and the predictions log.
 
-A table folder may hold one Parquet file per table (``claim_narratives.parquet``)
-or a directory per table that new files land in. Both become a file stream
-source with the table's declared schema; ``max_files_per_trigger`` bounds
-each micro-batch.
+A table is one Parquet file or a folder that new files land in, found as
+``read_table`` finds it. Both become a file stream source with the table's
+declared schema; ``max_files_per_trigger`` bounds each micro-batch.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.sources.tables import SCHEMAS
+from claimsift.sources.tables import SCHEMAS, table_path
 
 
 def table_stream(
@@ -22,11 +19,11 @@ def table_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = os.path.join(root, f"{name}.parquet")
-    if os.path.isfile(single.removeprefix("file:")):
-        # A single file: stream it through a one-file glob under its folder.
-        return reader.option("basePath", root).parquet(single[:-1] + "[t]")
-    return reader.parquet(os.path.join(root, name))
+    path = table_path(root, name, spark)
+    if path.endswith(".parquet"):
+        # A file stream takes a single file only through a glob under its folder; a folder of that name is read alike.
+        return reader.option("basePath", root).parquet(path[:-1] + "[t]")
+    return reader.parquet(path)
 
 
 def folder_stream(
