@@ -41,3 +41,7 @@ def _found(df, *columns):
 def test_daily_counts_of_a_folder(spark, folders):
     got = _found(fs.stream_daily_claim_counts(spark, folders), "rec_create_date", "source", "n_versions", "n_rows")
     assert got == [(DAY, "web", 3, 4), (dt.date(2026, 3, 1), "web", 1, 1)]
+
+def test_versions_of_a_folder_pass_once(spark, folders):
+    got = _found(fs.stream_dedupe_claim_feed(spark, folders), "claim_id", "ingest_ts")
+    assert got == [(1, _at(3)), (1, _at(4)), (2, _at(3)), (3, dt.datetime(2026, 3, 2))]
