@@ -45,3 +45,6 @@ def test_daily_counts_of_a_folder(spark, folders):
 def test_versions_of_a_folder_pass_once(spark, folders):
     got = _found(fs.stream_dedupe_claim_feed(spark, folders), "claim_id", "ingest_ts")
     assert got == [(1, _at(3)), (1, _at(4)), (2, _at(3)), (3, dt.datetime(2026, 3, 2))]
+
+def test_alerts_from_a_folder(spark, folders):
+    assert _found(fs.stream_hazard_alerts(spark, folders), "model_code", "rec_create_date", "label", "n_claims") == [("M1", DAY, 1, 5)]
