@@ -48,3 +48,7 @@ def test_versions_of_a_folder_pass_once(spark, folders):
 
 def test_alerts_from_a_folder(spark, folders):
     assert _found(fs.stream_hazard_alerts(spark, folders), "model_code", "rec_create_date", "label", "n_claims") == [("M1", DAY, 1, 5)]
+
+def test_changed_predictions_of_a_folder(spark, folders):
+    got = _found(fs.stream_prediction_changes(spark, folders), "claim_id", "ingest_ts", "previous_ts", "old_label", "label")
+    assert got == [(1, _at(4), _at(3), 1, 0)]
