@@ -52,3 +52,7 @@ def test_alerts_from_a_folder(spark, folders):
 def test_changed_predictions_of_a_folder(spark, folders):
     got = _found(fs.stream_prediction_changes(spark, folders), "claim_id", "ingest_ts", "previous_ts", "old_label", "label")
     assert got == [(1, _at(4), _at(3), 1, 0)]
+
+def test_scores_of_a_folder(spark, folders):
+    got = _found(fs.stream_score_claims(spark, folders), "claim_id", "ingest_ts", "label")
+    assert got == [(1, _at(3), 1), (1, _at(4), 0), (2, _at(3), 99), (3, dt.datetime(2026, 3, 2), 0)]
