@@ -56,3 +56,7 @@ def test_changed_predictions_of_a_folder(spark, folders):
 def test_scores_of_a_folder(spark, folders):
     got = _found(fs.stream_score_claims(spark, folders), "claim_id", "ingest_ts", "label")
     assert got == [(1, _at(3), 1), (1, _at(4), 0), (2, _at(3), 99), (3, dt.datetime(2026, 3, 2), 0)]
+
+def test_current_claims_of_a_folder(spark, folders):
+    got = _found(fs.stream_upsert_current_claims(spark, folders), "claim_id", "ingest_ts")
+    assert got == [(1, _at(4)), (2, _at(3)), (3, dt.datetime(2026, 3, 2))]
