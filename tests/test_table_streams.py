@@ -60,3 +60,6 @@ def test_scores_of_a_folder(spark, folders):
 def test_current_claims_of_a_folder(spark, folders):
     got = _found(fs.stream_upsert_current_claims(spark, folders), "claim_id", "ingest_ts")
     assert got == [(1, _at(4)), (2, _at(3)), (3, dt.datetime(2026, 3, 2))]
+
+def test_hazards_by_day_of_a_folder(spark, folders):
+    assert _found(fs.stream_windowed_counts_watermark(spark, folders), "day", "label", "n_versions") == [(DAY, 1, 2)]
