@@ -7,11 +7,16 @@ does not count as evidence either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+from collections import Counter
+from heapq import nsmallest
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.scoring import SENTINEL_LABEL
-from claimsift.functions.text import word_tokens
+from claimsift.functions.text import ASCII_WS_RUN_PY, word_tokens
 from claimsift.operators.feed import VERSION_KEY, distinct_versions
 from claimsift.operators.model import LinearTextModel
 from claimsift.operators.predictions import distinct_log_rows
@@ -53,28 +58,39 @@ def compare_models(labelled: DataFrame, old: LinearTextModel, new: LinearTextMod
     )
 
 
+def _explainer(model: LinearTextModel, spark: SparkSession, k: int):
+    """An Arrow UDF: text -> its predicted class and the ``k`` words that speak most for it, with their positions counted."""
+    table = token_strengths(model).toPandas()
+    shipped = spark.sparkContext.broadcast(dict(zip(table["token"], table["strength"])))
+    predict, longest = model.predict_text(spark).func, model.settings.max_length - 2
+
+    @F.pandas_udf("label int, words array<struct<token: string, n: long>>")
+    def explain(texts: pd.Series) -> pd.DataFrame:
+        strengths, splitter, found = shipped.value, re.compile(ASCII_WS_RUN_PY), []
+        labels = predict(texts)["label"]
+        for text, label in zip(texts, labels):
+            counts = Counter([t for t in splitter.split(text) if t][:longest])
+            speaking = ((-n * strengths[t][label], t, n) for t, n in counts.items() if t in strengths and strengths[t][label] > 0)
+            found.append([{"token": t, "n": n} for _, t, n in nsmallest(k, speaking)])
+        return pd.DataFrame({"label": labels, "words": found})
+
+    return explain
+
+
 def explain_predictions(feed: DataFrame, model: LinearTextModel, k: int = 5) -> DataFrame:
     """The ``k`` tokens that speak most for each claim version's predicted class.
 
     A token's contribution is its strength for that class times its positions
-    within the model's length limit. Texts are scored before the
-    de-duplication, whose partitioning then serves counting and ranking too: the
-    job has one shuffle.
+    within the model's length limit. Each text is reduced to its best tokens
+    where it is read, so the de-duplication, the only shuffle of the feed,
+    carries no texts, and no task holds the words of many texts at once.
     """
-    label = model.predict_text(feed.sparkSession)("Narrative")["label"]
-    predicted = distinct_versions(feed.where(F.col("Narrative").isNotNull()).select(*VERSION_KEY, "Narrative", label.alias("label")))
-    seen = F.slice(word_tokens("Narrative"), 1, model.settings.max_length - 2)
-    counts = predicted.select(*VERSION_KEY, "label", F.explode(seen).alias("token")).groupBy(
-        *VERSION_KEY, "label", "token"
-    ).count()
-    speaking = (
-        counts.join(F.broadcast(token_strengths(model)), "token")
-        .withColumn("contribution", F.col("count") * F.get("strength", F.col("label")))
-        .where("contribution > 0")
-    )
-    order = Window.partitionBy(*VERSION_KEY).orderBy(F.col("contribution").desc(), "token")
-    return speaking.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        *VERSION_KEY, "rank", "label", "token", "contribution"
+    explain = _explainer(model, feed.sparkSession, k)
+    told = feed.where(F.col("Narrative").isNotNull()).select(*VERSION_KEY, explain("Narrative").alias("found"))
+    words = distinct_versions(told).select(*VERSION_KEY, "found.label", F.posexplode("found.words").alias("place", "word"))
+    return words.select("*", "word.token").join(F.broadcast(token_strengths(model)), "token").select(
+        *VERSION_KEY, (F.col("place") + 1).alias("rank"), "label", "token",
+        (F.col("word.n") * F.get("strength", F.col("label"))).alias("contribution"),
     )
 
 

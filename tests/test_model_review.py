@@ -61,3 +61,9 @@ def test_explanation_scores_once_and_shuffles_the_feed_once(spark, small):
     assert plan.count("ArrowEvalPython") == 1
     # One exchange of the feed, by claim version; the other one sums the model's weights.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_explanation_shuffles_no_texts(spark, small):
+    plan = explain_predictions(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    repeats_dropped = next(line for line in plan.splitlines() if "Aggregate [claim_id" in line)
+    assert "Narrative" not in repeats_dropped
