@@ -119,21 +119,40 @@ def mini_batches(frames: Iterable[tuple], size: int) -> Iterator[tuple]:
         yield seqs, np.asarray(labels, dtype=np.int64)
 
 
+# Mini-batches whose features are counted together.
+TOGETHER = 64
+
+
+def sparse_batches(seqs: list, labels: np.ndarray, size: int, vocab_size: int) -> Iterator[tuple]:
+    """The features of each mini-batch as (its ids, row, column, value, labels); a column stands for one of its ids."""
+    rows, ids, values = features(seqs, vocab_size)
+    batch, edges = rows // size, np.arange(-(-len(seqs) // size) + 1)
+    cells, columns = np.unique(batch * vocab_size + ids, return_inverse=True)
+    entries, firsts = np.searchsorted(batch, edges), np.searchsorted(cells, edges * vocab_size)
+    for i in edges[:-1]:
+        own, first = slice(entries[i], entries[i + 1]), firsts[i]
+        used = cells[first:firsts[i + 1]] - i * vocab_size
+        yield used, rows[own] - i * size, columns[own] - first, values[own], labels[i * size:(i + 1) * size]
+
+
 class SparseSteps:
     """AdamW steps on some rows of a weight matrix; rows without a gradient are caught up when asked for.
 
     A row that gets no gradient for d steps has its moments decay by beta1^d and
     beta2^d. Its weights move by a multiple of m / sqrt(v), and that multiple
-    depends only on the steps in between. It shrinks by beta1 / sqrt(beta2) a
-    step, so terms below 1e-12 are left out; ``eps`` keeps its weight of the first step.
+    depends only on the steps in between. ``path`` holds it for every step that
+    may have been a row's last one, and each step brings it up to date. It
+    shrinks by beta1 / sqrt(beta2) a step, so terms below 1e-12 are left out;
+    ``eps`` keeps its weight of the first step.
     """
 
     def __init__(self, p: LinearParams, s: TrainSettings):
-        self.p, self.s = p, s
-        self.current = np.full(len(p.w), int(p.step))
-        self.shrink, self.keep = s.beta1 / np.sqrt(s.beta2), 1 - s.learning_rate * s.weight_decay
-        reach = int(np.ceil(np.log(1e-12) / np.log(self.shrink))) if 0 < self.shrink < 1 else 1
-        self.ahead = np.arange(1, reach + 1)
+        self.p, self.s, self.start = p, s, int(p.step)
+        self.current = np.full(len(p.w), self.start)
+        shrink, self.keep = s.beta1 / np.sqrt(s.beta2), 1 - s.learning_rate * s.weight_decay
+        self.reach = int(np.ceil(np.log(1e-12) / np.log(shrink))) if 0 < shrink < 1 else 1
+        self.fading = shrink ** np.arange(self.reach, 0, -1)
+        self.path = np.zeros(1024)
 
     def catch_up(self, ids: np.ndarray) -> None:
         """Bring the rows ``ids`` to the current step."""
@@ -141,24 +160,33 @@ class SparseSteps:
         ids = ids[self.current[ids] < now]
         since = self.current[ids]
         self.current[ids] = now
-        moving = p.vw[ids].any(axis=1)
+        moving = p.vw[ids] @ np.ones(s.num_classes) > 0
         ids, since = ids[moving], since[moving]
-        gap = (now - since)[:, None]
         if not len(ids):
             return
-        ahead = self.ahead[: int(gap.max())]
-        step = since[:, None] + ahead
-        pace = self.shrink ** ahead * np.sqrt(1 - s.beta2 ** step) / (1 - s.beta1 ** step) * self.keep ** np.maximum(gap - ahead, 0)
-        moved = np.where(ahead <= gap, pace, 0.0).sum(axis=1, keepdims=True)
+        gap = now - since
+        moved = (self.path[since - self.start] * self.keep ** np.maximum(gap - self.reach, 0))[:, None]
+        since, gap = since[:, None], gap[:, None]
         m, v = p.mw[ids], p.vw[ids]
-        ratio = m / (np.sqrt(v) + s.eps * np.sqrt(1 - s.beta2 ** since[:, None]))
+        ratio = m / (np.sqrt(v) + s.eps * np.sqrt(1 - s.beta2 ** since))
         p.w[ids] = p.w[ids] * self.keep ** gap - s.learning_rate * moved * ratio
         p.mw[ids], p.vw[ids] = m * s.beta1 ** gap, v * s.beta2 ** gap
 
+    def _lengthen_path(self) -> None:
+        """Add the current step to the way of the rows whose last gradient came before it."""
+        s, step = self.s, self.p.step
+        done = int(step) - self.start
+        if done > len(self.path):
+            self.path = np.concatenate([self.path, np.zeros(len(self.path))])
+        recent = self.path[max(done - self.reach, 0):done]
+        recent *= self.keep
+        recent += self.fading[-len(recent):] * (np.sqrt(1 - s.beta2 ** step) / (1 - s.beta1 ** step))
+
     def step(self, ids: np.ndarray, gradient: np.ndarray, bias_gradient: np.ndarray) -> None:
         """One step with a gradient for the rows ``ids``, which are current, and for the bias."""
         p, s = self.p, self.s
         p.step += 1
+        self._lengthen_path()
         self.current[ids] = int(p.step)
         p.w[ids], p.mw[ids], p.vw[ids] = self._moved(p.w[ids], p.mw[ids], p.vw[ids], gradient)
         p.b, p.mb, p.vb = self._moved(p.b, p.mb, p.vb, bias_gradient)
@@ -181,15 +209,14 @@ def adamw_shard_pass(p: LinearParams, frames: Iterable[tuple], s: TrainSettings,
     conf = np.zeros((k, k), dtype=np.int64)
     loss_sum, n_batches = 0.0, 0
     steps = SparseSteps(p, s)
-    for seqs, y in mini_batches(frames, s.batch_size):
-        rows, ids, values = features(seqs, s.vocab_size)
+    chunks = mini_batches(frames, s.batch_size * TOGETHER)
+    for used, rows, column, values, y in (b for c in chunks for b in sparse_batches(*c, s.batch_size, s.vocab_size)):
         # Only the ids of this batch get a column.
-        used, column = np.unique(ids, return_inverse=True)
-        x = np.zeros((len(seqs), len(used)))
-        x[rows, column] = values
+        x = np.zeros((len(y), len(used)))
         if s.dropout > 0:
             rng = np.random.default_rng([*rng_key, n_batches])
-            x = x * (rng.random(x.shape) >= s.dropout) / (1.0 - s.dropout)
+            values = values * (rng.random(x.shape)[rows, column] >= s.dropout) / (1.0 - s.dropout)
+        x[rows, column] = values
         steps.catch_up(used)
         prob = softmax_rows(x @ p.w[used] + p.b)
         n = len(y)

@@ -6,7 +6,9 @@ import time
 
 import numpy as np
 
-from claimsift.operators.train import LinearParams, TrainSettings, adamw_shard_pass, features, mini_batches, softmax_rows
+from claimsift.operators.train import (
+    LinearParams, SparseSteps, TrainSettings, adamw_shard_pass, features, mini_batches, softmax_rows,
+)
 
 
 def dense_pass(p: LinearParams, frames: list[tuple], s: TrainSettings) -> None:
@@ -51,3 +53,17 @@ def test_time_of_a_batch_does_not_grow_with_the_vocabulary():
         adamw_shard_pass(p, frames, s, (0, 0, 0))
         seconds.append(time.process_time() - start)
     assert seconds[1] < 3 * seconds[0] + 0.5
+
+
+def test_catching_up_costs_little_beside_the_steps():
+    """Rows that rest for hundreds of steps are caught up without going through these steps again."""
+    s, p = TrainSettings(num_classes=3, vocab_size=4000), LinearParams.zeros(4000, 3)
+    adamw_shard_pass(p, made_up_frames(4000, 8000), s, (0, 0, 0))
+    steps, seconds = SparseSteps(p, s), []
+    for gap in (1, 400):
+        for _ in range(gap):
+            steps.step(np.arange(1), np.zeros((1, 3)), np.zeros(3))
+        start = time.process_time()
+        steps.catch_up(np.arange(4000))
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 5 * seconds[0] + 0.01
