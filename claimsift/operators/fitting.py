@@ -156,6 +156,7 @@ def fit_linear(
     if weights not in ("last", "best"):
         raise ValueError(f"weights must be 'last' or 'best', not {weights!r}")
     train = _split_rows(examples, "train").persist()
+    settings = settings.for_rows(train.count())
     val = _split_rows(examples, "val")
     # Validation batches keep one fixed order in every epoch.
     val = global_rank(val.withColumn("_h", seeded_hash(settings.seed, F.col("example_id"))),

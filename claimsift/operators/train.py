@@ -7,8 +7,8 @@ One epoch is iterative parameter mixing (McDonald, Hall and Mann, 2010):
 
 1. The current weights and AdamW moments are broadcast.
 2. Train rows are dealt to ``shards`` tasks by a hash of the example id. The
-   number is a setting, not derived from the rows or the cluster, so the same
-   rows and settings give the same model anywhere. Every task runs shuffled
+   number depends on the settings and the number of rows, never on the cluster, so
+   the same rows and settings give the same model anywhere. Every task runs shuffled
    mini-batch AdamW with decoupled weight decay and seeded feature dropout. It
    reads its sorted rows as a stream, so its memory does not grow with them.
    A batch touches only the ids that occur in it. What the others would have
@@ -24,8 +24,9 @@ Arrow UDF over the split's rows, with metrics aggregated in Spark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,10 @@ from claimsift.operators.prepare import SEED, seeded_hash
 from claimsift.session import ship_package
 
 
+# Rows that one shard trains on before further shards are added.
+SHARD_ROWS = 50_000
+
+
 @dataclass
 class TrainSettings:
     """Optimizer and schedule settings of a training run."""
@@ -54,6 +59,10 @@ class TrainSettings:
     seed: int = SEED
     shards: int = 4
 
+    def for_rows(self, n: int) -> TrainSettings:
+        """These settings with enough shards for ``n`` train rows, so that an epoch does not take longer on a larger table."""
+        return replace(self, shards=max(self.shards, math.ceil(n / SHARD_ROWS)))
+
 
 @dataclass
 class LinearParams:

@@ -48,7 +48,7 @@ def train_epoch(spark: SparkSession, tables: str) -> DataFrame:
     labelled, vocab = read_table(spark, tables, "labelled_claims"), read_table(spark, tables, "vocabulary")
     k = prep.require_valid_classes(labelled)
     prepared = prep.prepare_training_examples(labelled, vocab)
-    settings = TrainSettings(num_classes=k, vocab_size=_vocab_size(vocab))
+    settings = TrainSettings(num_classes=k, vocab_size=_vocab_size(vocab)).for_rows(prepared.sizes.get("train", 0))
     train = prepared.examples.filter(F.col("split") == "train").select(
         "example_id", F.col("labels").alias("label"), unmasked_sequence().alias("seq")
     )

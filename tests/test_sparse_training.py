@@ -7,7 +7,7 @@ import time
 import numpy as np
 
 from claimsift.operators.train import (
-    LinearParams, SparseSteps, TrainSettings, adamw_shard_pass, features, mini_batches, softmax_rows,
+    SHARD_ROWS, LinearParams, SparseSteps, TrainSettings, adamw_shard_pass, features, mini_batches, softmax_rows,
 )
 
 
@@ -67,3 +67,8 @@ def test_catching_up_costs_little_beside_the_steps():
         steps.catch_up(np.arange(4000))
         seconds.append(time.process_time() - start)
     assert seconds[1] < 5 * seconds[0] + 0.01
+
+
+def test_larger_tables_get_more_shards():
+    s = TrainSettings(num_classes=3, vocab_size=30)
+    assert [s.for_rows(n).shards for n in (0, 4 * SHARD_ROWS, 4 * SHARD_ROWS + 1)] == [4, 4, 5]
