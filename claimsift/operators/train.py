@@ -183,8 +183,8 @@ class SparseSteps:
 
     def _lengthen_path(self) -> None:
         """Add the current step to the way of the rows whose last gradient came before it."""
-        s, step = self.s, self.p.step
-        done = int(step) - self.start
+        s, step = self.s, int(self.p.step)
+        done = step - self.start
         if done > len(self.path):
             self.path = np.concatenate([self.path, np.zeros(len(self.path))])
         recent = self.path[max(done - self.reach, 0):done]

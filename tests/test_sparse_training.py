@@ -72,3 +72,18 @@ def test_catching_up_costs_little_beside_the_steps():
 def test_larger_tables_get_more_shards():
     s = TrainSettings(num_classes=3, vocab_size=30)
     assert [s.for_rows(n).shards for n in (0, 4 * SHARD_ROWS, 4 * SHARD_ROWS + 1)] == [4, 4, 5]
+
+
+def test_averaged_step_counts_are_rounded_down_for_resting_rows():
+    """Shards of unequal size average to a broken number of steps; a resting row counts whole ones."""
+    s = TrainSettings(num_classes=3, vocab_size=2)
+    moved = []
+    for start in (90.0, 90.7):
+        p = LinearParams.zeros(2, 3)
+        p.step, p.mw[1], p.vw[1] = start, 0.5, 0.25
+        steps = SparseSteps(p, s)
+        for _ in range(5):
+            steps.step(np.arange(1), np.zeros((1, 3)), np.zeros(3))
+        steps.catch_up(np.array([1]))
+        moved.append(p.w[1].copy())
+    assert moved[0].all() and (moved[0] == moved[1]).all()

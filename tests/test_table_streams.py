@@ -42,24 +42,30 @@ def test_daily_counts_of_a_folder(spark, folders):
     got = _found(fs.stream_daily_claim_counts(spark, folders), "rec_create_date", "source", "n_versions", "n_rows")
     assert got == [(DAY, "web", 3, 4), (dt.date(2026, 3, 1), "web", 1, 1)]
 
+
 def test_versions_of_a_folder_pass_once(spark, folders):
     got = _found(fs.stream_dedupe_claim_feed(spark, folders), "claim_id", "ingest_ts")
     assert got == [(1, _at(3)), (1, _at(4)), (2, _at(3)), (3, dt.datetime(2026, 3, 2))]
 
+
 def test_alerts_from_a_folder(spark, folders):
     assert _found(fs.stream_hazard_alerts(spark, folders), "model_code", "rec_create_date", "label", "n_claims") == [("M1", DAY, 1, 5)]
 
+
 def test_changed_predictions_of_a_folder(spark, folders):
     got = _found(fs.stream_prediction_changes(spark, folders), "claim_id", "ingest_ts", "previous_ts", "old_label", "label")
     assert got == [(1, _at(4), _at(3), 1, 0)]
 
+
 def test_scores_of_a_folder(spark, folders):
     got = _found(fs.stream_score_claims(spark, folders), "claim_id", "ingest_ts", "label")
     assert got == [(1, _at(3), 1), (1, _at(4), 0), (2, _at(3), 99), (3, dt.datetime(2026, 3, 2), 0)]
 
+
 def test_current_claims_of_a_folder(spark, folders):
     got = _found(fs.stream_upsert_current_claims(spark, folders), "claim_id", "ingest_ts")
     assert got == [(1, _at(4)), (2, _at(3)), (3, dt.datetime(2026, 3, 2))]
 
+
 def test_hazards_by_day_of_a_folder(spark, folders):
     assert _found(fs.stream_windowed_counts_watermark(spark, folders), "day", "label", "n_versions") == [(DAY, 1, 2)]
