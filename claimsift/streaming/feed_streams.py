@@ -194,27 +194,56 @@ def start_windowed_hazard_counts(stream: DataFrame, latest: DataFrame, output: s
 
 CHANGES = ("claim_id long, ingest_ts timestamp_ntz, previous_ts timestamp_ntz, old_label int, label int, score float, "
            "escalated boolean")
+# Claims are followed in this many groups, so that Python is called once per group and not once per claim. The state
+# depends on the number: a checkpoint can only be continued with the same one.
+CHANGE_GROUPS = 16_384
+NO_CLAIM_ID, NO_TIME = -1, np.iinfo(np.int64).max
+
+
+def _starts(claims: np.ndarray) -> np.ndarray:
+    """Where a claim's first row is, in rows that are ordered by claim."""
+    return np.concatenate([[True], claims[1:] != claims[:-1]])
 
 
 def _changed_labels(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Versions of one claim whose label differs from the version before; the state is the last version's time and label."""
-    rows = pd.concat(frames).drop_duplicates("ingest_ts").sort_values("ingest_ts")
-    times, labels = rows["ingest_ts"].to_numpy("datetime64[us]"), rows["label"].to_numpy(np.int32)
-    if state.exists:
-        last, label = state.get
-        new = times > np.datetime64(last, "us")
-        rows, times, labels = rows[new], times[new], labels[new]
-        if not len(rows):
-            return
-        before, old = np.datetime64(last, "us"), label
-    else:
-        before, old = times[0], labels[0]
-    state.update((int(times[-1].astype(np.int64)), int(labels[-1])))
-    found = rows.assign(previous_ts=np.concatenate([[before], times[:-1]]), old_label=np.concatenate([[old], labels[:-1]]))
-    found = found[found["old_label"] != found["label"]]
-    if len(found):
-        found = found.assign(escalated=(found["old_label"] == 0) & (found["label"] != 0))
-        yield found[["claim_id", "ingest_ts", "previous_ts", "old_label", "label", "score", "escalated"]]
+    """Versions whose label differs from the claim's version before; the state has each claim's last time and label, by claim."""
+    rows = pd.concat(frames)
+    missing = rows["ingest_ts"].isna().to_numpy()
+    times = np.where(missing, NO_TIME, rows["ingest_ts"].to_numpy("datetime64[us]").astype(np.int64))
+    claims, labels = rows["claim"].to_numpy(np.int64), rows["label"].to_numpy(np.int32)
+    known, last, told = (np.frombuffer(a, t) for a, t in zip(state.get if state.exists else (b"",) * 3, ("i8", "i8", "i4")))
+
+    order = np.lexsort((times, claims))
+    c, t = claims[order], times[order]
+    order = order[_starts(c) | np.concatenate([[True], t[1:] != t[:-1]])]
+    place = np.searchsorted(known, claims[order])
+    seen = np.isin(claims[order], known)
+    new = ~seen
+    new[seen] = times[order[seen]] > last[place[seen]]
+    order, place, seen = order[new], place[new], seen[new]
+    if not len(order):
+        return
+    claims, times, labels = claims[order], times[order], labels[order]
+
+    first = _starts(claims)
+    before, old = np.roll(times, 1), np.roll(labels, 1)
+    before[first], old[first] = times[first], labels[first]
+    before[first & seen], old[first & seen] = last[place[first & seen]], told[place[first & seen]]
+
+    newest, rest = np.roll(first, -1), ~np.isin(known, claims)
+    known = np.concatenate([known[rest], claims[newest]])
+    by_claim = np.argsort(known)
+    last, told = np.concatenate([last[rest], times[newest]]), np.concatenate([told[rest], labels[newest]])
+    state.update(tuple(a[by_claim].tobytes() for a in (known, last, told)))
+
+    changed = old != labels
+    if changed.any():
+        found, old = rows.iloc[order[changed]], old[changed]
+        yield pd.DataFrame({
+            "claim_id": pd.array(found["claim"], "Int64") if key[0] != NO_CLAIM_ID else pd.array([None] * len(found), "Int64"),
+            "ingest_ts": found["ingest_ts"].to_numpy(), "previous_ts": before[changed].astype("datetime64[us]"), "old_label": old,
+            "label": labels[changed], "score": found["score"].to_numpy(), "escalated": (old == 0) & (labels[changed] != 0),
+        })
 
 
 def start_prediction_changes(stream: DataFrame, model: LinearTextModel, output: str, checkpoint: str, available_now: bool = True):
@@ -228,8 +257,10 @@ def start_prediction_changes(stream: DataFrame, model: LinearTextModel, output:
     ship_package(stream.sparkSession)
     told = stream.where(F.col("Narrative").isNotNull()).select(*VERSION_KEY, "Narrative")
     scored = with_prediction(told, model.predict_text(stream.sparkSession), "Narrative").drop("Narrative")
-    changes = scored.groupBy("claim_id").applyInPandasWithState(
-        _changed_labels, CHANGES, "last long, label int", "append", GroupStateTimeout.NoTimeout
+    group = F.when(F.col("claim_id").isNull(), NO_CLAIM_ID).otherwise(F.pmod(F.xxhash64("claim_id"), F.lit(CHANGE_GROUPS)))
+    rows = scored.select(group.alias("group"), F.coalesce("claim_id", F.lit(0)).alias("claim"), "ingest_ts", "label", "score")
+    changes = rows.groupBy("group").applyInPandasWithState(
+        _changed_labels, CHANGES, "claims binary, last binary, labels binary", "append", GroupStateTimeout.NoTimeout
     )
     q = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q

@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +118,38 @@ def test_changes_do_not_depend_on_batches_and_restarts(spark, odd):
     got = spark.read.schema(fs.CHANGES).parquet(f"{out}/changes")
     once = fs.stream_prediction_changes(spark, odd)
     assert _rows(got, got.columns) == _rows(once, once.columns) and got.count() > 0
+
+
+class HeldState:
+    """Stands for the state of one group of claims."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_follows_many_claims():
+    rng, state, last, got, expected = np.random.default_rng(3), HeldState(), {}, [], []
+    start = np.datetime64("2026-01-01", "us")
+    for _ in range(6):
+        batch = pd.DataFrame({
+            "claim": rng.integers(0, 40, 60) + 2**60, "ingest_ts": start + rng.integers(0, 30, 60), "label": rng.integers(0, 3, 60), "score": 0.5,
+        }).drop_duplicates(["claim", "ingest_ts"])
+        for r in batch.sort_values(["claim", "ingest_ts"]).itertuples():
+            before, old = last.get(r.claim, (None, r.label))
+            if before is None or r.ingest_ts > before:
+                if old != r.label:
+                    expected.append((r.claim, r.ingest_ts, before, old, r.label, old == 0))
+                last[r.claim] = r.ingest_ts, r.label
+        twice = pd.concat([batch, batch]).sample(frac=1, random_state=1)
+        for found in fs._changed_labels((0,), iter([twice[:50], twice[50:]]), state):
+            got += found[["claim_id", "ingest_ts", "previous_ts", "old_label", "label", "escalated"]].itertuples(index=False, name=None)
+    assert len(expected) > 40 and got == expected
+
+
+def test_claims_without_an_id_are_followed_as_one():
+    times = pd.to_datetime(["2026-01-02", None, "2026-01-01"])
+    rows = pd.DataFrame({"claim": 0, "ingest_ts": times, "label": [1, 2, 0], "score": 0.5})
+    (found,) = fs._changed_labels((fs.NO_CLAIM_ID,), iter([rows]), HeldState())
+    assert found["claim_id"].isna().all() and found["label"].tolist() == [1, 2] and found["previous_ts"].tolist() == [times[2], times[0]]
