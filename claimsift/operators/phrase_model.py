@@ -57,20 +57,43 @@ def _total(parts: list[Column]) -> Column:
 
 def count_model(examples: DataFrame, text: str = "text", label: str = "target_class") -> PhraseModel:
     """Count a model from labelled texts; rows without a text or a class are left out."""
+    return _count(examples, F.lit(0), [[0]], text, label)[0]
+
+
+def count_fold_models(examples: DataFrame, folds: int, fold: str = "fold", text: str = "text", label: str = "target_class") -> list[PhraseModel]:
+    """For each fold from 0 on, the model of all examples outside of it; the texts are counted once for all models."""
+    return _count(examples, F.col(fold), [[f for f in range(folds) if f != left_out] for left_out in range(folds)], text, label)
+
+
+def _count(examples: DataFrame, part: Column, uses: list[list[int]], text: str, label: str) -> list[PhraseModel]:
+    """A model for each of ``uses``, which lists the parts of the examples that the model is counted from."""
     ensure_checkpoint_dir(examples.sparkSession)
-    usable = examples.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}  # one row per class
-    classes = sorted(sizes)
-    per_class = [F.count_if(F.col("label") == c).alias(f"n{c}") for c in classes]
+    usable = examples.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), part.alias("part")
+    )
+    sizes = {(r["part"], r["label"]): r["count"] for r in usable.groupBy("part", "label").count().collect()}  # one row per part and class
+    if not sizes:
+        empty = usable.select("text", F.array().cast("array<double>")).toDF("feature", "weights").limit(0)
+        return [PhraseModel([], [], empty) for _ in uses]
+    cells = [F.count_if((F.col("part") == p) & (F.col("label") == c)).alias(f"n{p}_{c}") for p, c in sorted(sizes)]
+    counts = _features(usable, "text").groupBy("feature").agg(*cells).checkpoint()
+    return [_model(counts, {cell: n for cell, n in sizes.items() if cell[0] in use}) for use in uses]
+
+
+def _model(counts: DataFrame, sizes: dict[tuple[int, int], int]) -> PhraseModel:
+    """The model of the parts in ``sizes``, which has the number of texts for each part and class."""
+    classes = sorted({c for _, c in sizes})
     if not classes:
-        return PhraseModel([], [], usable.select("text", F.array().cast("array<double>")).toDF("feature", "weights").limit(0))
-    counts = _features(usable, "text").groupBy("feature").agg(*per_class).checkpoint()
-    totals = counts.agg(F.count(F.lit(1)).alias("all"), *[F.sum(f"n{c}").alias(f"n{c}") for c in classes]).first()
+        return PhraseModel([], [], counts.select("feature", F.array().cast("array<double>").alias("weights")).limit(0))
+    own = counts.select("feature", *[_total([F.col(f"n{p}_{k}") for p, k in sorted(sizes) if k == c]).alias(f"n{c}") for c in classes])
+    own = own.where(_total([F.col(f"n{c}") for c in classes]) > 0)
+    totals = own.agg(F.count(F.lit(1)).alias("all"), *[F.sum(f"n{c}").alias(f"n{c}") for c in classes]).first()
     weights = [
         _rounded(F.log((F.col(f"n{c}") + SMOOTHING) / ((totals[f"n{c}"] or 0) + SMOOTHING * totals["all"]))) for c in classes
     ]
-    share = usable.sparkSession.range(1).select(*[_rounded(F.log(F.lit(sizes[c] / sum(sizes.values())))) for c in classes]).first()
-    return PhraseModel(classes, list(share), counts.select("feature", F.array(*weights).alias("weights")))
+    texts = [sum(n for (_, k), n in sizes.items() if k == c) for c in classes]
+    share = counts.sparkSession.range(1).select(*[_rounded(F.log(F.lit(n / sum(texts)))) for n in texts]).first()
+    return PhraseModel(classes, list(share), own.select("feature", F.array(*weights).alias("weights")))
 
 
 def score_texts(df: DataFrame, model: PhraseModel, key: list[str], text: str, sentinel: int = SENTINEL_LABEL) -> DataFrame:

@@ -61,10 +61,8 @@ def cross_validate_classifier(spark: SparkSession, tables: str, folds: int = FOL
     """
     examples = usable_examples(read_table(spark, tables, "labelled_claims")).select("example_id", "claim_id", "text", "target_class")
     placed = examples.join(assign_folds(linked_groups(examples), folds), "example_id").checkpoint()
-    parts = []
-    for fold in range(folds):
-        model = phrase_model.count_model(placed.where(F.col("fold") != fold))
-        parts.append(phrase_model.predict_texts(placed.where(F.col("fold") == fold), model, ["example_id"], "text"))
+    models = phrase_model.count_fold_models(placed, folds)
+    parts = [phrase_model.predict_texts(placed.where(F.col("fold") == f), model, ["example_id"], "text") for f, model in enumerate(models)]
     found = reduce(DataFrame.unionAll, parts)
     return placed.join(found, "example_id").select(
         "example_id", "group_id", "fold", F.col("target_class").alias("label"), F.col("label").alias("prediction"), F.col("probability").alias("score")

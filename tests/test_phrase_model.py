@@ -38,3 +38,16 @@ def test_model_without_examples(spark):
     model = phrase_model.count_model(spark.createDataFrame([], "text string, target_class long"))
     got = phrase_model.score_texts(spark.createDataFrame(TEXTS[:2], "id long, text string"), model, ["id"], "text").collect()
     assert {(r["label"], r["score"]) for r in got} == {(99, 0.0)}
+
+
+def test_models_of_all_folds_are_counted_at_once(spark, monkeypatch):
+    # Class 2 is only in fold 1, and fold 2 has no usable row.
+    rows = [(*e, i % 2) for i, e in enumerate(EXAMPLES)] + [("only here", 2, 1), (None, 0, 2)]
+    df = spark.createDataFrame(rows, "text string, target_class long, fold int")
+    alone = [phrase_model.count_model(df.where(df["fold"] != f)) for f in range(3)]
+    counted, split = [], phrase_model._features
+    monkeypatch.setattr(phrase_model, "_features", lambda *a: counted.append(a) or split(*a))
+    together = phrase_model.count_fold_models(df, 3)
+    assert len(counted) == 1
+    for a, b in zip(alone, together, strict=True):
+        assert (a.classes, a.biases, sorted(a.weights.collect())) == (b.classes, b.biases, sorted(b.weights.collect()))
