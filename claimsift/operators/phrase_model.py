@@ -116,8 +116,10 @@ def predict_texts(df: DataFrame, model: PhraseModel, key: list[str], text: str,
     found = _features(df.select(*key, text), text)
     shown = _features(df.where(F.pmod(F.xxhash64(*key), F.lit(SHOWN)) == 0).select(text), text)
     frequent = shown.groupBy("feature").count().orderBy(F.desc("count"), "feature").limit(MOST_SENT).select("feature").checkpoint()
+    # The short list goes to the weights, which stay where they are.
+    known = model.weights.join(F.broadcast(frequent), "feature")
     # A frequent feature that the model does not know stays in the list, without weights.
-    sent = F.broadcast(frequent.join(model.weights, "feature", "left").withColumn("sent", F.lit(True)).checkpoint())
+    sent = F.broadcast(frequent.join(known, "feature", "left").withColumn("sent", F.lit(True)).checkpoint())
     met = found.join(sent, "feature", "left")
     rare = met.where("sent is null").select(*key, "feature").join(model.weights, "feature")
     weights = [F.col("weights")[i].alias(f"w{i}") for i in range(len(model.classes))]
