@@ -12,10 +12,13 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from claimsift.functions.distributed import bounded_broadcast, global_rank
+from claimsift.functions.distributed import BROADCAST_MAX_ROWS, bounded_broadcast, global_rank
 from claimsift.functions.text import is_blank, word_tokens
 
 SEED = 42
@@ -47,6 +50,18 @@ def quarantined_examples(labelled: DataFrame) -> DataFrame:
     return distinct_examples(labelled).withColumn("reject_reason", reason).filter(F.col("reject_reason").isNotNull())
 
 
+def _class_range() -> list[Column]:
+    """Number, minimum and maximum of the classes; copies of a row change none of them."""
+    classes = F.col("target_class")
+    return [F.count_distinct(classes).alias("num_classes"), F.min(classes).alias("min_class"), F.max(classes).alias("max_class")]
+
+
+def _classes_ok() -> Column:
+    """Whether a class range is exactly 0..K-1 with K >= 2."""
+    ok = (F.col("min_class") == 0) & (F.col("max_class") == F.col("num_classes") - 1) & (F.col("num_classes") >= 2)
+    return F.coalesce(ok, F.lit(False))
+
+
 def validate_training_table(labelled: DataFrame) -> DataFrame:
     """One row of data-quality counts and whether the classes form 0..K-1."""
     distinct = labelled.distinct()
@@ -55,9 +70,7 @@ def validate_training_table(labelled: DataFrame) -> DataFrame:
         F.count_if(F.col("text").isNull()).alias("null_text"),
         F.count_if(is_blank("text")).alias("blank_text"),
         F.count_if(F.col("target_class").isNull()).alias("null_class"),
-        F.count_distinct("target_class").alias("num_classes"),
-        F.min("target_class").alias("min_class"),
-        F.max("target_class").alias("max_class"),
+        *_class_range(),
     )
     total = labelled.agg(F.count(F.lit(1)).alias("n_rows"))
     conflicts = (
@@ -71,17 +84,12 @@ def validate_training_table(labelled: DataFrame) -> DataFrame:
     names = ["n_rows", "n_distinct", "null_text", "blank_text", "null_class", "num_classes", "min_class",
              "max_class", "conflicting_texts"]
     row = stacked.agg(*[F.max(c).alias(c) for c in names])
-    ok = (
-        (F.col("min_class") == 0)
-        & (F.col("max_class") == F.col("num_classes") - 1)
-        & (F.col("num_classes") >= 2)
-    )
-    return row.select(*names[:-1], F.coalesce(ok, F.lit(False)).alias("classes_ok"), "conflicting_texts")
+    return row.select(*names[:-1], _classes_ok().alias("classes_ok"), "conflicting_texts")
 
 
 def require_valid_classes(labelled: DataFrame) -> int:
-    """Fail unless the table's own validation finds exactly the classes 0..K-1 with K >= 2; return K."""
-    row = validate_training_table(labelled).first()
+    """Fail unless the table has exactly the classes 0..K-1 with K >= 2, as its validation demands; return K."""
+    row = labelled.agg(*_class_range()).withColumn("classes_ok", _classes_ok()).first()
     k = row["num_classes"]
     if not row["classes_ok"]:
         raise InvalidTrainingTable(
@@ -211,15 +219,37 @@ def token_ids(
 ) -> DataFrame:
     """Key plus ``token_ids``: vocabulary ids of the word tokens in text order.
 
-    ``df`` must be unique on ``key``. Tokens are exploded with their position,
-    looked up with a broadcast join against the vocabulary (a fixed-size model
-    table) and gathered back per key. When ``df`` is already hash-partitioned
-    on ``key`` (as after ``dropDuplicates(key)``), the gather needs no second
-    shuffle.
+    ``df`` must be unique on ``key``. The vocabulary (a fixed-size model table)
+    travels to the executors, which look up the tokens of many texts at once
+    and move no text. A vocabulary that is too large for that, or that has
+    several ids for one token, is joined.
+    """
+    vocab = vocabulary.select("token", "token_id")
+    known = vocab.limit(BROADCAST_MAX_ROWS + 1).toArrow()
+    if known.num_rows > BROADCAST_MAX_ROWS or pc.count_distinct(known["token"]).as_py() < known.num_rows:
+        return _joined_token_ids(df, key, text_col, vocab, unk_id)
+    shipped = df.sparkSession.sparkContext.broadcast(known.combine_chunks())
+
+    @F.arrow_udf(T.ArrayType(vocab.schema["token_id"].dataType))
+    def look_up(texts: pa.Array) -> pa.Array:
+        table, words = shipped.value, pc.ascii_trim_whitespace(texts)
+        # Blank texts would give one empty token.
+        tokens = pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), None, words))
+        places = pc.index_in(tokens.values, value_set=table["token"])
+        ids = pc.fill_null(table["token_id"].combine_chunks().take(places), unk_id)
+        return pa.ListArray.from_arrays(tokens.offsets, ids)
+
+    return df.select(*key, look_up(F.col(text_col)).alias("token_ids"))
+
+
+def _joined_token_ids(df: DataFrame, key: list[str], text_col: str, vocab: DataFrame, unk_id: int) -> DataFrame:
+    """``token_ids`` by a join of the exploded tokens, gathered back per key.
+
+    When ``df`` is already hash-partitioned on ``key`` (as after
+    ``dropDuplicates(key)``), the gather needs no second shuffle.
     """
-    vocab = bounded_broadcast(vocabulary.select("token", "token_id"))
     toks = df.select(*key, F.posexplode_outer(word_tokens(text_col)).alias("pos", "token"))
-    ids = toks.join(vocab, "token", "left").select(
+    ids = toks.join(bounded_broadcast(vocab), "token", "left").select(
         *key, "pos", F.coalesce("token_id", F.lit(unk_id)).alias("id")
     )
     gathered = ids.groupBy(*key).agg(
@@ -273,17 +303,20 @@ def prepare_training_examples(
     The encoded examples are persisted so that every training epoch reuses
     them; the caller releases them with ``unpersist`` after fitting.
     """
+    # Split, examples and quarantine below all start from the distinct examples.
+    distinct = distinct_examples(labelled).persist()
     quarantine = quarantined_examples(labelled)
     usable = usable_examples(labelled)
     split = splitter(usable, seed, holdout_fraction)
-    ids = token_ids(split, ["example_id"], "text", vocabulary)
-    meta = split.select("example_id", "split", F.col("target_class").alias("labels"))
+    ids = token_ids(split, ["example_id", "split", "target_class"], "text", vocabulary)
     enc = pad_and_mask(F.col("token_ids"), max_length)
-    examples = ids.join(meta, "example_id").select(
-        "example_id", "split", "labels", enc["input_ids"].alias("input_ids"),
+    examples = ids.select(
+        "example_id", "split", F.col("target_class").alias("labels"), enc["input_ids"].alias("input_ids"),
         enc["attention_mask"].alias("attention_mask"),
     )
     if persist:
         examples = examples.persist()
     sizes = {r["split"]: r["count"] for r in examples.groupBy("split").count().collect()}
-    return PreparedExamples(examples, quarantine, quarantine.count(), sizes)
+    n_quarantined = quarantine.count()
+    distinct.unpersist()
+    return PreparedExamples(examples, quarantine, n_quarantined, sizes)

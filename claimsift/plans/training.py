@@ -239,8 +239,9 @@ def retrain_on_dates(
         prepared = prep.prepare_training_examples(rows, vocabulary, splitter=prep.lasting_split)
         fit = _fit_and_log(spark, prepared, settings, f"{base}:{date}", out, MAX_EPOCHS, PATIENCE)
         test = prep.lasting_split(prep.usable_examples(rows)).where("split = 'test'").select("text", "target_class")
-        new = _share_right(spark, test, fitted_model(spark, fit.params, settings, vocabulary, model_uri(name, 0)))
-        current = _share_right(spark, test, load_model(spark, registry, used)) if used else None
+        models = [fitted_model(spark, fit.params, settings, vocabulary, model_uri(name, 0))]
+        models += [load_model(spark, registry, used)] if used else []
+        new, current = [*_shares_right(spark, test, models), None][:2]
         promoted = used is None or (new is not None and current is not None and new > current)
         if promoted:
             version = next_version(spark, registry, name)
@@ -255,10 +256,10 @@ def retrain_on_dates(
     )
 
 
-def _share_right(spark: SparkSession, examples: DataFrame, model: LinearTextModel) -> float | None:
-    """Share of texts whose class the model predicts; None without texts."""
-    right = (model.predict_text(spark)(F.col("text"))["label"] == F.col("target_class")).cast("int")
-    return examples.agg(F.avg(right)).first()[0]
+def _shares_right(spark: SparkSession, examples: DataFrame, models: list[LinearTextModel]) -> list[float | None]:
+    """For each model the share of texts whose class it predicts, all in one pass; None without texts."""
+    rights = [(m.predict_text(spark)(F.col("text"))["label"] == F.col("target_class")).cast("int") for m in models]
+    return list(examples.agg(*[F.avg(right) for right in rights]).first())
 
 
 def retrain_as_labels_grow(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
