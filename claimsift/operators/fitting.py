@@ -26,7 +26,7 @@ from claimsift.functions.text import ASCII_WS_RUN
 from claimsift.operators import metrics
 from claimsift.operators.prepare import seeded_hash
 from claimsift.operators.train import (
-    LinearParams, TrainSettings, linear_scorer, train_epoch, unmasked_sequence,
+    LinearParams, TrainSettings, deal_rows, linear_scorer, train_dealt, unmasked_sequence,
 )
 from claimsift.sources.sinks import new_files, numbered_folders, publish, published, write_once
 
@@ -155,8 +155,9 @@ def fit_linear(
         raise ValueError("max_epochs and patience must be at least 1")
     if weights not in ("last", "best"):
         raise ValueError(f"weights must be 'last' or 'best', not {weights!r}")
-    train = _split_rows(examples, "train").persist()
+    train = _split_rows(examples, "train")
     settings = settings.for_rows(train.count())
+    train = deal_rows(train, settings).persist()
     val = _split_rows(examples, "val")
     # Validation batches keep one fixed order in every epoch.
     val = global_rank(val.withColumn("_h", seeded_hash(settings.seed, F.col("example_id"))),
@@ -168,7 +169,7 @@ def fit_linear(
     stop = max_epochs if epochs_now is None else min(max_epochs, result.last_epoch + 1 + epochs_now)
     while not result.stopped_early and result.last_epoch + 1 < stop:
         epoch = result.last_epoch + 1
-        ep = train_epoch(spark, train, result.params, settings, epoch)
+        ep = train_dealt(spark, train, result.params, settings, epoch)
         conf = ep.train_confusion
         train_acc = float(np.trace(conf)) / max(int(conf.sum()), 1)
         val_acc, val_loss = validation_metrics(evaluate_linear(spark, val, ep.params, settings.vocab_size))

@@ -136,12 +136,14 @@ def sparse_batches(seqs: list, labels: np.ndarray, size: int, vocab_size: int) -
     """The features of each mini-batch as (its ids, row, column, value, labels); a column stands for one of its ids."""
     rows, ids, values = features(seqs, vocab_size)
     batch, edges = rows // size, np.arange(-(-len(seqs) // size) + 1)
-    cells, columns = np.unique(batch * vocab_size + ids, return_inverse=True)
+    cells, columns = np.sort(batch * vocab_size + ids), np.empty(vocab_size, np.int64)
+    cells = cells[np.diff(cells, prepend=-1) > 0]
     entries, firsts = np.searchsorted(batch, edges), np.searchsorted(cells, edges * vocab_size)
     for i in edges[:-1]:
         own, first = slice(entries[i], entries[i + 1]), firsts[i]
         used = cells[first:firsts[i + 1]] - i * vocab_size
-        yield used, rows[own] - i * size, columns[own] - first, values[own], labels[i * size:(i + 1) * size]
+        columns[used] = np.arange(len(used))
+        yield used, rows[own] - i * size, columns[ids[own]], values[own], labels[i * size:(i + 1) * size]
 
 
 class SparseSteps:
@@ -161,32 +163,39 @@ class SparseSteps:
         shrink, self.keep = s.beta1 / np.sqrt(s.beta2), 1 - s.learning_rate * s.weight_decay
         self.reach = int(np.ceil(np.log(1e-12) / np.log(shrink))) if 0 < shrink < 1 else 1
         self.fading = shrink ** np.arange(self.reach, 0, -1)
-        self.path = np.zeros(1024)
+        self.path = np.zeros(0)
+        self._make_room(1024)
+
+    def _make_room(self, steps: int) -> None:
+        """Lengthen ``path`` to ``steps`` and tabulate the powers that catching up over as many steps takes."""
+        s, n = self.s, np.arange(steps + 1)
+        self.path = np.concatenate([self.path, np.zeros(steps - len(self.path))])
+        self.kept, self.decay1, self.decay2 = self.keep ** n, s.beta1 ** n, s.beta2 ** n
+        # Rows that never had a gradient rest at zero; any divisor keeps them there.
+        self.eps = s.eps * np.where(self.start + n > 0, np.sqrt(1 - s.beta2 ** (self.start + n)), 1.0)
 
     def catch_up(self, ids: np.ndarray) -> None:
         """Bring the rows ``ids`` to the current step."""
-        p, s, now = self.p, self.s, int(self.p.step)
-        ids = ids[self.current[ids] < now]
-        since = self.current[ids]
-        self.current[ids] = now
-        moving = p.vw[ids] @ np.ones(s.num_classes) > 0
-        ids, since = ids[moving], since[moving]
+        p, now = self.p, int(self.p.step)
+        since = self.current.take(ids)
+        behind = since < now
+        ids, since = ids[behind], since[behind]
         if not len(ids):
             return
-        gap = now - since
-        moved = (self.path[since - self.start] * self.keep ** np.maximum(gap - self.reach, 0))[:, None]
-        since, gap = since[:, None], gap[:, None]
-        m, v = p.mw[ids], p.vw[ids]
-        ratio = m / (np.sqrt(v) + s.eps * np.sqrt(1 - s.beta2 ** since))
-        p.w[ids] = p.w[ids] * self.keep ** gap - s.learning_rate * moved * ratio
-        p.mw[ids], p.vw[ids] = m * s.beta1 ** gap, v * s.beta2 ** gap
+        self.current[ids] = now
+        gap, since = now - since, since - self.start
+        moved = self.s.learning_rate * (self.path.take(since) * self.kept.take(np.maximum(gap - self.reach, 0)))
+        m, v = p.mw.take(ids, axis=0), p.vw.take(ids, axis=0)
+        ratio = m / (np.sqrt(v) + self.eps.take(since)[:, None])
+        p.w[ids] = p.w.take(ids, axis=0) * self.kept.take(gap)[:, None] - moved[:, None] * ratio
+        p.mw[ids], p.vw[ids] = m * self.decay1.take(gap)[:, None], v * self.decay2.take(gap)[:, None]
 
     def _lengthen_path(self) -> None:
         """Add the current step to the way of the rows whose last gradient came before it."""
         s, step = self.s, int(self.p.step)
         done = step - self.start
         if done > len(self.path):
-            self.path = np.concatenate([self.path, np.zeros(len(self.path))])
+            self._make_room(2 * len(self.path))
         recent = self.path[max(done - self.reach, 0):done]
         recent *= self.keep
         recent += self.fading[-len(recent):] * (np.sqrt(1 - s.beta2 ** step) / (1 - s.beta1 ** step))
@@ -197,7 +206,8 @@ class SparseSteps:
         p.step += 1
         self._lengthen_path()
         self.current[ids] = int(p.step)
-        p.w[ids], p.mw[ids], p.vw[ids] = self._moved(p.w[ids], p.mw[ids], p.vw[ids], gradient)
+        rows = [a.take(ids, axis=0) for a in (p.w, p.mw, p.vw)]
+        p.w[ids], p.mw[ids], p.vw[ids] = self._moved(*rows, gradient)
         p.b, p.mb, p.vb = self._moved(p.b, p.mb, p.vb, bias_gradient)
 
     def _moved(self, w: np.ndarray, m: np.ndarray, v: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,10 +237,10 @@ def adamw_shard_pass(p: LinearParams, frames: Iterable[tuple], s: TrainSettings,
             values = values * (rng.random(x.shape)[rows, column] >= s.dropout) / (1.0 - s.dropout)
         x[rows, column] = values
         steps.catch_up(used)
-        prob = softmax_rows(x @ p.w[used] + p.b)
+        prob = softmax_rows(x @ p.w.take(used, axis=0) + p.b)
         n = len(y)
-        loss_sum += float(-np.log(np.clip(prob[np.arange(n), y], 1e-300, None)).mean())
-        np.add.at(conf, (y, prob.argmax(axis=1)), 1)
+        loss_sum -= float(np.log(np.maximum(prob[np.arange(n), y], 1e-300)).sum()) / n
+        conf += np.bincount(y * k + prob.argmax(axis=1), minlength=k * k).reshape(k, k)
         g = prob
         g[np.arange(n), y] -= 1.0
         g /= n
@@ -288,19 +298,29 @@ class EpochResult:
     shards: list[tuple[int, int, int, float, float]] = field(default_factory=list)
 
 
+def deal_rows(train_rows: DataFrame, settings: TrainSettings) -> DataFrame:
+    """``train_rows`` (example_id, label, seq) with every shard in a partition of its own, the same in all epochs."""
+    shard = F.pmod(F.xxhash64(F.lit(settings.seed), F.col("example_id")), F.lit(settings.shards)).cast("int")
+    rows = train_rows.select("example_id", F.col("label").cast("long").alias("label"), "seq", shard.alias("shard"))
+    return rows.repartitionById(settings.shards, "shard").drop("shard")
+
+
 def train_epoch(
     spark: SparkSession, train_rows: DataFrame, params: LinearParams, settings: TrainSettings, epoch: int
 ) -> EpochResult:
     """One distributed epoch over ``train_rows`` (example_id, label, seq); without rows the parameters stay."""
+    return train_dealt(spark, deal_rows(train_rows, settings), params, settings, epoch)
+
+
+def train_dealt(
+    spark: SparkSession, dealt: DataFrame, params: LinearParams, settings: TrainSettings, epoch: int
+) -> EpochResult:
+    """``train_epoch`` over rows from ``deal_rows``, which can be kept for many epochs."""
     ship_package(spark)
     shipped = spark.sparkContext.broadcast(params.flat())
-    rows = train_rows.select(
-        "example_id", F.col("label").cast("long").alias("label"), "seq",
-        seeded_hash(settings.seed, F.lit(epoch), F.col("example_id")).alias("order_key"),
-        F.pmod(F.xxhash64(F.lit(settings.seed), F.col("example_id")), F.lit(settings.shards)).cast("int").alias("shard"),
-    )
-    dealt = rows.repartitionById(settings.shards, "shard").sortWithinPartitions("order_key", "example_id")
-    trained = dealt.select("label", "seq").mapInPandas(_shard_trainer(shipped, settings, epoch), SHARD_RESULT)
+    order = seeded_hash(settings.seed, F.lit(epoch), F.col("example_id"))
+    ordered = dealt.withColumn("order_key", order).sortWithinPartitions("order_key", "example_id")
+    trained = ordered.select("label", "seq").mapInPandas(_shard_trainer(shipped, settings, epoch), SHARD_RESULT)
     k = settings.num_classes
     conf, blocks, n_rows, n_batches, loss_sum, shards = np.zeros((k, k), dtype=np.int64), [], 0, 0, 0.0, []
     averaged = trained.groupBy("block").applyInPandas(_average_block, SHARD_RESULT)
