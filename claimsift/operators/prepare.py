@@ -8,8 +8,9 @@ are exact (``global_rank`` numbers rows without a single-task sort).
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ HOLDOUT_FRACTION = 0.5
 BATCH_SIZE = 16
 MAX_LENGTH = 256
 BOS_ID, PAD_ID, EOS_ID, UNK_ID = 0, 1, 2, 3
+# Examples that are kept in one partition while models are fitted.
+PART_ROWS = 50_000
 
 
 class InvalidTrainingTable(ValueError):
@@ -37,9 +40,13 @@ def distinct_examples(labelled: DataFrame) -> DataFrame:
     return labelled.dropDuplicates(["example_id"])
 
 
+def _usable() -> Column:
+    return F.col("text").isNotNull() & F.col("target_class").isNotNull()
+
+
 def usable_examples(labelled: DataFrame) -> DataFrame:
     """Distinct examples with a text and a class (blank text stays)."""
-    return distinct_examples(labelled).filter(F.col("text").isNotNull() & F.col("target_class").isNotNull())
+    return distinct_examples(labelled).filter(_usable())
 
 
 def quarantined_examples(labelled: DataFrame) -> DataFrame:
@@ -286,6 +293,14 @@ class PreparedExamples:
     sizes: dict[str, int]
 
 
+def _encoded(ids: DataFrame, max_length: int) -> DataFrame:
+    enc = pad_and_mask(F.col("token_ids"), max_length)
+    return ids.select(
+        "example_id", "split", F.col("target_class").alias("labels"), enc["input_ids"].alias("input_ids"),
+        enc["attention_mask"].alias("attention_mask"),
+    )
+
+
 def prepare_training_examples(
     labelled: DataFrame,
     vocabulary: DataFrame,
@@ -308,15 +323,70 @@ def prepare_training_examples(
     quarantine = quarantined_examples(labelled)
     usable = usable_examples(labelled)
     split = splitter(usable, seed, holdout_fraction)
-    ids = token_ids(split, ["example_id", "split", "target_class"], "text", vocabulary)
-    enc = pad_and_mask(F.col("token_ids"), max_length)
-    examples = ids.select(
-        "example_id", "split", F.col("target_class").alias("labels"), enc["input_ids"].alias("input_ids"),
-        enc["attention_mask"].alias("attention_mask"),
-    )
+    examples = _encoded(token_ids(split, ["example_id", "split", "target_class"], "text", vocabulary), max_length)
     if persist:
         examples = examples.persist()
     sizes = {r["split"]: r["count"] for r in examples.groupBy("split").count().collect()}
     n_quarantined = quarantine.count()
     distinct.unpersist()
     return PreparedExamples(examples, quarantine, n_quarantined, sizes)
+
+
+@dataclass
+class GrowingExamples:
+    """What a growing table offers to a training on each of several dates.
+
+    ``runs`` has the prepared examples and ``tests`` the test texts with their
+    class, both in the order of the dates.
+    """
+
+    runs: list[PreparedExamples]
+    tests: list[DataFrame]
+    kept: list[DataFrame]
+
+    def unpersist(self) -> None:
+        for df in self.kept:
+            df.unpersist()
+
+
+def prepare_growing_examples(
+    labelled: DataFrame,
+    vocabulary: DataFrame,
+    dates: Sequence[dt.date],
+    seed: int = SEED,
+    holdout_fraction: float = HOLDOUT_FRACTION,
+    max_length: int = MAX_LENGTH,
+) -> GrowingExamples:
+    """``prepare_training_examples`` with a ``lasting_split`` for each date, over the rows labelled before it.
+
+    Every example is split and tokenized once, however many dates use it. Only
+    its ids are kept; they are padded when they are read. The caller releases
+    the examples with ``unpersist``.
+    """
+    def before(date: dt.date) -> Column:
+        return F.col("labelled_at") < F.lit(date).cast("timestamp_ntz")
+
+    # An example is known from its first row on.
+    rows = labelled.where(before(max(dates, default=dt.date.min))).groupBy("example_id").agg(
+        F.min_by(F.struct("text", "target_class"), "labelled_at").alias("_first"), F.min("labelled_at").alias("labelled_at")
+    )
+    rows = lasting_split(rows.select("example_id", "_first.*", "labelled_at"), seed, holdout_fraction).persist()
+    counts = rows.groupBy("split").agg(
+        F.array(*[F.count_if(_usable() & before(d)) for d in dates]).alias("usable"),
+        F.array(*[F.count_if(~_usable() & before(d)) for d in dates]).alias("others"),
+    ).collect()
+    # Many small reads follow; a task for every shuffle partition would take longer than its rows.
+    n = sum(max(r["usable"], default=0) for r in counts)
+    parts = max(2 * labelled.sparkSession.sparkContext.defaultParallelism, math.ceil(n / PART_ROWS))
+    usable = rows.where(_usable()).coalesce(parts)
+    ids = token_ids(usable, ["example_id", "split", "target_class", "labelled_at"], "text", vocabulary)
+    ids = ids.withColumn("token_ids", F.slice("token_ids", 1, max_length - 2)).persist()
+    runs = [
+        PreparedExamples(
+            _encoded(ids.where(before(date)), max_length), quarantined_examples(labelled.where(before(date))),
+            sum(r["others"][i] for r in counts), {r["split"]: r["usable"][i] for r in counts},
+        )
+        for i, date in enumerate(dates)
+    ]
+    tests = [usable.where((F.col("split") == "test") & before(date)).select("text", "target_class") for date in dates]
+    return GrowingExamples(runs, tests, [rows, ids])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,13 +19,15 @@ from claimsift.operators.model import LinearTextModel, ModelSettings
 from claimsift.operators.registry import load_model, model_uri, next_version, save_model
 from claimsift.operators.train import LinearParams, TrainSettings, unmasked_sequence
 from claimsift.operators.train import train_epoch as run_epoch
-from claimsift.session import work_dir
+from claimsift.session import ship_package, work_dir
 from claimsift.sources import sinks
 from claimsift.sources.tables import read_table
 
 MODEL_NAME = "hazard_type_classifier"
 MAX_EPOCHS = 20
 PATIENCE = 2
+# Models that are fitted at the same time. One alone has too few shards to keep a cluster busy.
+FITS_AT_ONCE = 5
 
 RUN_METRICS_SCHEMA = T.StructType([
     T.StructField("run_name", T.StringType()), T.StructField("key", T.StringType()),
@@ -99,6 +103,17 @@ def _fit_and_log(
 
     ``options`` are those of ``fit_linear``. A run that is not finished yet logs nothing.
     """
+    fit = fit_linear(spark, prepared.examples, settings, max_epochs, patience, **options)
+    if fit.tested_epoch is not None:
+        _log_run(spark, fit, prepared, settings, run_name, out, max_epochs, patience)
+    return fit
+
+
+def _log_run(
+    spark: SparkSession, fit: FitResult, prepared: prep.PreparedExamples, settings: TrainSettings, run_name: str, out: str,
+    max_epochs: int, patience: int,
+) -> None:
+    """Append the settings, metrics and test report of a finished run under ``out``."""
     params = [
         ("tokenizer_type", "ascii_whitespace_words"), ("tokenizer_vocab_size", str(settings.vocab_size)),
         ("batch_size", str(settings.batch_size)),
@@ -107,9 +122,6 @@ def _fit_and_log(
         ("early_stopping_patience", str(patience)), ("n_quarantined", str(prepared.n_quarantined)),
         *[(f"{s}_size", str(prepared.sizes.get(s, 0))) for s in ("train", "val", "test")],
     ]
-    fit = fit_linear(spark, prepared.examples, settings, max_epochs, patience, **options)
-    if fit.tested_epoch is None:
-        return fit
     if fit.stopped_early:
         params.append(("termination_reason", "no_improvement"))
     sinks.append_table(spark.createDataFrame([(run_name, k_, v) for k_, v in params], RUN_PARAMS_SCHEMA)
@@ -124,7 +136,6 @@ def _fit_and_log(
     )
     sinks.append_table(history.withColumn("logged_at", F.localtimestamp()), f"{out}/run_metrics")
     fit.test_pairs.unpersist()
-    return fit
 
 
 def _save_fitted(
@@ -230,26 +241,34 @@ def retrain_on_dates(
     or an earlier one was trained on. Both models are compared on the same test
     examples. Only better models become versions. Without test examples there
     is no accuracy, and only the first model is taken.
+
+    No fit depends on another one, so several run at the same time. Runs are
+    logged, compared and saved in the order of their dates.
     """
     registry, used, done = f"{out}/models", None, []
     base = new_run_name(name)
     settings = TrainSettings(num_classes=num_classes, vocab_size=_vocab_size(vocabulary))
-    for date in dates:
-        rows = labelled.where(F.col("labelled_at") < F.lit(date).cast("timestamp_ntz"))
-        prepared = prep.prepare_training_examples(rows, vocabulary, splitter=prep.lasting_split)
-        fit = _fit_and_log(spark, prepared, settings, f"{base}:{date}", out, MAX_EPOCHS, PATIENCE)
-        test = prep.lasting_split(prep.usable_examples(rows)).where("split = 'test'").select("text", "target_class")
-        models = [fitted_model(spark, fit.params, settings, vocabulary, model_uri(name, 0))]
-        models += [load_model(spark, registry, used)] if used else []
-        new, current = [*_shares_right(spark, test, models), None][:2]
-        promoted = used is None or (new is not None and current is not None and new > current)
-        if promoted:
-            version = next_version(spark, registry, name)
-            used = model_uri(name, version)
-            save_model(spark, fitted_model(spark, fit.params, settings, vocabulary, used), registry, name, version)
-        sizes = [prepared.sizes.get(s, 0) for s in ("train", "val", "test")]
-        done.append((date, sum(sizes), *sizes, new, current, promoted, version))
-        prepared.examples.unpersist()
+    growing = prep.prepare_growing_examples(labelled, vocabulary, dates)
+    ship_package(spark)
+
+    @inheritable_thread_target(spark)
+    def fitted(prepared: prep.PreparedExamples) -> FitResult:
+        return fit_linear(spark, prepared.examples, settings, MAX_EPOCHS, PATIENCE)
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        for date, prepared, test, fit in zip(dates, growing.runs, growing.tests, pool.map(fitted, growing.runs)):
+            _log_run(spark, fit, prepared, settings, f"{base}:{date}", out, MAX_EPOCHS, PATIENCE)
+            models = [fitted_model(spark, fit.params, settings, vocabulary, model_uri(name, 0))]
+            models += [load_model(spark, registry, used)] if used else []
+            new, current = [*_shares_right(spark, test, models), None][:2]
+            promoted = used is None or (new is not None and current is not None and new > current)
+            if promoted:
+                version = next_version(spark, registry, name)
+                used = model_uri(name, version)
+                save_model(spark, fitted_model(spark, fit.params, settings, vocabulary, used), registry, name, version)
+            sizes = [prepared.sizes.get(s, 0) for s in ("train", "val", "test")]
+            done.append((date, sum(sizes), *sizes, new, current, promoted, version))
+    growing.unpersist()
     return spark.createDataFrame(
         done, "run_date date, n_examples long, n_train long, n_val long, n_test long, new_accuracy double, "
         "current_accuracy double, promoted boolean, version int",
